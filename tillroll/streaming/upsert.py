@@ -1,0 +1,106 @@
+"""A keyed table kept current by streaming micro-batches.
+
+Each micro-batch upserts only the keys it changed: their rows are written as a
+delta tagged with the batch's epoch, and a commit record is appended once the
+delta is complete. The current table is the latest snapshot plus every later
+delta, keeping the row of the highest epoch per key (merge on read). Every
+``compact_every`` epochs a new snapshot is written so that reads stay short.
+
+A replayed epoch (after a restart, Structured Streaming may run the last
+batch again) finds its commit and writes nothing, so each batch counts once.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("committed_at", T.StringType()),
+])
+
+
+class UpsertTable:
+    """Keyed table under ``root`` with key columns ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str],
+                 compact_every: int = 20):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.compact_every = compact_every
+
+    def _log(self) -> list:
+        try:
+            log = self.spark.read.schema(_COMMITS).json(f"{self.root}/_commits")
+            # The log holds one small record per epoch.
+            return sorted(log.collect(), key=lambda r: (r["epoch"], r["kind"] == "snapshot"))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
+    def _commit(self, epoch: int, kind: str, path: str) -> None:
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        (self.spark.createDataFrame([(epoch, kind, path, now)], _COMMITS).coalesce(1)
+         .write.mode("append").json(f"{self.root}/_commits"))
+
+    def upsert(self, changed: DataFrame, epoch: int) -> None:
+        """Replace the rows of the keys in ``changed`` (one row per key) at ``epoch``."""
+        log = self._log()
+        if any(r["epoch"] == epoch and r["kind"] == "delta" for r in log):
+            return
+        path = f"{self.root}/deltas/{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        changed.write.mode("errorifexists").parquet(path)
+        self._commit(epoch, "delta", path)
+        deltas_since = [r for r in log if r["kind"] == "delta"
+                        and r["epoch"] > self._snapshot_epoch(log)]
+        if len(deltas_since) + 1 >= self.compact_every:
+            self.compact(epoch)
+
+    @staticmethod
+    def _snapshot_epoch(log: list) -> int:
+        snaps = [r["epoch"] for r in log if r["kind"] == "snapshot"]
+        return max(snaps) if snaps else -1
+
+    def compact(self, epoch: int) -> None:
+        """Write the current table as a snapshot at ``epoch``."""
+        current = self.read()
+        if current is None:
+            return
+        path = f"{self.root}/snapshots/{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        current.write.mode("errorifexists").parquet(path)
+        self._commit(epoch, "snapshot", path)
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first upsert."""
+        log = self._log()
+        snap_epoch = self._snapshot_epoch(log)
+        parts = []
+        for r in log:
+            if r["kind"] == "snapshot" and r["epoch"] == snap_epoch:
+                parts = [(r["epoch"], r["path"])]
+        seen = set()
+        for r in log:
+            if r["kind"] == "delta" and r["epoch"] > snap_epoch and r["epoch"] not in seen:
+                seen.add(r["epoch"])
+                parts.append((r["epoch"], r["path"]))
+        if not parts:
+            return None
+        frames = [self.spark.read.parquet(p).withColumn("__epoch", F.lit(e)) for e, p in parts]
+        merged = frames[0]
+        for f in frames[1:]:
+            merged = merged.unionByName(f)
+        if len(frames) == 1:
+            return merged.drop("__epoch")
+        others = [c for c in merged.columns if c not in self.key and c != "__epoch"]
+        latest = F.max_by(F.struct(*others), F.col("__epoch")).alias("__row")
+        return (merged.groupBy(*self.key).agg(latest)
+                .select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in others]))
