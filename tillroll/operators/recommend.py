@@ -214,3 +214,29 @@ def list_diversity(rec: Recommender, k: int = 10) -> tuple[int, int]:
     row = ids.agg(F.count(F.lit(1)).alias("shops"),
                   F.count_distinct("ids").alias("lists")).first()
     return int(row["shops"]), int(row["lists"])
+
+
+# Reference SQL (DuckDB) over the table receipt_lines: the mean predictor on the
+# held-out pairs of the seeded md5 split of share ratings.
+MEAN_PREDICTOR_RMSE_SQL = """
+WITH counts AS (
+  SELECT * FROM (
+    SELECT TRY_CAST(NULLIF(regexp_extract(shop, '[0-9]+'), '') AS INTEGER) AS shop_id,
+           product_id, count(*) AS n
+    FROM receipt_lines WHERE product_id IS NOT NULL GROUP BY 1, 2)
+  WHERE shop_id IS NOT NULL),
+totals AS (SELECT shop_id, sum(n) AS total FROM counts GROUP BY 1),
+rated AS (
+  SELECT shop_id, product_id, CAST(n AS DOUBLE) / total AS rating,
+         CASE WHEN (('0x' || substr(md5(CAST(shop_id AS VARCHAR) || '|'
+                    || CAST(product_id AS VARCHAR) || '|42'), 1, 8))::BIGINT % 100) < 85
+              THEN 'train' ELSE 'test' END AS fold
+  FROM counts JOIN totals USING (shop_id)),
+train AS (SELECT * FROM rated WHERE fold = 'train'),
+scored AS (
+  SELECT * FROM rated t WHERE fold = 'test'
+    AND shop_id IN (SELECT shop_id FROM train) AND product_id IN (SELECT product_id FROM train))
+SELECT (SELECT avg(rating) FROM train) AS mean_rating, count(*) AS pairs,
+       sqrt(avg(power(rating - (SELECT avg(rating) FROM train), 2))) AS rmse
+FROM scored
+"""

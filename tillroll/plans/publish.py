@@ -102,3 +102,23 @@ def incremental_receipt_load(spark: SparkSession, root: str) -> DataFrame:
     loader.load(uploads)
     loader.load(uploads)
     return loader.read()
+
+
+# Reference SQL (DuckDB) over the tables receipt_lines and product_catalog.
+CSV_ROUNDTRIP_SQL = """
+SELECT CAST(product_id AS VARCHAR) AS product_id, category, level1, level2, description
+FROM product_catalog
+"""
+
+ITEMSETS_CSV_EXPORT_SQL = bk.FREQUENT_ITEMSETS_SQL.rstrip().replace(
+    "SELECT row_number() OVER (ORDER BY freq DESC, items) - 1 AS id, items, freq FROM itemsets",
+    "SELECT CAST(row_number() OVER (ORDER BY freq DESC, items) - 1 AS VARCHAR) AS id, "
+    "array_to_string(items, ',') AS items, CAST(freq AS VARCHAR) AS freq FROM itemsets")
+
+RULES_CSV_EXPORT_SQL = bk.ASSOCIATION_RULES_SQL.rstrip().replace(
+    """SELECT row_number() OVER (ORDER BY confidence DESC, antecedent, consequent) - 1 AS id,
+       antecedent, consequent, confidence, lift FROM rules""",
+    """SELECT CAST(row_number() OVER (ORDER BY confidence DESC, antecedent, consequent) - 1
+               AS VARCHAR) AS id,
+       array_to_string(antecedent, ',') AS antecedent,
+       array_to_string(consequent, ',') AS consequent, confidence, lift FROM rules""")
