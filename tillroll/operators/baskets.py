@@ -49,7 +49,7 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float = 0.001,
     """Fit FP-growth and return (itemsets with items and freq, N).
 
     ``n`` is the basket count (counted when not given). Items inside each set
-    are sorted by code point. The result is not yet checkpointed.
+    are sorted by code point. The result is checkpointed.
     """
     if n is None:
         n = baskets_df.count()
@@ -61,9 +61,12 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float = 0.001,
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(baskets_df.select(F.col(items_col)))
+    # FP-growth's itemsets are lazy: write them once so that ranking and rule
+    # derivation read the mined sets instead of mining again.
     itemsets = (model.freqItemsets
                 .where(F.col("freq") >= need)
-                .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")))
+                .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+                .checkpoint(eager=True))
     return itemsets, n
 
 
@@ -118,7 +121,7 @@ def mine(baskets_df: DataFrame, min_support: float = 0.001, min_confidence: floa
     """One FP-growth fit giving both ranked itemsets and ranked rules."""
     itemsets, n = mine_itemsets(baskets_df, min_support, num_partitions=num_partitions)
     ranked = rank_itemsets(itemsets)
-    rules = rules_from_itemsets(ranked.select("items", "freq"), n, min_confidence)
+    rules = rules_from_itemsets(itemsets, n, min_confidence).checkpoint(eager=True)
     return ranked, rank_rules(rules)
 
 
