@@ -134,8 +134,7 @@ def recommendation_ids(recs: DataFrame, start: int = 0, stop: int = 10,
                                        T.StructField("rating", T.FloatType())]))
     parsed = F.from_json(F.col(list_col), schema)
     length = max(0, stop - start)
-    ids = F.transform(F.slice(parsed, start + 1, length) if length else F.array(),
-                      lambda r: r[id_field].cast("string"))
+    ids = F.transform(F.slice(parsed, start + 1, length), lambda r: r[id_field].cast("string"))
     return recs.select(key, F.concat_ws(",", ids).alias("ids"))
 
 
