@@ -52,3 +52,10 @@ FROM (
   FROM product_catalog)
 WHERE rn = 1
 """
+
+CATALOG_CONFLICTS_SQL = """
+SELECT product_id, sum(n) AS listings, count(*) AS variants
+FROM (SELECT product_id, category, level1, level2, description, count(*) AS n
+      FROM product_catalog GROUP BY ALL)
+GROUP BY product_id HAVING count(*) > 1
+"""
