@@ -78,7 +78,7 @@ def split_bucket(*parts: str | Column, seed: int = 42, buckets: int = 100) -> Co
 
 def sorted_labels(labels: str | Column) -> Column:
     """Distinct non-null labels sorted by Unicode code point."""
-    return F.array_sort(F.array_distinct(F.filter(_col(labels), lambda x: x.isNotNull())))
+    return F.sort_array(F.array_distinct(F.filter(_col(labels), lambda x: x.isNotNull())))
 
 
 def joined(items: str | Column, sep: str = ",") -> Column:

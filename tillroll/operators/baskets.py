@@ -29,7 +29,7 @@ def baskets(lines: DataFrame, products: DataFrame, key: str | list[str] = "recei
     keys = [key] if isinstance(key, str) else list(key)
     joined = (lines.select(*keys, "product_id").where(F.col("product_id").isNotNull())
               .join(products.select("product_id", F.col(item).alias("__item")), "product_id"))
-    return joined.groupBy(*keys).agg(F.array_sort(F.collect_set("__item")).alias("items"))
+    return joined.groupBy(*keys).agg(F.sort_array(F.collect_set("__item")).alias("items"))
 
 
 def min_count(min_support: float, n: int) -> int:
@@ -65,7 +65,7 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float = 0.001,
     # derivation read the mined sets instead of mining again.
     itemsets = (model.freqItemsets
                 .where(F.col("freq") >= need)
-                .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+                .select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint"))
                 .checkpoint(eager=True))
     return itemsets, n
 
@@ -170,7 +170,7 @@ def shop_frequent_itemsets(lines: DataFrame, products: DataFrame,
         found = found.unionByName(p)
     decoded = found.select(
         F.substring_index(F.col("items")[0], "\u0001", 1).cast("bigint").alias("shop_idx"),
-        F.array_sort(F.transform("items", lambda x: F.substring(
+        F.sort_array(F.transform("items", lambda x: F.substring(
             x, F.locate("\u0001", x) + 1, 1 << 30))).alias("items"),
         F.col("freq").cast("bigint").alias("freq"))
     return (decoded.join(shops.select("shop_idx", "shop", "need"), "shop_idx")

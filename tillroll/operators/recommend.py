@@ -100,7 +100,7 @@ def _products_by_shop(rec: Recommender, ranked: DataFrame) -> DataFrame:
     """Map item indices of (shop_id, pos, item, rating) back to product ids, in order."""
     named = ranked.join(rec.index, "item")
     return (named.groupBy("shop_id")
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "product_id", "rating")))
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "product_id", "rating")))
                  .alias("recs"))
             .select("shop_id", F.transform("recs", lambda r: F.struct(
                 r["product_id"].alias("product_id"), r["rating"].alias("rating")))
