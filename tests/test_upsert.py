@@ -1,0 +1,19 @@
+"""The merge-on-read upsert table: replays, compaction and null keys."""
+
+from tillroll.streaming.upsert import UpsertTable
+
+
+def test_upserts_compact_and_ignore_replays(spark, scratch):
+    table = UpsertTable(spark, scratch, ["k"], compact_every=2)
+    expected = {}
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 5)], [("b", 3), ("c", 1)], [("a", 4)]]
+    for epoch, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "k string, v bigint"), epoch)
+        expected.update(dict(rows))
+        got = {r.k: r.v for r in table.read().collect()}
+        assert got == expected
+    # A replayed epoch with different content changes nothing.
+    table.upsert(spark.createDataFrame([("a", 99)], "k string, v bigint"), 4)
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    snapshots = [r for r in table._log() if r["kind"] == "snapshot"]
+    assert snapshots

@@ -37,9 +37,9 @@ def fit_recommender(split: DataFrame, rank: int = 10, max_iter: int = 5, reg: fl
                     seed: int = 42, blocks: int | None = None) -> Recommender:
     """Fit ALS on the 'train' fold of a ratings_split table.
 
-    ``blocks`` sets the user and item block counts (MLlib defaults to 10);
-    raise it with the number of shops and products so factor shuffles stay
-    small per task.
+    ``blocks`` sets the user and item block counts; by default it follows the
+    session's parallelism (at least MLlib's 10), so each alternating step runs
+    as many tasks as the cluster has cores.
     """
     train = split.where(F.col("fold") == "train").select("shop_id", "product_id", "rating")
     test = split.where(F.col("fold") == "test").select("shop_id", "product_id", "rating")
@@ -48,8 +48,8 @@ def fit_recommender(split: DataFrame, rank: int = 10, max_iter: int = 5, reg: fl
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="shop_id", itemCol="item",
               ratingCol="rating", implicitPrefs=False, nonnegative=False, seed=seed,
               coldStartStrategy="drop")
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    blocks = blocks or max(10, split.sparkSession.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     model = als.fit(train_i)
     return Recommender(model, index, train_i, test)
 

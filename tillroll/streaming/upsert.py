@@ -37,15 +37,25 @@ class UpsertTable:
         self.key = key
         self.compact_every = compact_every
 
-    def _log(self) -> list:
+    def _log(self, epoch: int | None = None) -> list:
+        """Commit records from the latest snapshot on (and those of ``epoch``).
+
+        Only the records since the last compaction reach the driver: at most
+        ``compact_every`` of them plus one snapshot.
+        """
         try:
             log = self.spark.read.schema(_COMMITS).json(f"{self.root}/_commits")
-            # The log holds one small record per epoch.
-            return sorted(log.collect(), key=lambda r: (r["epoch"], r["kind"] == "snapshot"))
+            start = (log.where(F.col("kind") == "snapshot").agg(F.max("epoch")).first()[0])
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
+        start = -1 if start is None else start
+        wanted = F.col("epoch") >= start
+        if epoch is not None:
+            wanted = wanted | (F.col("epoch") == epoch)
+        recent = log.where(wanted).collect()
+        return sorted(recent, key=lambda r: (r["epoch"], r["kind"] == "snapshot"))
 
     def _commit(self, epoch: int, kind: str, path: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).isoformat()
@@ -54,7 +64,7 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, epoch: int) -> None:
         """Replace the rows of the keys in ``changed`` (one row per key) at ``epoch``."""
-        log = self._log()
+        log = self._log(epoch)
         if any(r["epoch"] == epoch and r["kind"] == "delta" for r in log):
             return
         path = f"{self.root}/deltas/{epoch:012d}-{uuid.uuid4().hex[:8]}"
