@@ -21,7 +21,7 @@ from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_load
 from tillroll.sources import csv_uploads as cu
 from tillroll.sources import workbooks as wb
-from tillroll.sources.sinks import KeyedStore, null_key_rows, write_single_csv
+from tillroll.sources.sinks import KeyedStore, in_parallel, write_single_csv
 
 # Declared columns, types and keys of the seven published result tables.
 RESULT_TABLES: dict[str, tuple[str, list[str]]] = {
@@ -62,22 +62,30 @@ def publish_results(spark: SparkSession, out: str, results: dict[str, DataFrame]
     written after the commit, from the committed versions.
     """
     store = KeyedStore(spark, f"{out}/tables")
-    staged, skipped = {}, []
-    for name, df in results.items():
+
+    def shape(item: tuple[str, DataFrame]) -> tuple[str, DataFrame, int]:
+        name, df = item
         _, key = RESULT_TABLES[name]
         shaped = conform(df, name).checkpoint(eager=True)
-        skipped.append((name, null_key_rows(shaped, key).count()))
-        cond = F.lit(True)
+        has_key = F.lit(True)
         for k in key:
-            cond = cond & F.col(k).isNotNull()
-        staged[name] = (shaped.where(cond), key)
+            has_key = has_key & F.col(k).isNotNull()
+        return name, shaped.where(has_key), shaped.where(~has_key).count()
+
+    shaped = in_parallel(shape, results.items())
+    staged = {name: (df, RESULT_TABLES[name][1]) for name, df, _ in shaped}
+    skipped = [(name, n) for name, _, n in shaped]
     staged["null_keys"] = (spark.createDataFrame(skipped, "table_name string, rows bigint"),
                            ["table_name"])
     staged.update(extras or {})
-    written = store.publish(staged, run_id)
-    for name in csv_names:
+    # Results are unique per key by construction and their null keys are removed.
+    written = store.publish(staged, run_id, checked=True)
+
+    def export(name: str) -> None:
         _, key = RESULT_TABLES[name]
         write_single_csv(_csv_form(store.read(name)), f"{out}/csv/{name}.csv", key)
+
+    in_parallel(export, csv_names)
     return {name: written[name] for name in results}
 
 
@@ -153,10 +161,16 @@ def full_report_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     the recommender's held-out RMSE is published as the table ``errors``.
     """
     products = catalog_load(catalog).checkpoint(eager=True)
-    held = bk.baskets(lines, products).checkpoint(eager=True)
-    itemsets, rules = bk.mine(held, 0.001, 0.0)
-    split = rt.ratings_split(rt.shop_product_ratings(lines, "mean")).checkpoint(eager=True)
-    rec = rc.fit_recommender(split)
+
+    def mining():
+        return bk.mine(bk.baskets(lines, products).checkpoint(eager=True), 0.001, 0.0)
+
+    def fitting():
+        split = rt.ratings_split(rt.shop_product_ratings(lines, "mean")).checkpoint(eager=True)
+        return rc.fit_recommender(split)
+
+    # The itemset fit and the recommender fit are independent: run them at once.
+    (itemsets, rules), rec = in_parallel(lambda step: step(), [mining, fitting])
     results = {
         "top10products": rp.top_products(lines, products, 10),
         "busiesthourofday": rp.busiest_hours(lines),

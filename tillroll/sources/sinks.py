@@ -25,6 +25,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +82,18 @@ def one_row_per_key(df: DataFrame, key: list[str]) -> DataFrame:
                                                      for c in others]).select(*df.columns)
 
 
+def in_parallel(fn: Callable, items: Iterable, workers: int = 8) -> list:
+    """Run ``fn`` over ``items`` from several driver threads; Spark runs their jobs at once.
+
+    Small independent writes then share the cluster instead of queueing.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -111,20 +125,28 @@ class KeyedStore:
         return log.orderBy(F.desc("committed_at"), F.desc("run_id"))
 
     def publish(self, tables: dict[str, tuple[DataFrame, list[str]]],
-                run_id: str | None = None) -> dict[str, int]:
+                run_id: str | None = None, checked: bool = False) -> dict[str, int]:
         """Replace each named table by its DataFrame, all in one commit.
 
         Each value is (rows, key). A null key is an error; duplicate keys keep
-        one row. Returns the rows written per table.
+        one row. ``checked=True`` states that the caller already removed null
+        keys and that keys are unique, which skips both checks. Returns the
+        rows written per table.
         """
         run_id = run_id or new_run_id()
-        written: dict[str, int] = {}
-        for name, (df, key) in tables.items():
-            if null_key_rows(df, key).limit(1).count():
-                raise NullKeyError(f"table {name!r} has rows with a null key {key}")
+
+        def write(item: tuple[str, tuple[DataFrame, list[str]]]) -> tuple[str, int]:
+            name, (df, key) = item
+            rows = df
+            if not checked:
+                if null_key_rows(df, key).limit(1).count():
+                    raise NullKeyError(f"table {name!r} has rows with a null key {key}")
+                rows = one_row_per_key(df, key)
             path = self._version_path(name, run_id)
-            one_row_per_key(df, key).write.mode("errorifexists").parquet(path)
-            written[name] = self.spark.read.parquet(path).count()
+            rows.write.mode("errorifexists").parquet(path)
+            return name, self.spark.read.parquet(path).count()
+
+        written = dict(in_parallel(write, tables.items()))
         self._commit(run_id, written)
         return written
 
