@@ -7,7 +7,7 @@ shop number parsed from the label (ratings), so spellings such as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import shop_number, split_bucket
@@ -39,16 +39,18 @@ def shop_product_ratings(lines: DataFrame, scale: str = "share") -> DataFrame:
     (mean 1 per shop), which keeps the recommender from collapsing on tiny shares.
     """
     counts = shop_id_counts(lines)
-    per_shop = counts.groupBy("shop_id").agg(F.sum("count").alias("total"),
-                                             F.count(F.lit(1)).alias("products"))
-    joined = counts.join(per_shop, "shop_id")
+    # Per-shop totals over the aggregated counts: one row per shop and product
+    # reaches the window, so even a shop with most of the lines stays small.
+    shop = Window.partitionBy("shop_id")
+    total = F.sum("count").over(shop)
+    products = F.count(F.lit(1)).over(shop)
     if scale == "share":
-        rating = F.col("count") / F.col("total")
+        rating = F.col("count") / total
     elif scale == "mean":
-        rating = F.col("count") * F.col("products") / F.col("total")
+        rating = F.col("count") * products / total
     else:
         raise ValueError(f"unknown rating scale {scale!r}; use 'share' or 'mean'")
-    return joined.select("shop_id", "product_id", rating.cast("double").alias("rating"))
+    return counts.select("shop_id", "product_id", rating.cast("double").alias("rating"))
 
 
 def ratings_split(ratings: DataFrame, train: float = 0.85, seed: int = 42) -> DataFrame:
@@ -84,19 +86,20 @@ def product_shop_reach(lines: DataFrame) -> DataFrame:
 
 
 def shop_basket_stats(lines: DataFrame) -> DataFrame:
-    """Per shop number: receipts, lines, average lines per receipt, distinct products."""
+    """Per shop number: receipts, lines, average lines per receipt, distinct products.
+
+    One scan: both distinct counts come from one aggregation (Spark expands the
+    rows once per distinct column). A null receipt_no counts as one receipt.
+    """
     keyed = (lines.select(shop_number("shop").alias("shop_id"), "receipt_no", "product_id")
              .where(F.col("shop_id").isNotNull()))
-    per_receipt = keyed.groupBy("shop_id", "receipt_no").agg(F.count(F.lit(1)).alias("n"))
-    receipts = per_receipt.groupBy("shop_id").agg(F.count(F.lit(1)).alias("receipts"),
-                                                  F.sum("n").alias("lines"))
-    products = (keyed.where(F.col("product_id").isNotNull())
-                .groupBy("shop_id", "product_id").agg(F.lit(1).alias("one"))
-                .groupBy("shop_id").agg(F.count(F.lit(1)).alias("products")))
-    return (receipts.join(products, "shop_id", "left")
-            .select("shop_id", "receipts", "lines",
-                    (F.col("lines") / F.col("receipts")).cast("double").alias("avg_lines"),
-                    F.coalesce("products", F.lit(0)).alias("products")))
+    stats = keyed.groupBy("shop_id").agg(
+        F.count_distinct(F.struct("receipt_no")).alias("receipts"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("product_id").alias("products"))
+    return stats.select("shop_id", "receipts", "lines",
+                        (F.col("lines") / F.col("receipts")).cast("double").alias("avg_lines"),
+                        "products")
 
 
 SQL_SHOP_ID = "TRY_CAST(NULLIF(regexp_extract({c}, '[0-9]+'), '') AS INTEGER)"
