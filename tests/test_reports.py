@@ -112,3 +112,11 @@ def test_label_with_comma_kept(fixture_tables):
     lines, catalog = fixture_tables
     top = rp.top_products(lines, catalog_load(catalog))
     assert _pairs(top, "product_id", "description")[1] == COLA
+
+
+def test_busiest_hours_from_timestamps(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 7, 5),), (dt.datetime(2025, 1, 1, 7, 59),),
+                                (None,)], "receipt_time timestamp_ntz")
+    assert {r.hour: r.amount for r in rp.busiest_hours(df).collect()} == {"7": 2, None: 1}

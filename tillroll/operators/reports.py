@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.columns import (
     clock_hour,
@@ -55,8 +56,17 @@ def top_products_for_shop(lines: DataFrame, products: DataFrame,
 
 
 def busiest_hours(lines: DataFrame) -> DataFrame:
-    """Lines per written hour, busiest first. No catalog join: every line counts."""
-    return (lines.groupBy(written_hour("receipt_time").alias("hour"))
+    """Lines per written hour, busiest first. No catalog join: every line counts.
+
+    A text receipt_time keeps its hour as written ('7' and '07' differ); a
+    timestamp receipt_time gives its clock hour as text.
+    """
+    kind = lines.schema["receipt_time"].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        hour = F.hour("receipt_time").cast("string")
+    else:
+        hour = written_hour("receipt_time")
+    return (lines.groupBy(hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("amount"))
             .orderBy(F.desc("amount"), F.asc_nulls_last("hour")))
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import joined
 from tillroll.operators import baskets as bk
 from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
@@ -21,7 +20,7 @@ from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_load
 from tillroll.sources import csv_uploads as cu
 from tillroll.sources import workbooks as wb
-from tillroll.sources.sinks import KeyedStore, in_parallel, write_single_csv
+from tillroll.sources.sinks import KeyedStore, csv_form, in_parallel, write_single_csv
 
 # Declared columns, types and keys of the seven published result tables.
 RESULT_TABLES: dict[str, tuple[str, list[str]]] = {
@@ -44,13 +43,6 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.to(T.StructType.fromDDL(ddl))
 
 
-def _csv_form(df: DataFrame) -> DataFrame:
-    """Arrays become comma-joined text, as the published CSV reports show them."""
-    cols = [joined(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType)
-            else F.col(f.name) for f in df.schema.fields]
-    return df.select(*cols)
-
-
 def publish_results(spark: SparkSession, out: str, results: dict[str, DataFrame],
                     csv_names: list[str], extras: dict[str, tuple[DataFrame, list[str]]]
                     | None = None, run_id: str | None = None) -> dict[str, int]:
@@ -83,7 +75,7 @@ def publish_results(spark: SparkSession, out: str, results: dict[str, DataFrame]
 
     def export(name: str) -> None:
         _, key = RESULT_TABLES[name]
-        write_single_csv(_csv_form(store.read(name)), f"{out}/csv/{name}.csv", key)
+        write_single_csv(csv_form(store.read(name)), f"{out}/csv/{name}.csv", key)
 
     in_parallel(export, csv_names)
     return {name: written[name] for name in results}

@@ -194,6 +194,25 @@ def read_keyed_table(spark: SparkSession, root: str, name: str, fmt: str = "parq
     return spark.read.format(fmt).options(**(options or {})).load()
 
 
+def csv_form(df: DataFrame, arrays: str = "join", sep: str = ",") -> DataFrame:
+    """Turn array columns into text for CSV export.
+
+    ``arrays='join'`` joins the items with ``sep`` as the published reports do
+    (a label holding the separator then reads back as two); ``arrays='json'``
+    writes a JSON array, which reads back exactly.
+    """
+    if arrays not in ("join", "json"):
+        raise ValueError("arrays must be 'join' or 'json'")
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            text = F.concat_ws(sep, F.col(f.name)) if arrays == "join" else F.to_json(f.name)
+            cols.append(text.alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def write_single_csv(df: DataFrame, path: str, sort_by: list[str] | None = None,
                      mode: str = "overwrite") -> None:
     """Write ``df`` as one CSV file with a header into the directory ``path``.
