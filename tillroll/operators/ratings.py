@@ -7,7 +7,7 @@ shop number parsed from the label (ratings), so spellings such as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import shop_number, split_bucket
@@ -39,18 +39,21 @@ def shop_product_ratings(lines: DataFrame, scale: str = "share") -> DataFrame:
     (mean 1 per shop), which keeps the recommender from collapsing on tiny shares.
     """
     counts = shop_id_counts(lines)
-    # Per-shop totals over the aggregated counts: one row per shop and product
-    # reaches the window, so even a shop with most of the lines stays small.
-    shop = Window.partitionBy("shop_id")
-    total = F.sum("count").over(shop)
-    products = F.count(F.lit(1)).over(shop)
+    # Per-shop totals are joined back rather than taken over a window by shop:
+    # the counts stay spread by (shop, product), so a shop holding a large
+    # share of the lines never lands in one task. Adaptive execution reuses
+    # the counts' shuffle for both sides and broadcasts the totals only when
+    # their measured size is small.
+    per_shop = counts.groupBy("shop_id").agg(F.sum("count").alias("total"),
+                                             F.count(F.lit(1)).alias("products"))
+    joined = counts.join(per_shop, "shop_id")
     if scale == "share":
-        rating = F.col("count") / total
+        rating = F.col("count") / F.col("total")
     elif scale == "mean":
-        rating = F.col("count") * products / total
+        rating = F.col("count") * F.col("products") / F.col("total")
     else:
         raise ValueError(f"unknown rating scale {scale!r}; use 'share' or 'mean'")
-    return counts.select("shop_id", "product_id", rating.cast("double").alias("rating"))
+    return joined.select("shop_id", "product_id", rating.cast("double").alias("rating"))
 
 
 def ratings_split(ratings: DataFrame, train: float = 0.85, seed: int = 42) -> DataFrame:
