@@ -13,7 +13,7 @@ import math
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import with_ordered_id
@@ -222,12 +222,15 @@ def product_pair_counts(lines: DataFrame, min_receipts: int = 2,
     """
     rp = (lines.where(F.col("receipt_no").isNotNull() & F.col("product_id").isNotNull())
           .select("receipt_no", "product_id").distinct())
-    kept = (rp.groupBy("product_id").agg(F.count(F.lit(1)).alias("r"))
-            .where(F.col("r") >= min_receipts).select("product_id"))
-    rp = rp.join(kept, "product_id", "left_semi")
-    sizes = rp.groupBy("receipt_no").agg(F.count(F.lit(1)).alias("m"))
+    if min_receipts > 1:
+        kept = (rp.groupBy("product_id").agg(F.count(F.lit(1)).alias("r"))
+                .where(F.col("r") >= min_receipts).select("product_id"))
+        rp = rp.join(kept, "product_id", "left_semi")
+    # The receipt's size only decides how finely it is cut; the window sorts
+    # a receipt's distinct products once and forms no pairs.
+    size = F.count(F.lit(1)).over(Window.partitionBy("receipt_no"))
     chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(block))).cast("int")
-    rp = (rp.join(sizes.where(F.col("m") >= 2), "receipt_no")
+    rp = (rp.withColumn("m", size).where(F.col("m") >= 2)
           .withColumn("chunks", chunks)
           .withColumn("chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int")))
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
