@@ -11,7 +11,7 @@ from tillroll.sources.tables import read_catalog, read_receipt_lines
 
 def receipt_line_validation(spark: SparkSession, root: str) -> DataFrame:
     validated = qa.validate_lines(read_receipt_lines(spark, root), read_catalog(spark, root))
-    return qa.receipt_line_validation(validated.checkpoint(eager=True))
+    return qa.receipt_line_validation(validated)
 
 
 def uncatalogued_product_lines(spark: SparkSession, root: str) -> DataFrame:
