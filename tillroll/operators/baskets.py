@@ -126,9 +126,11 @@ def mine(baskets_df: DataFrame, min_support: float = 0.001, min_confidence: floa
 
 
 def association_rules(baskets_df: DataFrame, min_support: float = 0.001,
-                      min_confidence: float = 0.0) -> DataFrame:
-    """Every rule from the frequent itemsets, with confidence, lift and id."""
-    return mine(baskets_df, min_support, min_confidence)[1]
+                      min_confidence: float = 0.0, ranked: bool = True) -> DataFrame:
+    """Every rule from the frequent itemsets, with confidence, lift and (ranked) id."""
+    itemsets, n = mine_itemsets(baskets_df, min_support)
+    rules = rules_from_itemsets(itemsets, n, min_confidence)
+    return rank_rules(rules.checkpoint(eager=True)) if ranked else rules
 
 
 def shop_frequent_itemsets(lines: DataFrame, products: DataFrame,

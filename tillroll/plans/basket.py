@@ -40,7 +40,7 @@ def shop_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_rule_matches(spark: SparkSession, root: str) -> DataFrame:
     held = _baskets(spark, root).checkpoint(eager=True)
-    rules = bk.association_rules(held, 0.001, 0.0)
+    rules = bk.association_rules(held, 0.001, 0.0, ranked=False)
     return bk.basket_rule_matches(held, rules, 0.3)
 
 
