@@ -271,7 +271,7 @@ def sampled_frequent_itemsets(baskets_df: DataFrame, fraction: float = 0.1,
     return ranked.select("id", "items", "freq", "sample_freq")
 
 
-# Reference SQL (DuckDB) over the tables receipt_lines and product_catalog.
+# SQL (DuckDB) stating the expected result, over the tables receipt_lines and product_catalog.
 # Itemsets are enumerated level by level (Apriori) up to a fixed size, which
 # covers the deepest sets the tables hold at the default supports.
 def _products_cte() -> str:

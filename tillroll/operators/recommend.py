@@ -215,7 +215,7 @@ def list_diversity(rec: Recommender, k: int = 10) -> tuple[int, int]:
     return int(row["shops"]), int(row["lists"])
 
 
-# Reference SQL (DuckDB) over the table receipt_lines: the mean predictor on the
+# SQL (DuckDB) stating the expected result, over the table receipt_lines: the mean predictor on the
 # held-out pairs of the seeded md5 split of share ratings.
 MEAN_PREDICTOR_RMSE_SQL = """
 WITH counts AS (

@@ -39,12 +39,16 @@ def _top_n(counts: DataFrame, n: int) -> DataFrame:
     return counts.orderBy(F.desc("amount"), F.asc("product_id")).limit(n)
 
 
-def top_products(lines: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def top_products(lines: DataFrame, products: DataFrame, n: int = 10,
+                 shop: str | None = None) -> DataFrame:
     """The n catalogued products with the most lines, ties by smaller product_id.
 
     ``products`` is the catalog reduced to one row per product (catalog_load).
-    Columns: product_id, amount, description.
+    ``shop`` restricts the count to one exact shop label. Columns: product_id,
+    amount, description.
     """
+    if shop is not None:
+        lines = lines.where(F.col("shop") == F.lit(shop))
     counts = catalogued_counts(lines, products.select("product_id", "description"))
     return _top_n(counts, n).select("product_id", "amount", "description")
 
@@ -52,7 +56,7 @@ def top_products(lines: DataFrame, products: DataFrame, n: int = 10) -> DataFram
 def top_products_for_shop(lines: DataFrame, products: DataFrame,
                           shop: str = DEFAULT_SHOP, n: int = 10) -> DataFrame:
     """top_products restricted to the lines of one exact shop label."""
-    return top_products(lines.where(F.col("shop") == F.lit(shop)), products, n)
+    return top_products(lines, products, n, shop)
 
 
 def busiest_hours(lines: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ def net_sales_by_shop_month(lines: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("net_value") < 0, 1)).alias("returns")))
 
 
-# Reference SQL (DuckDB) over the tables receipt_lines and product_catalog.
+# SQL (DuckDB) stating the expected result, over the tables receipt_lines and product_catalog.
 PRODUCTS_CTE = f"products AS ({CATALOG_LOAD_SQL})"
 
 TOP_PRODUCTS_SQL = f"""

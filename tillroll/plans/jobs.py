@@ -145,11 +145,11 @@ def recommendation_job(spark: SparkSession, workbooks: DataFrame, out: str,
 
 
 def full_report_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
-                    out: str, run_id: str | None = None) -> DataFrame:
+                    out: str, run_id: str | None = None, scale: str = "mean") -> DataFrame:
     """All seven result tables from landed lines and the catalog, in one commit.
 
-    One recommender fit (mean-scaled ratings) and one itemset fit serve all
-    tables. The five descriptive tables are also exported as CSV files, and
+    One recommender fit (ratings on ``scale``, the shop-mean scale by default)
+    and one itemset fit serve all tables. The five descriptive tables are also exported as CSV files, and
     the recommender's held-out RMSE is published as the table ``errors``.
     """
     products = catalog_load(catalog).checkpoint(eager=True)
@@ -158,7 +158,7 @@ def full_report_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
         return bk.mine(bk.baskets(lines, products).checkpoint(eager=True), 0.001, 0.0)
 
     def fitting():
-        split = rt.ratings_split(rt.shop_product_ratings(lines, "mean")).checkpoint(eager=True)
+        split = rt.ratings_split(rt.shop_product_ratings(lines, scale)).checkpoint(eager=True)
         return rc.fit_recommender(split)
 
     # The itemset fit and the recommender fit are independent: run them at once.

@@ -104,7 +104,7 @@ def incremental_receipt_load(spark: SparkSession, root: str) -> DataFrame:
     return loader.read()
 
 
-# Reference SQL (DuckDB) over the tables receipt_lines and product_catalog.
+# SQL (DuckDB) stating the expected result, over the tables receipt_lines and product_catalog.
 CSV_ROUNDTRIP_SQL = """
 SELECT CAST(product_id AS VARCHAR) AS product_id, category, level1, level2, description
 FROM product_catalog
