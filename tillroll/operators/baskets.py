@@ -213,43 +213,80 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
                                      (F.col("size") * F.count(F.lit(1))).alias("lines"))
 
 
-def product_pair_counts(lines: DataFrame, min_receipts: int = 2,
-                        block: int = 256) -> DataFrame:
-    """Unordered product pairs on at least ``min_receipts`` receipts.
-
-    Products on fewer receipts cannot be part of such a pair and are pruned
-    first. A receipt with many products is cut into chunks of about ``block``
-    products and its pairs are formed per pair of chunks, so no single task has
-    to form all pairs of one very large receipt.
+def pair_counts(members: DataFrame, key: str, item: str, min_count: int = 2,
+                block: int = 256) -> DataFrame:
+    """Unordered pairs of distinct items sharing at least ``min_count`` keys.
+
+    ``members`` holds (key, item) rows; repeats count once. Items in fewer
+    than ``min_count`` keys cannot be part of such a pair and are pruned
+    first. A key with many items is cut into chunks of about ``block`` items
+    and its pairs are formed per pair of chunks, so no single task has to form
+    all pairs of one very large key. Columns: item_a (the smaller), item_b,
+    count.
     """
-    rp = (lines.where(F.col("receipt_no").isNotNull() & F.col("product_id").isNotNull())
-          .select("receipt_no", "product_id").distinct())
-    if min_receipts > 1:
-        kept = (rp.groupBy("product_id").agg(F.count(F.lit(1)).alias("r"))
-                .where(F.col("r") >= min_receipts).select("product_id"))
-        rp = rp.join(kept, "product_id", "left_semi")
-    # The receipt's size only decides how finely it is cut; the window sorts
-    # a receipt's distinct products once and forms no pairs.
-    size = F.count(F.lit(1)).over(Window.partitionBy("receipt_no"))
+    km = (members.where(F.col(key).isNotNull() & F.col(item).isNotNull())
+          .select(F.col(key).alias("k"), F.col(item).alias("i")).distinct())
+    if min_count > 1:
+        kept = (km.groupBy("i").agg(F.count(F.lit(1)).alias("r"))
+                .where(F.col("r") >= min_count).select("i"))
+        km = km.join(kept, "i", "left_semi")
+    # The key's size only decides how finely it is cut; the window sorts a
+    # key's distinct items once and forms no pairs.
+    size = F.count(F.lit(1)).over(Window.partitionBy("k"))
     chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(block))).cast("int")
-    rp = (rp.withColumn("m", size).where(F.col("m") >= 2)
+    km = (km.withColumn("m", size).where(F.col("m") >= 2)
           .withColumn("chunks", chunks)
-          .withColumn("chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int")))
+          .withColumn("chunk", F.pmod(F.xxhash64("i"), F.col("chunks")).cast("int")))
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    placed = rp.select("receipt_no", "product_id", "chunk", other.alias("other"))
-    placed = placed.select("receipt_no", "product_id", "chunk",
-                           F.least("chunk", "other").alias("lo"),
+    placed = km.select("k", "i", "chunk", other.alias("other"))
+    placed = placed.select("k", "i", "chunk", F.least("chunk", "other").alias("lo"),
                            F.greatest("chunk", "other").alias("hi"))
-    a = placed.select("receipt_no", "lo", "hi", F.col("product_id").alias("product_a"),
-                      F.col("chunk").alias("ca"))
-    b = placed.select("receipt_no", "lo", "hi", F.col("product_id").alias("product_b"),
-                      F.col("chunk").alias("cb"))
+    a = placed.select("k", "lo", "hi", F.col("i").alias("item_a"), F.col("chunk").alias("ca"))
+    b = placed.select("k", "lo", "hi", F.col("i").alias("item_b"), F.col("chunk").alias("cb"))
     in_block = (((F.col("ca") == F.col("lo")) & (F.col("cb") == F.col("hi")))
                 | ((F.col("ca") == F.col("hi")) & (F.col("cb") == F.col("lo"))))
-    pairs = (a.join(b, ["receipt_no", "lo", "hi"])
-             .where((F.col("product_a") < F.col("product_b")) & in_block))
-    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts"))
-            .where(F.col("receipts") >= min_receipts))
+    pairs = (a.join(b, ["k", "lo", "hi"])
+             .where((F.col("item_a") < F.col("item_b")) & in_block))
+    return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("count"))
+            .where(F.col("count") >= min_count))
+
+
+def product_pair_counts(lines: DataFrame, min_receipts: int = 2,
+                        block: int = 256) -> DataFrame:
+    """Unordered product pairs on at least ``min_receipts`` receipts (exact receipt_no).
+
+    Columns: product_a (the smaller id), product_b, receipts.
+    """
+    pairs = pair_counts(lines, "receipt_no", "product_id", min_receipts, block)
+    return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                        F.col("count").alias("receipts"))
+
+
+def category_affinity(lines: DataFrame, products: DataFrame, min_baskets: int = 2,
+                      block: int = 256) -> DataFrame:
+    """Pairs of top-level categories bought together, with support and lift.
+
+    A basket is one non-null receipt_no with at least one catalogued line; N
+    counts them. For categories a < b: baskets holding both, support = baskets / N,
+    lift = support / (share of baskets with a * share with b). Lift above 1
+    means the two are bought together more often than by chance.
+    """
+    labelled = (lines.select("receipt_no", "product_id")
+                .where(F.col("product_id").isNotNull() & F.col("receipt_no").isNotNull())
+                .join(products.select("product_id", "category"), "product_id"))
+    n = labelled.select("receipt_no").distinct().count()
+    singles = (labelled.where(F.col("category").isNotNull())
+               .select("receipt_no", "category").distinct()
+               .groupBy("category").agg(F.count(F.lit(1)).alias("f")))
+    pairs = pair_counts(labelled, "receipt_no", "category", min_baskets, block)
+    fa = singles.select(F.col("category").alias("item_a"), F.col("f").alias("fa"))
+    fb = singles.select(F.col("category").alias("item_b"), F.col("f").alias("fb"))
+    support = F.col("count") / F.lit(float(n))
+    lift = support / ((F.col("fa") / F.lit(float(n))) * (F.col("fb") / F.lit(float(n))))
+    return (pairs.join(fa, "item_a").join(fb, "item_b")
+            .select(F.col("item_a").alias("category_a"), F.col("item_b").alias("category_b"),
+                    F.col("count").alias("baskets"), support.cast("double").alias("support"),
+                    lift.cast("double").alias("lift")))
 
 
 def sampled_frequent_itemsets(baskets_df: DataFrame, fraction: float = 0.1,
@@ -369,3 +406,22 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS receipt
 FROM rp a JOIN rp b ON a.receipt_no = b.receipt_no AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+CATEGORY_AFFINITY_SQL = f"""
+WITH {_products_cte()},
+lab AS (SELECT DISTINCT l.receipt_no, p.category
+        FROM receipt_lines l JOIN products p USING (product_id) WHERE l.receipt_no IS NOT NULL),
+n AS (SELECT count(DISTINCT receipt_no) AS n FROM lab),
+cats AS (SELECT DISTINCT receipt_no, category FROM lab
+         WHERE category IS NOT NULL AND receipt_no IS NOT NULL),
+single AS (SELECT category, count(*) AS f FROM (SELECT DISTINCT receipt_no, category FROM lab
+                                                 WHERE category IS NOT NULL) GROUP BY 1),
+pairs AS (SELECT a.category AS category_a, b.category AS category_b, count(*) AS baskets
+          FROM cats a JOIN cats b ON a.receipt_no = b.receipt_no AND a.category < b.category
+          GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT category_a, category_b, baskets, CAST(baskets AS DOUBLE) / n AS support,
+       (CAST(baskets AS DOUBLE) / n) / ((CAST(sa.f AS DOUBLE) / n) * (CAST(sb.f AS DOUBLE) / n))
+         AS lift
+FROM pairs CROSS JOIN n JOIN single sa ON sa.category = category_a
+JOIN single sb ON sb.category = category_b
+"""

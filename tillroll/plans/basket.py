@@ -52,5 +52,9 @@ def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     return bk.product_pair_counts(read_receipt_lines(spark, root), 2)
 
 
+def category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return bk.category_affinity(*_inputs(spark, root), min_baskets=2)
+
+
 def sampled_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return bk.sampled_frequent_itemsets(_baskets(spark, root).checkpoint(eager=True), 0.1, 0.001)

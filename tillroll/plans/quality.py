@@ -35,6 +35,10 @@ def malformed_receipt_times(spark: SparkSession, root: str) -> DataFrame:
     return qa.malformed_receipt_times(read_receipt_lines(spark, root))
 
 
+def returns_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return qa.returns_by_product(read_receipt_lines(spark, root))
+
+
 def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
     return qa.receipt_totals(read_receipt_lines(spark, root))
 
