@@ -74,21 +74,25 @@ def rules_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the three sales reports from uploaded CSV files."""
     return jobs.sales_report_job(spark, read_csv_uploads(spark, root), read_catalog(spark, root),
                                  work_dir(spark, "sales-report"))
 
 
 def market_basket_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mine and publish itemsets and rules from uploaded CSV files."""
     return jobs.market_basket_job(spark, read_csv_uploads(spark, root),
                                   read_catalog(spark, root), work_dir(spark, "market-basket"))
 
 
 def recommendation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the recommender on uploaded workbooks and publish its lists."""
     return jobs.recommendation_job(spark, read_workbook_uploads(spark, root),
                                    work_dir(spark, "recommendation"))
 
 
 def full_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all seven result tables from landed lines in one commit."""
     return jobs.full_report_run(spark, read_receipt_lines(spark, root),
                                 read_catalog(spark, root), work_dir(spark, "full-report"))
 

@@ -25,34 +25,42 @@ def fitted(spark: SparkSession, root: str, scale: str = "share", **params) -> rc
 
 
 def als_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Shop and product factor vectors of the fitted recommender."""
     return rc.factors(fitted(spark, root))
 
 
 def als_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the held-out pairs whose shop and product were trained."""
     return rc.predictions(fitted(spark, root))
 
 
 def als_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Root-mean-square error of the recommender on the held-out pairs."""
     return rc.rmse(rc.predictions(fitted(spark, root)))
 
 
 def mean_predictor_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Error of predicting the mean training rating, for comparison."""
     return rc.mean_predictor_rmse(fitted(spark, root))
 
 
 def shop_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-scored products of every trained shop, as JSON."""
     return rc.recommend_products(fitted(spark, root), 10)
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-scored shops of every trained product, as JSON."""
     return rc.recommend_shops(fitted(spark, root), 10)
 
 
 def recommendation_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The recommended product ids of every shop, comma-joined."""
     return rc.recommendation_ids(rc.recommend_products(fitted(spark, root), 10), 0, 10)
 
 
 def recommendations_excluding_owned(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-scored products each shop has never sold."""
     lines = read_receipt_lines(spark, root)
     rec = rc.fit_recommender(split_ratings(lines))
     owned = rt.shop_id_counts(lines).select("shop_id", "product_id")

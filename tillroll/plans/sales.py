@@ -14,52 +14,65 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog reduced to one deterministic row per product, with its listings."""
     return cat.catalog_load(read_catalog(spark, root))
 
 
 def catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose catalog rows disagree, with listings and variants."""
     return cat.catalog_conflicts(read_catalog(spark, root))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten catalogued products with the most receipt lines."""
     return rep.top_products(*_inputs(spark, root))
 
 
 def top_products_for_shop(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling catalogued products of the largest shop label."""
     return rep.top_products_for_shop(*_inputs(spark, root))
 
 
 def busiest_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines per hour as written in receipt_time, busiest first."""
     return rep.busiest_hours(read_receipt_lines(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The first three categories among the ten best-selling products."""
     return rep.top_categories(*_inputs(spark, root))
 
 
 def top_products_per_shop(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling catalogued products of every shop label."""
     return rep.top_products_per_shop(*_inputs(spark, root))
 
 
 def top_products_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling catalogued products of every receipt month."""
     return rep.top_products_by_month(*_inputs(spark, root))
 
 
 def busiest_hours_per_shop(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines per shop number and clock hour, valid times only."""
     return rep.busiest_hours_per_shop(read_receipt_lines(spark, root))
 
 
 def receipts_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct receipts and lines per written hour."""
     return rep.receipts_per_hour(read_receipt_lines(spark, root))
 
 
 def category_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines and distinct products sold per top-level category."""
     return rep.category_line_counts(*_inputs(spark, root))
 
 
 def category_hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines rolled up over the four catalog levels, with subtotals."""
     return rep.category_hierarchy_rollup(*_inputs(spark, root))
 
 
 def net_sales_by_shop_month(spark: SparkSession, root: str) -> DataFrame:
+    """Exact net value, lines and returns per shop number and month."""
     return rep.net_sales_by_shop_month(read_receipt_lines(spark, root))

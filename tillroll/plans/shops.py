@@ -9,32 +9,40 @@ from tillroll.sources.tables import read_receipt_lines
 
 
 def shop_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines per exact shop label and product."""
     return rt.shop_product_counts(read_receipt_lines(spark, root))
 
 
 def shop_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines with a product per exact shop label."""
     return rt.shop_totals(rt.shop_product_counts(read_receipt_lines(spark, root)))
 
 
 def shop_product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's share of its shop's lines, by shop number."""
     return rt.shop_product_ratings(read_receipt_lines(spark, root), "share")
 
 
 def shop_product_ratings_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings scaled by the shop's mean count per product."""
     return rt.shop_product_ratings(read_receipt_lines(spark, root), "mean")
 
 
 def ratings_split(spark: SparkSession, root: str) -> DataFrame:
+    """Share ratings tagged train or test by the seeded md5 split."""
     return rt.ratings_split(rt.shop_product_ratings(read_receipt_lines(spark, root), "share"))
 
 
 def shop_label_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every shop label with its parsed number and a collision flag."""
     return rt.shop_label_ids(read_receipt_lines(spark, root))
 
 
 def product_shop_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: shop numbers selling it and all its lines."""
     return rt.product_shop_reach(read_receipt_lines(spark, root))
 
 
 def shop_basket_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop number: receipts, lines, lines per receipt and products."""
     return rt.shop_basket_stats(read_receipt_lines(spark, root))
