@@ -45,6 +45,7 @@ def test_fixture_itemsets_and_rules(fixture_tables):
 
 
 def test_itemsets_match_brute_force(spark):
+    # Made-up random baskets, some labels with spaces, commas and non-ASCII letters.
     rng = random.Random(7)
     labels = ["a", "b", "c", "d", "e", "Ä", "a b", "z,1"]
     baskets = [sorted(set(rng.sample(labels, rng.randint(0, 5)))) for _ in range(120)]
@@ -76,6 +77,7 @@ def test_exact_min_count_at_integer_boundary(spark):
 
 
 def test_pair_counts_match_brute_force_with_chunked_receipts(spark):
+    # Made-up receipts; the first is large enough to be cut into chunks.
     rng = random.Random(3)
     rows, receipts = [], {}
     for r in range(40):
