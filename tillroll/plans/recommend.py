@@ -7,10 +7,10 @@ Each query fits the recommender on the seeded split of the share ratings
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
+from tillroll.sources.sinks import in_parallel
 from tillroll.sources.tables import read_receipt_lines
 
 
@@ -70,27 +70,32 @@ def recommendations_excluding_owned(spark: SparkSession, root: str) -> DataFrame
 def recommendation_list_diversity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct top-10 lists and score size for the share and the mean rating scale."""
     lines = read_receipt_lines(spark, root)
-    rows = []
-    for scale in ("share", "mean"):
+
+    def measure(scale: str) -> tuple:
         rec = rc.fit_recommender(split_ratings(lines, scale))
         shops, lists = rc.list_diversity(rec, 10)
-        rows.append((scale, shops, lists, rc.max_abs_score(rec)))
+        return scale, shops, lists, rc.max_abs_score(rec)
+
+    rows = in_parallel(measure, ["share", "mean"])
     return spark.createDataFrame(
         rows, "scale string, shops bigint, distinct_lists bigint, max_abs_score double")
 
 
 def als_parameter_search(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out error of each rank in {5, 10, 20} and regularisation in {0.01, 0.1, 1.0}."""
+    """Held-out error of each rank in {5, 10, 20} and regularisation in {0.01, 0.1, 1.0}.
+
+    The nine fits are independent and run from several driver threads at once.
+    """
     split = split_ratings(read_receipt_lines(spark, root), "mean")
-    results = None
-    for rank in (5, 10, 20):
-        for reg in (0.01, 0.1, 1.0):
-            rec = rc.fit_recommender(split, rank=rank, reg=reg)
-            err = rc.rmse(rc.predictions(rec)).select("pairs", "rmse")
-            base = rc.mean_predictor_rmse(rec).select(F.col("rmse").alias("baseline_rmse"))
-            e, b = err.first(), base.first()
-            part = spark.createDataFrame(
-                [(rank, reg, e["pairs"], e["rmse"], b["baseline_rmse"])],
-                "rank int, reg double, pairs bigint, rmse double, baseline_rmse double")
-            results = part if results is None else results.unionByName(part)
-    return results
+
+    def evaluate(setting: tuple[int, float]) -> tuple:
+        rank, reg = setting
+        rec = rc.fit_recommender(split, rank=rank, reg=reg)
+        err = rc.rmse(rc.predictions(rec)).first()
+        base = rc.mean_predictor_rmse(rec).first()
+        return rank, reg, err["pairs"], err["rmse"], base["rmse"]
+
+    grid = [(rank, reg) for rank in (5, 10, 20) for reg in (0.01, 0.1, 1.0)]
+    rows = in_parallel(evaluate, grid, workers=3)
+    return spark.createDataFrame(
+        rows, "rank int, reg double, pairs bigint, rmse double, baseline_rmse double")
