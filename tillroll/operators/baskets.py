@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import with_ordered_id
+from tillroll.session import in_parallel
 
 
 def baskets(lines: DataFrame, products: DataFrame, key: str | list[str] = "receipt_no",
@@ -160,11 +161,14 @@ def shop_frequent_itemsets(lines: DataFrame, products: DataFrame,
                       F.transform("items", lambda x: F.concat(
                           F.col("shop_idx").cast("string"), F.lit("\u0001"), x))
                       .alias("items")))
-    parts = []
-    for tier, n, tier_need in plan:
+
+    def fit(step: tuple[int, int, int]) -> DataFrame:
+        tier, n, tier_need = step
         fp = FPGrowth(itemsCol="items", minSupport=_fp_support(tier_need, n), minConfidence=0.0)
-        model = fp.fit(tagged.where(F.col("tier") == tier).select("items"))
-        parts.append(model.freqItemsets)
+        return fp.fit(tagged.where(F.col("tier") == tier).select("items")).freqItemsets
+
+    # The tiers' fits are independent; their first passes run at the same time.
+    parts = in_parallel(fit, plan, workers=4)
     if not parts:
         return lines.sparkSession.createDataFrame([], "shop string, items array<string>, freq bigint")
     found = parts[0]

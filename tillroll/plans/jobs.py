@@ -18,9 +18,10 @@ from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
 from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_load
+from tillroll.session import in_parallel
 from tillroll.sources import csv_uploads as cu
 from tillroll.sources import workbooks as wb
-from tillroll.sources.sinks import KeyedStore, csv_form, in_parallel, write_single_csv
+from tillroll.sources.sinks import KeyedStore, csv_form, write_single_csv
 
 # Declared columns, types and keys of the seven published result tables.
 RESULT_TABLES: dict[str, tuple[str, list[str]]] = {

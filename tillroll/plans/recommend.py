@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
-from tillroll.sources.sinks import in_parallel
+from tillroll.session import in_parallel
 from tillroll.sources.tables import read_receipt_lines
 
 

@@ -25,13 +25,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import in_parallel
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("committed_at", T.StringType()),
@@ -82,18 +82,6 @@ def one_row_per_key(df: DataFrame, key: list[str]) -> DataFrame:
                                                      for c in others]).select(*df.columns)
 
 
-def in_parallel(fn: Callable, items: Iterable, workers: int = 8) -> list:
-    """Run ``fn`` over ``items`` from several driver threads; Spark runs their jobs at once.
-
-    Small independent writes then share the cluster instead of queueing.
-    """
-    items = list(items)
-    if len(items) <= 1:
-        return [fn(i) for i in items]
-    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
-        return list(pool.map(fn, items))
-
-
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
