@@ -161,6 +161,28 @@ def category_hierarchy_rollup(lines: DataFrame, products: DataFrame) -> DataFram
                          *levels, "lines")
 
 
+def hourly_basket_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per clock hour, the share of receipts at that hour holding each category.
+
+    Lines with a valid H:mm time and a catalogued product count; a receipt is
+    an exact receipt_no (null is one receipt) seen at that hour. Columns: hour,
+    category (null categories skipped), receipts (with the category), share
+    (of all receipts at the hour). Distinct receipts are counted in two steps,
+    so a busy hour is combined on every executor before the shuffle.
+    """
+    timed = (lines.select(clock_hour("receipt_time").alias("hour"), "receipt_no", "product_id")
+             .where(F.col("hour").isNotNull() & F.col("product_id").isNotNull())
+             .join(products.select("product_id", "category"), "product_id"))
+    per_hour = (timed.select("hour", "receipt_no").distinct()
+                .groupBy("hour").agg(F.count(F.lit(1)).alias("all_receipts")))
+    per_category = (timed.where(F.col("category").isNotNull())
+                    .select("hour", "category", "receipt_no").distinct()
+                    .groupBy("hour", "category").agg(F.count(F.lit(1)).alias("receipts")))
+    return (per_category.join(per_hour, "hour")
+            .select("hour", "category", "receipts",
+                    (F.col("receipts") / F.col("all_receipts")).cast("double").alias("share")))
+
+
 def net_sales_by_shop_month(lines: DataFrame) -> DataFrame:
     """Exact net value, lines and returns per shop number and receipt month."""
     keyed = lines.select(shop_number("shop").alias("shop_id"),
@@ -267,3 +289,15 @@ SELECT * FROM (
   FROM receipt_lines l GROUP BY 1, 2)
 WHERE shop_id IS NOT NULL AND year_month IS NOT NULL
 """
+
+HOURLY_BASKET_MIX_SQL = f"""
+WITH {PRODUCTS_CTE},
+t AS (SELECT {SQL_CLOCK_HOUR.format(c='l.receipt_time')} AS hour, l.receipt_no, p.category
+      FROM receipt_lines l JOIN products p USING (product_id)),
+h AS (SELECT hour, count(DISTINCT coalesce(receipt_no, chr(0))) AS n FROM t
+      WHERE hour IS NOT NULL GROUP BY 1)
+SELECT t.hour, t.category, count(DISTINCT coalesce(t.receipt_no, chr(0))) AS receipts,
+       CAST(count(DISTINCT coalesce(t.receipt_no, chr(0))) AS DOUBLE) / any_value(h.n) AS share
+FROM t JOIN h USING (hour)
+WHERE t.category IS NOT NULL GROUP BY 1, 2
+"""

@@ -76,3 +76,8 @@ def category_hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
 def net_sales_by_shop_month(spark: SparkSession, root: str) -> DataFrame:
     """Exact net value, lines and returns per shop number and month."""
     return rep.net_sales_by_shop_month(read_receipt_lines(spark, root))
+
+
+def hourly_basket_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per clock hour, the share of receipts holding each top-level category."""
+    return rep.hourly_basket_mix(*_inputs(spark, root))
