@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import shop_number
 from tillroll.functions.ids import with_ordered_id
 from tillroll.session import in_parallel
 
@@ -218,40 +219,47 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
 
 
 def pair_counts(members: DataFrame, key: str, item: str, min_count: int = 2,
-                block: int = 256) -> DataFrame:
+                block: int = 256, group: list[str] | None = None) -> DataFrame:
     """Unordered pairs of distinct items sharing at least ``min_count`` keys.
 
-    ``members`` holds (key, item) rows; repeats count once. Items in fewer
+    ``members`` holds (key, item) rows; repeats count once. With ``group``
+    columns, pairs are counted separately within each group. Items in fewer
     than ``min_count`` keys cannot be part of such a pair and are pruned
     first. A key with many items is cut into chunks of about ``block`` items
     and its pairs are formed per pair of chunks, so no single task has to form
-    all pairs of one very large key. Columns: item_a (the smaller), item_b,
-    count.
+    all pairs of one very large key. Columns: the group columns, item_a (the
+    smaller), item_b, count.
     """
-    km = (members.where(F.col(key).isNotNull() & F.col(item).isNotNull())
-          .select(F.col(key).alias("k"), F.col(item).alias("i")).distinct())
+    g = list(group or [])
+    present = F.col(key).isNotNull() & F.col(item).isNotNull()
+    for c in g:
+        present = present & F.col(c).isNotNull()
+    km = (members.where(present)
+          .select(*g, F.col(key).alias("k"), F.col(item).alias("i")).distinct())
     if min_count > 1:
-        kept = (km.groupBy("i").agg(F.count(F.lit(1)).alias("r"))
-                .where(F.col("r") >= min_count).select("i"))
-        km = km.join(kept, "i", "left_semi")
+        kept = (km.groupBy(*g, "i").agg(F.count(F.lit(1)).alias("r"))
+                .where(F.col("r") >= min_count).select(*g, "i"))
+        km = km.join(kept, [*g, "i"], "left_semi")
     # The key's size only decides how finely it is cut; the window sorts a
     # key's distinct items once and forms no pairs.
-    size = F.count(F.lit(1)).over(Window.partitionBy("k"))
+    size = F.count(F.lit(1)).over(Window.partitionBy(*g, "k"))
     chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(block))).cast("int")
     km = (km.withColumn("m", size).where(F.col("m") >= 2)
           .withColumn("chunks", chunks)
           .withColumn("chunk", F.pmod(F.xxhash64("i"), F.col("chunks")).cast("int")))
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    placed = km.select("k", "i", "chunk", other.alias("other"))
-    placed = placed.select("k", "i", "chunk", F.least("chunk", "other").alias("lo"),
+    placed = km.select(*g, "k", "i", "chunk", other.alias("other"))
+    placed = placed.select(*g, "k", "i", "chunk", F.least("chunk", "other").alias("lo"),
                            F.greatest("chunk", "other").alias("hi"))
-    a = placed.select("k", "lo", "hi", F.col("i").alias("item_a"), F.col("chunk").alias("ca"))
-    b = placed.select("k", "lo", "hi", F.col("i").alias("item_b"), F.col("chunk").alias("cb"))
+    a = placed.select(*g, "k", "lo", "hi", F.col("i").alias("item_a"),
+                      F.col("chunk").alias("ca"))
+    b = placed.select(*g, "k", "lo", "hi", F.col("i").alias("item_b"),
+                      F.col("chunk").alias("cb"))
     in_block = (((F.col("ca") == F.col("lo")) & (F.col("cb") == F.col("hi")))
                 | ((F.col("ca") == F.col("hi")) & (F.col("cb") == F.col("lo"))))
-    pairs = (a.join(b, ["k", "lo", "hi"])
+    pairs = (a.join(b, [*g, "k", "lo", "hi"])
              .where((F.col("item_a") < F.col("item_b")) & in_block))
-    return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("count"))
+    return (pairs.groupBy(*g, "item_a", "item_b").agg(F.count(F.lit(1)).alias("count"))
             .where(F.col("count") >= min_count))
 
 
@@ -267,30 +275,44 @@ def product_pair_counts(lines: DataFrame, min_receipts: int = 2,
 
 
 def category_affinity(lines: DataFrame, products: DataFrame, min_baskets: int = 2,
-                      block: int = 256) -> DataFrame:
+                      block: int = 256, per_shop: bool = False) -> DataFrame:
     """Pairs of top-level categories bought together, with support and lift.
 
     A basket is one non-null receipt_no with at least one catalogued line; N
     counts them. For categories a < b: baskets holding both, support = baskets / N,
     lift = support / (share of baskets with a * share with b). Lift above 1
-    means the two are bought together more often than by chance.
+    means the two are bought together more often than by chance. With
+    ``per_shop``, everything is computed within each shop number (shop_id),
+    a basket then being a receipt_no within that shop number.
     """
-    labelled = (lines.select("receipt_no", "product_id")
+    g = ["shop_id"] if per_shop else []
+    labelled = (lines.select(shop_number("shop").alias("shop_id"), "receipt_no", "product_id")
                 .where(F.col("product_id").isNotNull() & F.col("receipt_no").isNotNull())
                 .join(products.select("product_id", "category"), "product_id"))
-    n = labelled.select("receipt_no").distinct().count()
+    if per_shop:
+        labelled = labelled.where(F.col("shop_id").isNotNull())
+    n = labelled.select(*g, "receipt_no").distinct().groupBy(*g).agg(
+        F.count(F.lit(1)).alias("n"))
     singles = (labelled.where(F.col("category").isNotNull())
-               .select("receipt_no", "category").distinct()
-               .groupBy("category").agg(F.count(F.lit(1)).alias("f")))
-    pairs = pair_counts(labelled, "receipt_no", "category", min_baskets, block)
-    fa = singles.select(F.col("category").alias("item_a"), F.col("f").alias("fa"))
-    fb = singles.select(F.col("category").alias("item_b"), F.col("f").alias("fb"))
-    support = F.col("count") / F.lit(float(n))
-    lift = support / ((F.col("fa") / F.lit(float(n))) * (F.col("fb") / F.lit(float(n))))
-    return (pairs.join(fa, "item_a").join(fb, "item_b")
-            .select(F.col("item_a").alias("category_a"), F.col("item_b").alias("category_b"),
-                    F.col("count").alias("baskets"), support.cast("double").alias("support"),
-                    lift.cast("double").alias("lift")))
+               .select(*g, "receipt_no", "category").distinct()
+               .groupBy(*g, "category").agg(F.count(F.lit(1)).alias("f")))
+    pairs = pair_counts(labelled, "receipt_no", "category", min_baskets, block, g)
+    fa = singles.select(*g, F.col("category").alias("item_a"), F.col("f").alias("fa"))
+    fb = singles.select(*g, F.col("category").alias("item_b"), F.col("f").alias("fb"))
+    total = F.col("n").cast("double")
+    support = F.col("count") / total
+    lift = support / ((F.col("fa") / total) * (F.col("fb") / total))
+    joined = pairs.join(fa, [*g, "item_a"]).join(fb, [*g, "item_b"])
+    if g:
+        joined = joined.join(n, g)
+    else:
+        # One basket count for all pairs: a single number reaches the driver.
+        row = n.first()
+        joined = joined.withColumn("n", F.lit(row["n"] if row else 0))
+    return joined.select(*g, F.col("item_a").alias("category_a"),
+                         F.col("item_b").alias("category_b"), F.col("count").alias("baskets"),
+                         support.cast("double").alias("support"),
+                         lift.cast("double").alias("lift"))
 
 
 def sampled_frequent_itemsets(baskets_df: DataFrame, fraction: float = 0.1,
@@ -429,3 +451,25 @@ SELECT category_a, category_b, baskets, CAST(baskets AS DOUBLE) / n AS support,
 FROM pairs CROSS JOIN n JOIN single sa ON sa.category = category_a
 JOIN single sb ON sb.category = category_b
 """
+
+SHOP_CATEGORY_AFFINITY_SQL = f"""
+WITH {_products_cte()},
+lab AS (SELECT DISTINCT TRY_CAST(NULLIF(regexp_extract(l.shop, '[0-9]+'), '') AS INTEGER) AS shop_id,
+               l.receipt_no, p.category
+        FROM receipt_lines l JOIN products p USING (product_id) WHERE l.receipt_no IS NOT NULL),
+lab2 AS (SELECT * FROM lab WHERE shop_id IS NOT NULL),
+n AS (SELECT shop_id, count(DISTINCT receipt_no) AS n FROM lab2 GROUP BY 1),
+single AS (SELECT shop_id, category, count(DISTINCT receipt_no) AS f FROM lab2
+           WHERE category IS NOT NULL GROUP BY 1, 2),
+pairs AS (SELECT a.shop_id, a.category AS category_a, b.category AS category_b, count(*) AS baskets
+          FROM (SELECT DISTINCT shop_id, receipt_no, category FROM lab2 WHERE category IS NOT NULL) a
+          JOIN (SELECT DISTINCT shop_id, receipt_no, category FROM lab2 WHERE category IS NOT NULL) b
+            ON a.shop_id = b.shop_id AND a.receipt_no = b.receipt_no AND a.category < b.category
+          GROUP BY 1, 2, 3 HAVING count(*) >= 2)
+SELECT p.shop_id, category_a, category_b, baskets, CAST(baskets AS DOUBLE) / n.n AS support,
+       (CAST(baskets AS DOUBLE) / n.n) / ((CAST(sa.f AS DOUBLE) / n.n) * (CAST(sb.f AS DOUBLE) / n.n))
+         AS lift
+FROM pairs p JOIN n USING (shop_id)
+JOIN single sa ON sa.shop_id = p.shop_id AND sa.category = category_a
+JOIN single sb ON sb.shop_id = p.shop_id AND sb.category = category_b
+"""

@@ -65,6 +65,11 @@ def category_affinity(spark: SparkSession, root: str) -> DataFrame:
     return bk.category_affinity(*_inputs(spark, root), min_baskets=2)
 
 
+def shop_category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of categories bought together within each shop number, with lift."""
+    return bk.category_affinity(*_inputs(spark, root), min_baskets=2, per_shop=True)
+
+
 def sampled_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Frequent itemsets of a 10% basket sample, counts scaled up."""
     return bk.sampled_frequent_itemsets(_baskets(spark, root).checkpoint(eager=True), 0.1, 0.001)
