@@ -186,29 +186,37 @@ def shop_frequent_itemsets(lines: DataFrame, products: DataFrame,
 
 
 def basket_rule_matches(baskets_df: DataFrame, rules: DataFrame,
-                        min_confidence: float = 0.3) -> DataFrame:
+                        min_confidence: float = 0.3, measure: str = "confidence",
+                        min_lift: float | None = None) -> DataFrame:
     """For each basket, labels it lacks that a rule predicts from labels it holds.
 
     A rule is anchored on its antecedent label that is rarest in the baskets,
     so a basket meets only the rules anchored on one of its own labels; the
     rest of the antecedent and the consequent are then checked on the basket.
+    Rules need confidence >= ``min_confidence`` and, when given, lift >
+    ``min_lift``. Columns: receipt_no, item, the best ``measure`` among the
+    matching rules ('confidence' or 'lift'), rules.
     """
+    if measure not in ("confidence", "lift"):
+        raise ValueError("measure must be 'confidence' or 'lift'")
     strong = rules.where(F.col("confidence") >= F.lit(min_confidence))
+    if min_lift is not None:
+        strong = strong.where(F.col("lift") > F.lit(min_lift))
     label_freq = (baskets_df.select(F.explode("items").alias("label"))
                   .groupBy("label").agg(F.count(F.lit(1)).alias("f")))
-    exploded = strong.select("antecedent", "consequent", "confidence",
+    exploded = strong.select("antecedent", "consequent", measure,
                              F.explode("antecedent").alias("label"))
     anchored = (exploded.join(label_freq, "label")
-                .groupBy("antecedent", "consequent", "confidence")
+                .groupBy("antecedent", "consequent", measure)
                 .agg(F.min(F.struct("f", "label")).alias("anchor"))
-                .select("antecedent", F.col("consequent")[0].alias("item"), "confidence",
+                .select("antecedent", F.col("consequent")[0].alias("item"), measure,
                         F.col("anchor.label").alias("label")))
     held = baskets_df.select("receipt_no", "items", F.explode("items").alias("label"))
     contains_all: Column = F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x))
     matched = (held.join(anchored, "label")
                .where(contains_all & ~F.array_contains(F.col("items"), F.col("item"))))
     return matched.groupBy("receipt_no", "item").agg(
-        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules"))
+        F.max(measure).alias(measure), F.count(F.lit(1)).alias("rules"))
 
 
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
@@ -473,3 +481,12 @@ FROM pairs p JOIN n USING (shop_id)
 JOIN single sa ON sa.shop_id = p.shop_id AND sa.category = category_a
 JOIN single sb ON sb.shop_id = p.shop_id AND sb.category = category_b
 """
+
+BASKET_RULE_LIFT_MATCHES_SQL = _levelwise_sql("description", "0.001", 8) + _RULES_TAIL + """,
+held AS (SELECT receipt_no, items FROM baskets)
+SELECT h.receipt_no, r.consequent[1] AS item, max(r.lift) AS lift, count(*) AS rules
+FROM held h JOIN rules r
+  ON r.confidence >= 0.3 AND r.lift > 1 AND list_has_all(h.items, r.antecedent)
+     AND NOT list_contains(h.items, r.consequent[1])
+GROUP BY 1, 2
+"""

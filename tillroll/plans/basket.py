@@ -50,6 +50,13 @@ def basket_rule_matches(spark: SparkSession, root: str) -> DataFrame:
     return bk.basket_rule_matches(held, rules, 0.3)
 
 
+def basket_rule_lift_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-sell labels from rules of lift above 1 (confidence 0.3 or more), best lift."""
+    held = _baskets(spark, root).checkpoint(eager=True)
+    rules = bk.association_rules(held, 0.001, 0.0, ranked=False)
+    return bk.basket_rule_matches(held, rules, 0.3, measure="lift", min_lift=1.0)
+
+
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many receipts have each number of lines."""
     return bk.basket_size_distribution(read_receipt_lines(spark, root))
