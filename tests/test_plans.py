@@ -31,3 +31,11 @@ def test_relational_queries_stay_in_the_jvm(spark, data_dir):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_per_group_top_n_limits_before_the_shuffle(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    df = rp.top_products_per_shop(read_receipt_lines(spark, root),
+                                  catalog_load(read_catalog(spark, root)))
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
