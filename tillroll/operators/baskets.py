@@ -171,7 +171,8 @@ def shop_frequent_itemsets(lines: DataFrame, products: DataFrame,
     # The tiers' fits are independent; their first passes run at the same time.
     parts = in_parallel(fit, plan, workers=4)
     if not parts:
-        return lines.sparkSession.createDataFrame([], "shop string, items array<string>, freq bigint")
+        return lines.sparkSession.createDataFrame(
+            [], "shop string, items array<string>, freq bigint")
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)

@@ -150,8 +150,9 @@ def full_report_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     """All seven result tables from landed lines and the catalog, in one commit.
 
     One recommender fit (ratings on ``scale``, the shop-mean scale by default)
-    and one itemset fit serve all tables. The five descriptive tables are also exported as CSV files, and
-    the recommender's held-out RMSE is published as the table ``errors``.
+    and one itemset fit serve all tables. The five descriptive tables are also
+    exported as CSV files, and the recommender's held-out RMSE is published as
+    the table ``errors``.
     """
     products = catalog_load(catalog).checkpoint(eager=True)
 
