@@ -46,6 +46,11 @@ def returns_by_product(spark: SparkSession, root: str) -> DataFrame:
     return qa.returns_by_product(read_receipt_lines(spark, root))
 
 
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Average line value under each promotion marker against unpromoted lines."""
+    return qa.promotion_uplift(read_receipt_lines(spark, root))
+
+
 def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lines, distinct products and net value per shop and receipt number."""
     return qa.receipt_totals(read_receipt_lines(spark, root))
