@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.chat import format_chats
 from tillroll.llm.lexicon import encode_and_decode
+from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.phrase_index import contamination
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.token_spans import section_token_counts
 from tillroll.llm.top_k import top_k
@@ -66,3 +68,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the site rules on every page."""
     return judge_urls(_read(spark, folder, "pages"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates(_read(spark, folder, "documents"), width=2)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of the benchmark, word for word."""
+    found = contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
