@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.chat import format_chats
+from tillroll.llm.language import held_out, identify_languages, learn_languages
 from tillroll.llm.lexicon import encode_and_decode
 from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.page_templates import extract_texts
 from tillroll.llm.phrase_index import contamination
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.token_spans import section_token_counts
@@ -25,7 +27,8 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def _tokenizer(file: str) -> str:
+def tokenizer_file(file: str) -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
@@ -44,12 +47,12 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens per line of every document."""
-    return section_token_counts(_read(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return section_token_counts(_read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
-    encoded = encode_and_decode(_read(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    encoded = encode_and_decode(_read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"),
@@ -59,7 +62,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list what the files hold of each."""
     path = work_dir(spark, "token-files")
-    write_token_files(_read(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    write_token_files(_read(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
@@ -80,3 +83,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, folder, "documents")
+    model = learn_languages(docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_texts(_read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
