@@ -144,14 +144,16 @@ def word_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_lexicon(docs: DataFrame, tokenizer_path: str, size: int = 1 << 16,
+def build_lexicon(docs: DataFrame, tokenizer_path: str, size: int = 1 << 17,
                   text_col: str = "text") -> str:
-    """Compile the ``size`` most frequent words of all texts; the name to open the file by.
+    """Compile the frequent words of all texts; the name to open the file by.
 
-    Only these words reach the driver, so its memory does not grow with the corpus.
+    Frequent words make up one in ``size`` occurrences or more, so there are at most ``size`` of
+    them, and only they reach the driver.
     """
-    top = (word_counts(docs, tokenizer_path, text_col)
-           .orderBy(F.desc("n"), "word").limit(size).toPandas())
+    counts = word_counts(docs, tokenizer_path, text_col)
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    top = counts.where(F.col("n") * size >= total).select("word").toPandas()
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"lexicon-{uuid.uuid4().hex}.npy")
     Lexicon.save(path, top["word"].tolist(), PieceEncoder(tokenizer_path, lowered=True))
     return shipped(docs.sparkSession, path)
@@ -167,7 +169,7 @@ def _lexicon_encoder(tokenizer: str, lexicon: str) -> tuple[PieceEncoder, np.nda
     return encoder, names
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str, lexicon_size: int = 1 << 16,
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, lexicon_size: int = 1 << 17,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text, and the text that those ids decode to.
 
