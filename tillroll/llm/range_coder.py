@@ -20,16 +20,16 @@ _HEAD = struct.Struct("<4sIIIII")
 _U = np.uint64
 _TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
 _WEIGHT = 64
-_LEVELS = 4
-_PAIRS = 1 << 18
+#: Both are powers of two.
+_LEVELS, _PAIRS = 4, 1 << 18
 
 
 class _Predictions:
     """The adaptive part, stepped alike by the writer and the reader of a block."""
 
     def __init__(self, lanes: int, largest: int):
-        self.ids = [np.zeros(largest + 1, np.int64), np.zeros(_PAIRS, np.int64)]
-        self.trust = [np.zeros(largest + 1, np.int64), np.zeros(_PAIRS, np.int64)]
+        # What followed each context last, times _LEVELS, plus how often in a row it was right.
+        self.followers = [np.zeros(largest + 1, np.int64), np.zeros(_PAIRS, np.int64)]
         self.hits = [np.zeros(_LEVELS), np.zeros(_LEVELS)]
         self.tries = [np.full(_LEVELS, 8.0), np.full(_LEVELS, 8.0)]
         self.last, self.pair = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
@@ -37,22 +37,23 @@ class _Predictions:
     def next(self):
         """Predicted ids of both orders, and the weight of each out of _WEIGHT."""
         self.at = [self.last, self.pair]
-        self.guess = [ids[at] for ids, at in zip(self.ids, self.at, strict=True)]
-        self.level = [trust[at] for trust, at in zip(self.trust, self.at, strict=True)]
-        one, two = ((_WEIGHT - 2) * h / t for h, t in zip(self.hits, self.tries, strict=True))
-        second = np.floor(two).astype(np.int64)[self.level[1]]
-        first = (np.floor(one).astype(np.int64)[self.level[0]] * (_WEIGHT - 1 - second)) // _WEIGHT
-        return self.guess[0], self.guess[1], first, second
+        held = [f[at] for f, at in zip(self.followers, self.at, strict=True)]
+        self.guess, self.level = [h // _LEVELS for h in held], [h & (_LEVELS - 1) for h in held]
+        one, two = (np.floor((_WEIGHT - 2) * h / t).astype(np.int64)
+                    for h, t in zip(self.hits, self.tries, strict=True))
+        # The second order takes its share first, and the first order its share of the rest.
+        shared = one[:, None] * (_WEIGHT - 1 - two) // _WEIGHT
+        return *self.guess, shared[self.level[0], self.level[1]], two[self.level[1]]
 
     def learn(self, ids: np.ndarray) -> None:
         for k in range(2):
             hit = self.guess[k] == ids
-            self.tries[k] += np.bincount(self.level[k], minlength=_LEVELS)
-            self.hits[k] += np.bincount(self.level[k][hit], minlength=_LEVELS)
-            at = self.at[k]
-            self.trust[k][at] = np.where(hit, np.minimum(self.level[k] + 1, _LEVELS - 1), 0)
-            self.ids[k][at] = ids
-        self.pair = (self.last * 40_503 + ids * 31) % _PAIRS
+            seen = np.bincount(self.level[k] * 2 + hit, minlength=2 * _LEVELS)
+            self.hits[k] += seen[1::2]
+            self.tries[k] += seen[::2] + seen[1::2]
+            self.followers[k][self.at[k]] = (
+                ids * _LEVELS + hit * np.minimum(self.level[k] + 1, _LEVELS - 1))
+        self.pair = (self.last * 40_503 + ids * 31) & (_PAIRS - 1)
         self.last = ids
 
 
@@ -86,12 +87,13 @@ def encode_block(ids: np.ndarray) -> bytes:
         span //= _U(total * _WEIGHT)
         low += start.astype(_U) * span
         span *= size.astype(_U)
-        lane = every
-        while len(lane := lane[_narrow(low, span, lane)]):
+        lane = _narrow(low, span, None)
+        while len(lane):
             words.append((low[lane] >> _U(48)).astype(np.uint16))
             owners.append(lane)
             low[lane] <<= _U(16)
             span[lane] <<= _U(16)
+            lane = _narrow(low, span, lane)
         model.learn(x)
     for _ in range(4):
         words.append((low >> _U(48)).astype(np.uint16))
@@ -106,14 +108,18 @@ def encode_block(ids: np.ndarray) -> bytes:
             + stream.astype("<u2").tobytes())
 
 
-def _narrow(low: np.ndarray, span: np.ndarray, lane: np.ndarray) -> np.ndarray:
-    """Lanes whose top 16 bits are settled; a span that straddles them is cut short first."""
-    a, s = low[lane], span[lane]
-    settled = (a ^ (a + s)) < _TOP
-    small = ~settled & (s < _BOTTOM)
-    if small.any():
-        span[lane[small]] = (~a[small] + _U(1)) & (_BOTTOM - _U(1))
-    return settled | small
+def _narrow(low: np.ndarray, span: np.ndarray, lane: np.ndarray | None) -> np.ndarray:
+    """Which of the lanes (None: all) have settled their top 16 bits.
+
+    A span that has grown too small while it straddles a change of these bits is cut short.
+    """
+    a, s = (low, span) if lane is None else (low[lane], span[lane])
+    ready = (a ^ (a + s)) < _TOP
+    small = np.flatnonzero((s < _BOTTOM) & ~ready)
+    if len(small):
+        span[small if lane is None else lane[small]] = (~a[small] + _U(1)) & (_BOTTOM - _U(1))
+        ready[small] = True
+    return np.flatnonzero(ready) if lane is None else lane[ready]
 
 
 def decode_block(block: bytes) -> np.ndarray:
@@ -146,7 +152,6 @@ def _decode_lanes(counts, next_word, words, lanes, steps) -> np.ndarray:
         code = code << _U(16) | words[next_word]
         next_word = next_word + 1
     out = np.empty((steps, lanes), np.int64)
-    every = np.arange(lanes)
     for step in range(steps):
         p1, p2, w1, w2 = model.next()
         w0 = _WEIGHT - w1 - w2
@@ -164,19 +169,21 @@ def _decode_lanes(counts, next_word, words, lanes, steps) -> np.ndarray:
         end_a = np.where(same, end_a + mass_b, end_a)
         rest = place - np.where(place >= end_a, mass_a, 0) - np.where(
             np.where(same, place >= end_a, place >= end_b), mass_b, 0)
-        x = by_place[np.clip(rest // w0, 0, total - 1)]
+        # Both numbers are far below 2**53, so this division is exact once cut to whole numbers.
+        x = by_place[np.clip((rest / w0).astype(np.int64), 0, total - 1)]
         x = np.where((place >= start_a) & (place < end_a), a, x)
         x = np.where(~same & (place >= start_b) & (place < end_b), b, x)
         start = below[x] * w0 + total * ((p1 < x) * w1 + (p2 < x) * w2)
         size = counts[x] * w0 + total * ((p1 == x) * w1 + (p2 == x) * w2)
         low += start.astype(_U) * span
         span *= size.astype(_U)
-        lane = every
-        while len(lane := lane[_narrow(low, span, lane)]):
+        lane = _narrow(low, span, None)
+        while len(lane):
             code[lane] = code[lane] << _U(16) | words[np.minimum(next_word[lane], len(words) - 1)]
             next_word[lane] += 1
             low[lane] <<= _U(16)
             span[lane] <<= _U(16)
+            lane = _narrow(low, span, lane)
         out[step] = x
         model.learn(x)
     return out.T.reshape(-1).astype(np.uint32)
