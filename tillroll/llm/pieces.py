@@ -167,12 +167,15 @@ class PieceEncoder:
         keys = split.hashes[pieces].tolist()
         out = np.array([self.slots.get(k, -1) for k in keys], np.int64)
         fresh = np.flatnonzero(out < 0)
-        merge = self.tokenizer.model.tokenize
-        for i, piece in zip(fresh.tolist(), split.strings(pieces[fresh]), strict=True):
-            shown = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(_SHOWN)
-            self.ids.extend([t.id for t in merge(shown)])
+        strings = split.strings(pieces[fresh])
+        shown = "".join(strings).encode("utf-8", "surrogatepass").decode("latin-1").translate(_SHOWN)
+        merge, start = self.tokenizer.model.tokenize, 0
+        for i, piece in zip(fresh.tolist(), strings, strict=True):
+            stop = start + (len(piece) if piece.isascii() else len(piece.encode("utf-8", "surrogatepass")))
+            self.ids.extend([t.id for t in merge(shown[start:stop])])
             out[i] = self.slots[keys[i]] = len(self.firsts) - 1
             self.firsts.append(len(self.ids))
+            start = stop
         return out
 
     def encode(self, texts: list[str], spans: bool = False):
