@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from tillroll.llm.batches import chunks
 from tillroll.llm.url_filter import url_host
-from tillroll.session import ship_package
+from tillroll.session import ship_package, work_dir
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select)\b.*?"
                      r"(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
@@ -86,16 +87,21 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     return blocks
 
 
+def _text_token(path: str, text: str) -> str:
+    """A short name for a text in its place; containers have no tab in their names."""
+    return "\t" + blake2b(f"{path}\t{text}".encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+
+
 def _tokens(html: str) -> tuple[list[str], list[int], list[int]]:
     """The tokens of a page: name, characters held directly, and occurrences.
 
-    A container's name is its path; a text's name has the text after a tab.
+    A container's name is its path; a text's name is a digest.
     """
     blocks = page_blocks(html)
     sizes: Counter[str] = Counter()
     for path, text in blocks:
         sizes[path] += len(text)
-    texts = Counter(f"{path}\t{text}" for path, text in blocks)
+    texts = Counter(_text_token(*x) for x in blocks)
     return [*sizes, *texts], [*sizes.values(), *[0] * len(texts)], [*[1] * len(sizes), *texts.values()]
 
 
@@ -125,8 +131,9 @@ def host_templates(pages: DataFrame, least_pages: int = 20) -> DataFrame:
                .agg(F.sum(F.xxhash64("page", "times").cast("decimal(20,0)")).alias("vector"),
                     F.count("*").alias("seen"), F.min("times").alias("least"), F.max("times").alias("most"),
                     F.sum("size").alias("size"))
-               .join(totals, "host").withColumn("is_text", F.contains("token", F.lit("\t")))
-               .where(f"not is_text or (seen = pages and least = most and pages >= {least_pages})")
+               .withColumn("is_text", F.startswith("token", F.lit("\t")))
+               .where(f"not is_text or seen >= {least_pages}").join(totals, "host")
+               .where("not is_text or (seen = pages and least = most)")
                .groupBy("host", "vector")
                .agg(F.max(F.when(~F.col("is_text"), F.struct("size", "token"))).alias("largest"),
                     F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("fixed")))
@@ -136,7 +143,7 @@ def host_templates(pages: DataFrame, least_pages: int = 20) -> DataFrame:
 
 def main_text(html: str, main: str | None, fixed: frozenset[str]) -> str:
     """The slots under the host's article path, or under the page's own fullest container."""
-    blocks = [x for x in page_blocks(html) if "\t".join(x) not in fixed]
+    blocks = [x for x in page_blocks(html) if not fixed or _text_token(*x) not in fixed]
     under = [text for path, text in blocks if main is not None and f"{path}>".startswith(f"{main}>")]
     if not under and blocks:
         sizes: Counter[str] = Counter()
@@ -158,7 +165,11 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     ship_package(pages.sparkSession)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    templates = host_templates(rows.withColumn("page", F.xxhash64("id", "url")))
+    # Once written, the templates have a known size, and Spark broadcasts them only if they are
+    # small. Then the pages need no shuffle.
+    path = work_dir(pages.sparkSession, "page-templates")
+    host_templates(rows.withColumn("page", F.xxhash64("id", "url"))).write.parquet(path)
+    templates = pages.sparkSession.read.parquet(path)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
