@@ -1,8 +1,8 @@
 import os
 import tempfile
-from decimal import Decimal
 
 import pytest
+from receipt_samples import COLA, line
 
 from tillroll.sources.tables import CATALOG_SCHEMA, RECEIPT_LINES_SCHEMA
 
@@ -36,18 +36,6 @@ def scratch():
     return tempfile.mkdtemp(prefix="tests-run-")
 
 
-COLA = "Cola 0,5 L"
-
-
-def line(shop, receipt, time, product, value="1.00", month="2025-01", received=None,
-         source="f.csv"):
-    import datetime as dt
-
-    return (shop, receipt, time, product, None, None,
-            None if value is None else Decimal(value), month,
-            received or dt.datetime(2025, 1, 2, 10, 0, 0), source)
-
-
 @pytest.fixture()
 def fixture_tables(spark):
     """The small hand-computed receipt fixture (shops, receipts and labels are made up)."""

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import COLA, line
+from receipt_samples import COLA, line
 from tillroll.operators import baskets as bk
 from tillroll.operators.catalog import catalog_load
 from tillroll.sources.tables import RECEIPT_LINES_SCHEMA

@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from conftest import line
+from receipt_samples import line
 from tillroll.functions.columns import shop_number
 from tillroll.operators import ratings as rt
 from tillroll.sources.tables import RECEIPT_LINES_SCHEMA

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import line
+from receipt_samples import line
 from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
 from tillroll.sources.tables import RECEIPT_LINES_SCHEMA

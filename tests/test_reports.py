@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import COLA, line
+from receipt_samples import COLA, line
 from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_conflicts, catalog_load
 from tillroll.sources.tables import CATALOG_SCHEMA, RECEIPT_LINES_SCHEMA

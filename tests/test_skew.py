@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import line
+from receipt_samples import line
 from tillroll.operators import baskets as bk
 from tillroll.operators import quality as qa
 from tillroll.operators import ratings as rt

@@ -7,7 +7,6 @@ from tillroll.functions.columns import (
     month_start,
     receipt_month,
     shop_number,
-    sorted_labels,
     split_bucket,
     written_hour,
 )
@@ -15,6 +14,6 @@ from tillroll.functions.ids import dense_index, with_ordered_id
 
 __all__ = [
     "clock_hour", "dense_index", "is_clock_time", "joined", "month_start",
-    "receipt_month", "shop_number", "sorted_labels", "split_bucket",
+    "receipt_month", "shop_number", "split_bucket",
     "with_ordered_id", "written_hour",
 ]

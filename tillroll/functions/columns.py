@@ -76,11 +76,6 @@ def split_bucket(*parts: str | Column, seed: int = 42, buckets: int = 100) -> Co
     return (F.conv(head, 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
 
 
-def sorted_labels(labels: str | Column) -> Column:
-    """Distinct non-null labels sorted by Unicode code point."""
-    return F.sort_array(F.array_distinct(F.filter(_col(labels), lambda x: x.isNotNull())))
-
-
 def joined(items: str | Column, sep: str = ",") -> Column:
     """An item list joined into one text, as the published CSV reports write it."""
     return F.concat_ws(sep, _col(items))

@@ -24,34 +24,44 @@ PRODUCT_RECS_SCHEMA = T.ArrayType(T.StructType([
 
 
 @dataclass
-class Recommender:
-    """A fitted model with the train/test pairs and the product index it was fitted on."""
+class RatingFolds:
+    """The train and test pairs of a split, and the product index of the training pairs."""
 
-    model: ALSModel
     index: DataFrame    # product_id -> item (dense int), training products only
     train: DataFrame    # shop_id, product_id, item, rating
     test: DataFrame     # shop_id, product_id, rating
 
 
-def fit_recommender(split: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-                    seed: int = 42, blocks: int | None = None) -> Recommender:
-    """Fit ALS on the 'train' fold of a ratings_split table.
+@dataclass
+class Recommender(RatingFolds):
+    """A fitted model with the pairs and the index it was fitted on."""
+
+    model: ALSModel
+
+
+def rating_folds(split: DataFrame) -> RatingFolds:
+    """Index the training products of a ratings_split table and write its training pairs once."""
+    train = split.where(F.col("fold") == "train").select("shop_id", "product_id", "rating")
+    test = split.where(F.col("fold") == "test").select("shop_id", "product_id", "rating")
+    index = dense_index(train, "product_id", "item")
+    return RatingFolds(index, train.join(index, "product_id").checkpoint(eager=True), test)
+
+
+def fit_recommender(split: DataFrame | RatingFolds, rank: int = 10, max_iter: int = 5,
+                    reg: float = 0.01, seed: int = 42, blocks: int | None = None) -> Recommender:
+    """Fit ALS on the 'train' fold of a ratings_split table, or on folds made before.
 
     ``blocks`` sets the user and item block counts; by default it follows the
     session's parallelism (at least MLlib's 10), so each alternating step runs
     as many tasks as the cluster has cores.
     """
-    train = split.where(F.col("fold") == "train").select("shop_id", "product_id", "rating")
-    test = split.where(F.col("fold") == "test").select("shop_id", "product_id", "rating")
-    index = dense_index(train, "product_id", "item")
-    train_i = train.join(index, "product_id").checkpoint(eager=True)
+    folds = split if isinstance(split, RatingFolds) else rating_folds(split)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="shop_id", itemCol="item",
               ratingCol="rating", implicitPrefs=False, nonnegative=False, seed=seed,
               coldStartStrategy="drop")
-    blocks = blocks or max(10, split.sparkSession.sparkContext.defaultParallelism)
+    blocks = blocks or max(10, folds.train.sparkSession.sparkContext.defaultParallelism)
     als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    model = als.fit(train_i)
-    return Recommender(model, index, train_i, test)
+    return Recommender(folds.index, folds.train, folds.test, als.fit(folds.train))
 
 
 def factors(rec: Recommender) -> DataFrame:
@@ -65,7 +75,7 @@ def factors(rec: Recommender) -> DataFrame:
     return shops.unionByName(products)
 
 
-def scored_test_pairs(rec: Recommender) -> DataFrame:
+def scored_test_pairs(rec: RatingFolds) -> DataFrame:
     """Test pairs whose shop and product both occur in training (exact, no scores)."""
     shops = rec.train.select("shop_id").distinct()
     return (rec.test.join(rec.index, "product_id")
@@ -86,7 +96,7 @@ def rmse(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
                       F.count(F.lit(1)).alias("pairs"))
 
 
-def mean_predictor_rmse(rec: Recommender) -> DataFrame:
+def mean_predictor_rmse(rec: RatingFolds) -> DataFrame:
     """Error of predicting the mean training rating on the same kept test pairs."""
     mean = rec.train.agg(F.avg("rating")).first()[0]
     mean_col = F.lit(mean).cast("double")

@@ -47,16 +47,15 @@ def keyed_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return store.read("product_catalog").select(*CATALOG_COLUMNS)
 
 
-def _itemsets_and_rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    held = bk.baskets(read_receipt_lines(spark, root),
+def _written_baskets(spark: SparkSession, root: str) -> DataFrame:
+    return bk.baskets(read_receipt_lines(spark, root),
                       catalog_load(read_catalog(spark, root))).checkpoint(eager=True)
-    return bk.mine(held, 0.001, 0.0)
 
 
 def itemsets_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Frequent itemsets exported as one CSV file with comma-joined labels, read back."""
     out = work_dir(spark, "itemsets-csv")
-    itemsets, _ = _itemsets_and_rules(spark, root)
+    itemsets = bk.frequent_itemsets(_written_baskets(spark, root), 0.001)
     write_single_csv(itemsets.select("id", joined("items").alias("items"), "freq"), out, ["id"])
     return read_csv_text(spark, out, ["id", "items", "freq"])
 
@@ -64,7 +63,7 @@ def itemsets_csv_export(spark: SparkSession, root: str) -> DataFrame:
 def rules_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Association rules exported as one CSV file with comma-joined lists, read back."""
     out = work_dir(spark, "rules-csv")
-    _, rules = _itemsets_and_rules(spark, root)
+    rules = bk.association_rules(_written_baskets(spark, root), 0.001, 0.0)
     flat = rules.select("id", joined("antecedent").alias("antecedent"),
                         joined("consequent").alias("consequent"), "confidence", "lift")
     write_single_csv(flat, out, ["id"])

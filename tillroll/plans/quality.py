@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx as ap
 from tillroll.operators import quality as qa
+from tillroll.session import work_dir
 from tillroll.sources.tables import read_catalog, read_receipt_lines
 
 
 def receipt_line_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Lines breaking each of the nine data rules."""
-    validated = qa.validate_lines(read_receipt_lines(spark, root), read_catalog(spark, root))
-    return qa.receipt_line_validation(validated)
+    """Lines breaking each of the nine data rules, with the clean and failing lines as tables."""
+    return qa.publish_validation(read_receipt_lines(spark, root), read_catalog(spark, root),
+                                 work_dir(spark, "validation"))
 
 
 def uncatalogued_product_lines(spark: SparkSession, root: str) -> DataFrame:

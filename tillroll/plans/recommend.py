@@ -41,7 +41,8 @@ def als_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_predictor_rmse(spark: SparkSession, root: str) -> DataFrame:
     """Error of predicting the mean training rating, for comparison."""
-    return rc.mean_predictor_rmse(fitted(spark, root))
+    split = split_ratings(read_receipt_lines(spark, root))
+    return rc.mean_predictor_rmse(rc.rating_folds(split))
 
 
 def shop_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -86,13 +87,13 @@ def als_parameter_search(spark: SparkSession, root: str) -> DataFrame:
 
     The nine fits are independent and run from several driver threads at once.
     """
-    split = split_ratings(read_receipt_lines(spark, root), "mean")
+    folds = rc.rating_folds(split_ratings(read_receipt_lines(spark, root), "mean"))
+    base = rc.mean_predictor_rmse(folds).first()
 
     def evaluate(setting: tuple[int, float]) -> tuple:
         rank, reg = setting
-        rec = rc.fit_recommender(split, rank=rank, reg=reg)
+        rec = rc.fit_recommender(folds, rank=rank, reg=reg)
         err = rc.rmse(rc.predictions(rec)).first()
-        base = rc.mean_predictor_rmse(rec).first()
         return rank, reg, err["pairs"], err["rmse"], base["rmse"]
 
     grid = [(rank, reg) for rank in (5, 10, 20) for reg in (0.01, 0.1, 1.0)]

@@ -21,13 +21,15 @@ _SESSION_DEFAULTS = {
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "tillroll") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+    """A local session with adaptive execution, a checkpoint folder and no web UI."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in _SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions",
                              str(shuffle_partitions or cores))
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    checkpoint_dir(session)
+    return session
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

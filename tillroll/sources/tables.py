@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import checkpoint_dir
+
 RECEIPT_LINE_FIELDS = [
     ("shop", T.StringType()),
     ("receipt_no", T.StringType()),
@@ -47,6 +49,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed receipt lines: one row per product line of a receipt."""
+    checkpoint_dir(spark)  # analyses of the lines write intermediate results there
     return _conform(spark.read.parquet(table_path(root, "receipt_lines")),
                     RECEIPT_LINES_SCHEMA)
 
