@@ -148,7 +148,7 @@ class PieceEncoder:
         kinds = _CLASSES[small]
         odd = np.concatenate([[0], np.cumsum(kinds == RARE)])
         whole = np.diff(odd[bounds]) > 0
-        whole |= [any(s in t for s in self.specials) for t in texts]
+        whole |= np.array([any(s in t for s in self.specials) for t in texts], bool)
         heads = np.zeros(len(chars), bool)
         heads[bounds[:-1][bounds[:-1] < len(chars)]] = True
         if not len(chars):
