@@ -159,10 +159,10 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str, size: int = 1 << 17,
     return shipped(docs.sparkSession, path)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _lexicon_encoder(tokenizer: str, lexicon: str) -> tuple[PieceEncoder, np.ndarray]:
     encoder = PieceEncoder(SparkFiles.get(tokenizer), lowered=True,
-                           known=Lexicon(SparkFiles.get(lexicon)))
+                           known=Lexicon(SparkFiles.get(lexicon)), cached=250_000)
     vocabulary = encoder.tokenizer.get_vocab()
     names = np.empty(max(vocabulary.values()) + 1, object)
     names[list(vocabulary.values())] = list(vocabulary)

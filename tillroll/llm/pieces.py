@@ -103,7 +103,7 @@ def shipped(spark, path: str) -> str:
     return os.path.basename(path)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder_for(name: str, lowered: bool = False) -> PieceEncoder:
     """The encoder of a shipped tokenizer file, kept by a Python worker across its tasks."""
     return PieceEncoder(SparkFiles.get(name), lowered)
