@@ -120,3 +120,11 @@ def test_busiest_hours_from_timestamps(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 7, 5),), (dt.datetime(2025, 1, 1, 7, 59),),
                                 (None,)], "receipt_time timestamp_ntz")
     assert {r.hour: r.amount for r in rp.busiest_hours(df).collect()} == {"7": 2, None: 1}
+
+
+def test_seasonality_shares_add_up_per_year(spark):
+    rows = [line("Shop 7", "a", "7:00", 1, month="2025-01"), line("shop 007", "b", "7:00", None, month="202501"),
+            line("Shop 7", "c", "7:00", 1, month="2025-03"), line("Shop 7", "d", "7:00", 1, month="2026-01"),
+            line("Depot", "e", "7:00", 1), line("Shop 8", "f", "7:00", 1, month="2025-13")]
+    found = rp.shop_month_seasonality(spark.createDataFrame(rows, RECEIPT_LINES_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(7, "2025-01", 2, 2 / 3), (7, "2025-03", 1, 1 / 3), (7, "2026-01", 1, 1.0)]

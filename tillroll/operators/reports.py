@@ -194,6 +194,13 @@ def net_sales_by_shop_month(lines: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("net_value") < 0, 1)).alias("returns")))
 
 
+def shop_month_seasonality(lines: DataFrame) -> DataFrame:
+    """Lines per shop number and month, and their share of the shop's lines in that year."""
+    months = net_sales_by_shop_month(lines).select("shop_id", "year_month", "lines")
+    year = Window.partitionBy("shop_id", F.substring("year_month", 1, 4))
+    return months.withColumn("share", F.col("lines") / F.sum("lines").over(year))
+
+
 # SQL (DuckDB) stating the expected result, over the tables receipt_lines and product_catalog.
 PRODUCTS_CTE = f"products AS ({CATALOG_LOAD_SQL})"
 

@@ -78,6 +78,11 @@ def net_sales_by_shop_month(spark: SparkSession, root: str) -> DataFrame:
     return rep.net_sales_by_shop_month(read_receipt_lines(spark, root))
 
 
+def shop_month_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Each shop number's monthly lines as a share of its lines in that year."""
+    return rep.shop_month_seasonality(read_receipt_lines(spark, root))
+
+
 def hourly_basket_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per clock hour, the share of receipts holding each top-level category."""
     return rep.hourly_basket_mix(*_inputs(spark, root))
