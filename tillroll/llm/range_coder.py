@@ -6,6 +6,7 @@ and 2). Orders 1 and 2 start empty in every block and adapt as it is read, and s
 weights of the mixture. Any block can be read alone, and its checksum tells damage.
 
 The ids of a block run in parallel lanes, so that one array operation codes a step of each.
+Inside a block, ids are numbered by rank among those that occur, which keeps its tables small.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ _LEVELS, _PAIRS = 4, 1 << 18
 class _Predictions:
     """The adaptive part, stepped alike by the writer and the reader of a block."""
 
-    def __init__(self, lanes: int, largest: int):
+    def __init__(self, lanes: int, distinct: int):
         # What followed each context last, times _LEVELS, plus how often in a row it was right.
-        self.followers = [np.zeros(largest + 1, np.int64), np.zeros(_PAIRS, np.int64)]
+        self.followers = [np.zeros(distinct, np.int32), np.zeros(_PAIRS, np.int32)]
         self.hits = [np.zeros(_LEVELS), np.zeros(_LEVELS)]
         self.tries = [np.full(_LEVELS, 8.0), np.full(_LEVELS, 8.0)]
         self.last, self.pair = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
@@ -37,13 +38,13 @@ class _Predictions:
     def next(self):
         """Predicted ids of both orders, and the weight of each out of _WEIGHT."""
         self.at = [self.last, self.pair]
-        held = [f[at] for f, at in zip(self.followers, self.at, strict=True)]
+        held = [f.take(at).astype(np.int64) for f, at in zip(self.followers, self.at, strict=True)]
         self.guess, self.level = [h // _LEVELS for h in held], [h & (_LEVELS - 1) for h in held]
         one, two = (np.floor((_WEIGHT - 2) * h / t).astype(np.int64)
                     for h, t in zip(self.hits, self.tries, strict=True))
         # The second order takes its share first, and the first order its share of the rest.
         shared = one[:, None] * (_WEIGHT - 1 - two) // _WEIGHT
-        return *self.guess, shared[self.level[0], self.level[1]], two[self.level[1]]
+        return *self.guess, shared.take(self.level[0] * _LEVELS + self.level[1]), two.take(self.level[1])
 
     def learn(self, ids: np.ndarray) -> None:
         for k in range(2):
@@ -74,16 +75,18 @@ def encode_block(ids: np.ndarray) -> bytes:
     padded = np.concatenate([ids, np.repeat(ids[-1:], lanes * steps - n)]).astype(np.int64)
     total = len(padded)
     counts = np.bincount(padded)
-    below = np.concatenate([[0], np.cumsum(counts)])
-    model = _Predictions(lanes, len(counts) - 1)
+    seen = np.flatnonzero(counts)
+    padded = (np.cumsum(counts > 0) - 1)[padded]
+    counts = counts[seen]
+    below = np.cumsum(counts) - counts
+    model = _Predictions(lanes, len(seen))
     low, span = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
     words, owners = [], []
     every = np.arange(lanes)
     for x in np.ascontiguousarray(padded.reshape(lanes, steps).T):
         p1, p2, w1, w2 = model.next()
         w0 = _WEIGHT - w1 - w2
-        start = below[x] * w0 + total * ((p1 < x) * w1 + (p2 < x) * w2)
-        size = counts[x] * w0 + total * ((p1 == x) * w1 + (p2 == x) * w2)
+        start, size = _interval(x, below, counts, w0, (p1, total * w1), (p2, total * w2))
         span //= _U(total * _WEIGHT)
         low += start.astype(_U) * span
         span *= size.astype(_U)
@@ -101,13 +104,21 @@ def encode_block(ids: np.ndarray) -> bytes:
         low <<= _U(16)
     owner = np.concatenate(owners)
     stream = np.concatenate(words)[np.argsort(owner, kind="stable")]
-    seen = np.flatnonzero(counts)
-    table = zlib.compress(np.concatenate([np.diff(seen, prepend=0), counts[seen],
+    table = zlib.compress(np.concatenate([np.diff(seen, prepend=0), counts,
                                           np.bincount(owner, minlength=lanes)]).astype("<u4").tobytes(), 1)
     return (_HEAD.pack(_MAGIC, n, lanes, len(seen), len(table), check) + table
             + stream.astype("<u2").tobytes())
 
 
+def _interval(x, below, counts, w0, *guesses) -> tuple[np.ndarray, np.ndarray]:
+    """Where the share of each id in ``x`` starts, and its size; guesses add to theirs."""
+    start, size = below.take(x) * w0, counts.take(x) * w0
+    for guess, mass in guesses:
+        start += (guess < x) * mass
+        size += (guess == x) * mass
+    return start, size
+
+
 def _narrow(low: np.ndarray, span: np.ndarray, lane: np.ndarray | None) -> np.ndarray:
     """Which of the lanes (None: all) have settled their top 16 bits.
 
@@ -131,22 +142,20 @@ def decode_block(block: bytes) -> np.ndarray:
     if n:
         at = _HEAD.size + table_size
         table = np.frombuffer(zlib.decompress(block[_HEAD.size:at]), "<u4").astype(np.int64)
-        seen = np.cumsum(table[:distinct])
-        counts = np.zeros(seen[-1] + 1, np.int64)
-        counts[seen] = table[distinct:2 * distinct]
+        seen, counts = np.cumsum(table[:distinct]), table[distinct:2 * distinct]
         ends = np.cumsum(table[2 * distinct:])
         words = np.append(np.frombuffer(block, "<u2", offset=at), np.zeros(1, np.uint16)).astype(_U)
-        ids = _decode_lanes(counts, ends - table[2 * distinct:], words, lanes, -(-n // lanes))[:n]
+        ranks = _decode_lanes(counts, ends - table[2 * distinct:], words, lanes, -(-n // lanes))
+        ids = seen.astype(np.uint32)[ranks[:n]]
     if zlib.crc32(ids.astype("<u4").tobytes()) != check:
         raise ValueError("a block of token ids is damaged")
     return ids
 
 
 def _decode_lanes(counts, next_word, words, lanes, steps) -> np.ndarray:
-    below = np.concatenate([[0], np.cumsum(counts)])
-    total = int(below[-1])
-    by_place = np.repeat(np.arange(len(counts)), counts)
-    model = _Predictions(lanes, len(counts) - 1)
+    below, total = np.cumsum(counts) - counts, int(counts.sum())
+    by_place = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    model = _Predictions(lanes, len(counts))
     low, span, code = np.zeros(lanes, _U), np.full(lanes, ~_U(0)), np.zeros(lanes, _U)
     for _ in range(4):
         code = code << _U(16) | words[next_word]
@@ -157,24 +166,13 @@ def _decode_lanes(counts, next_word, words, lanes, steps) -> np.ndarray:
         w0 = _WEIGHT - w1 - w2
         span //= _U(total * _WEIGHT)
         place = np.minimum((code - low) // span, _U(total * _WEIGHT - 1)).astype(np.int64)
-        # The smaller and the larger guess cut the scale into up to five parts.
-        swap = p1 > p2
-        a, b = np.where(swap, p2, p1), np.where(swap, p1, p2)
-        mass_a, mass_b = total * np.where(swap, w2, w1), total * np.where(swap, w1, w2)
-        start_a = below[a] * w0
-        start_b = below[b] * w0 + mass_a
-        end_a = start_a + counts[a] * w0 + mass_a
-        end_b = start_b + counts[b] * w0 + mass_b
-        same = a == b
-        end_a = np.where(same, end_a + mass_b, end_a)
-        rest = place - np.where(place >= end_a, mass_a, 0) - np.where(
-            np.where(same, place >= end_a, place >= end_b), mass_b, 0)
+        mass1, mass2 = total * w1, total * w2
+        # Without what the guesses add, the place tells the id by its count alone.
+        place -= np.clip(place - below.take(p1) * w0 - (p2 < p1) * mass2, 0, mass1)
+        place -= np.clip(place - below.take(p2) * w0, 0, mass2)
         # Both numbers are far below 2**53, so this division is exact once cut to whole numbers.
-        x = by_place[np.clip((rest / w0).astype(np.int64), 0, total - 1)]
-        x = np.where((place >= start_a) & (place < end_a), a, x)
-        x = np.where(~same & (place >= start_b) & (place < end_b), b, x)
-        start = below[x] * w0 + total * ((p1 < x) * w1 + (p2 < x) * w2)
-        size = counts[x] * w0 + total * ((p1 == x) * w1 + (p2 == x) * w2)
+        x = by_place.take((place / w0).astype(np.int64)).astype(np.int64)
+        start, size = _interval(x, below, counts, w0, (p1, mass1), (p2, mass2))
         low += start.astype(_U) * span
         span *= size.astype(_U)
         lane = _narrow(low, span, None)
@@ -186,4 +184,4 @@ def _decode_lanes(counts, next_word, words, lanes, steps) -> np.ndarray:
             lane = _narrow(low, span, lane)
         out[step] = x
         model.learn(x)
-    return out.T.reshape(-1).astype(np.uint32)
+    return out.T.reshape(-1)
