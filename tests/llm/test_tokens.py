@@ -5,10 +5,10 @@ import random
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillroll.llm.lexicon import Lexicon, compile_words, encode_and_decode
-from tillroll.llm.pieces import PieceEncoder
+from tillroll.llm.pieces import PieceEncoder, byte_alphabet
 from tillroll.llm.range_coder import decode_block, encode_block
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.token_spans import section_token_counts
@@ -39,6 +39,19 @@ def test_pieces_encode_like_the_library(path):
                 assert list(zip(*(s[here].tolist() for s in spans), strict=True)) == expected.offsets
 
 
+def test_tokens_that_no_merge_reaches_stay_out(tmp_path):
+    # "abc" is listed as "ab" and "c", but "b" and "c" always join first.
+    merges = [("b", "c"), ("a", "b"), ("ab", "c"), ("bc", "a")]
+    vocabulary = {t: i for i, t in enumerate([*byte_alphabet().values(), *("".join(m) for m in merges)])}
+    library = Tokenizer(models.BPE(vocab=vocabulary, merges=merges))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.save(f"{tmp_path}/small.json")
+    r = random.Random(3)
+    texts = ["abc", *("".join(r.choices("aabbcc ", k=r.randrange(1, 20))) for _ in range(500))]
+    ids, at = PieceEncoder(f"{tmp_path}/small.json").encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:], strict=False)] == [library.encode(t).ids for t in texts]
+
+
 def test_lexicon_shares_suffixes_and_finds_its_words(tmp_path):
     words = sorted({a + b for a in ("walk", "talk", "stalk") for b in ("", "s", "ed", "ing", "ers")} | {"é"})
     parts = compile_words(words)

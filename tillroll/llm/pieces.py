@@ -1,14 +1,15 @@
 """Byte-pair encoding of many texts at once, with the ids of the tokenizers library.
 
 Byte-pair merges never cross the pieces that a tokenizer's split pattern cuts from a text.
-So a batch is split with array operations, each distinct piece is merged once by the
-library's model, and the ids are put together by lookup. Texts with characters that are
+So a batch is split with array operations, each distinct piece is merged once, and the ids
+are put together by lookup. Texts with characters that are
 rare or newer than the split tables, or with a special token spelled out, go through the
 library whole.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from array import array
@@ -17,6 +18,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
@@ -25,6 +27,8 @@ from tillroll.llm.batches import mixed, span_hashes
 OTHER, LETTER, NUMBER, SPACE, RARE = range(5)
 _TABLE = 0x3000
 _APOSTROPHE = 39
+#: Stands between pieces that are merged in one call. It is a rare character, so no piece holds it.
+_MARK = "\x1c"
 
 
 def _char_class(c: str) -> int:
@@ -103,6 +107,28 @@ def shipped(spark, path: str) -> str:
     return os.path.basename(path)
 
 
+def _fast_merges(path: str, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The merges of a byte-level file for tiktoken, which is faster on unseen pieces.
+
+    tiktoken joins any two neighbours that make up a token, the file only those pairs that it
+    lists. Both agree on every piece if ids follow the order of the merges and each token that
+    tiktoken knows comes out of its own text, so tokens that don't are left out. None for
+    files with other ids or with marks on tokens.
+    """
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    vocabulary = model["vocab"]
+    made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    in_order = all(a < b for a, b in zip(made, made[1:], strict=False))
+    if not in_order or model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"):
+        return None
+    joined, values = set(made), {c: b for b, c in _SHOWN.items()}
+    tokens = {t: i for t, i in vocabulary.items() if len(t) == 1 or i in joined}
+    ranks = {bytes(values[c] for c in t): i for t, i in tokens.items()
+             if [x.id for x in tokenizer.model.tokenize(t)] == [i]}
+    return tiktoken.Encoding("pieces", pat_str=f"[^{_MARK}]+|{_MARK}", mergeable_ranks=ranks, special_tokens={})
+
+
 @lru_cache(maxsize=1)
 def encoder_for(name: str, lowered: bool = False) -> PieceEncoder:
     """The encoder of a shipped tokenizer file, kept by a Python worker across its tasks."""
@@ -123,6 +149,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lowered, self.known, self.cached = lowered, known, cached
+        self.fast = _fast_merges(path, self.tokenizer)
         self._forget()
 
     @cached_property
@@ -162,20 +189,33 @@ class PieceEncoder:
             starts, lengths, hashes = starts[words], lengths[words], hashes[words]
         return Split(chars, bounds, starts, lengths, hashes), whole
 
+    def _merged(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and how many each has."""
+        if self.fast:
+            ids = np.array(self.fast.encode_ordinary(_MARK.join(pieces)), np.uint32)
+            marks = np.flatnonzero(ids == self.fast.encode_single_token(_MARK))
+            return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        shown = "".join(pieces).encode("utf-8", "surrogatepass").decode("latin-1").translate(_SHOWN)
+        merge, start, ids, sizes = self.tokenizer.model.tokenize, 0, [], []
+        for piece in pieces:
+            stop = start + (len(piece) if piece.isascii() else len(piece.encode("utf-8", "surrogatepass")))
+            tokens = merge(shown[start:stop])
+            ids.extend([t.id for t in tokens])
+            sizes.append(len(tokens))
+            start = stop
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+
     def _slots(self, split: Split, pieces: np.ndarray) -> np.ndarray:
         """Slots of distinct pieces, merging those not seen before."""
         keys = split.hashes[pieces].tolist()
         out = np.array([self.slots.get(k, -1) for k in keys], np.int64)
         fresh = np.flatnonzero(out < 0)
-        strings = split.strings(pieces[fresh])
-        shown = "".join(strings).encode("utf-8", "surrogatepass").decode("latin-1").translate(_SHOWN)
-        merge, start = self.tokenizer.model.tokenize, 0
-        for i, piece in zip(fresh.tolist(), strings, strict=True):
-            stop = start + (len(piece) if piece.isascii() else len(piece.encode("utf-8", "surrogatepass")))
-            self.ids.extend([t.id for t in merge(shown[start:stop])])
-            out[i] = self.slots[keys[i]] = len(self.firsts) - 1
-            self.firsts.append(len(self.ids))
-            start = stop
+        if len(fresh):
+            ids, sizes = self._merged(split.strings(pieces[fresh]))
+            out[fresh] = np.arange(len(fresh)) + len(self.firsts) - 1
+            self.slots.update(zip([keys[i] for i in fresh.tolist()], out[fresh].tolist(), strict=True))
+            self.firsts.frombytes((np.cumsum(sizes) + len(self.ids)).astype(np.int64).tobytes())
+            self.ids.frombytes(ids.tobytes())
         return out
 
     def encode(self, texts: list[str], spans: bool = False):
