@@ -13,7 +13,7 @@ import math
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import shop_number
@@ -249,11 +249,11 @@ def pair_counts(members: DataFrame, key: str, item: str, min_count: int = 2,
         kept = (km.groupBy(*g, "i").agg(F.count(F.lit(1)).alias("r"))
                 .where(F.col("r") >= min_count).select(*g, "i"))
         km = km.join(kept, [*g, "i"], "left_semi")
-    # The key's size only decides how finely it is cut; the window sorts a
-    # key's distinct items once and forms no pairs.
-    size = F.count(F.lit(1)).over(Window.partitionBy(*g, "k"))
+    # The key's size only decides how finely it is cut. It is counted per task
+    # first and joined back, so a large key's items never have to meet.
+    sizes = km.groupBy(*g, "k").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= 2)
     chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(block))).cast("int")
-    km = (km.withColumn("m", size).where(F.col("m") >= 2)
+    km = (km.join(sizes, [*g, "k"])
           .withColumn("chunks", chunks)
           .withColumn("chunk", F.pmod(F.xxhash64("i"), F.col("chunks")).cast("int")))
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
@@ -300,10 +300,11 @@ def category_affinity(lines: DataFrame, products: DataFrame, min_baskets: int =
                 .join(products.select("product_id", "category"), "product_id"))
     if per_shop:
         labelled = labelled.where(F.col("shop_id").isNotNull())
+    # Written once, so that the three counts below don't scan and join the lines again.
+    labelled = labelled.select(*g, "receipt_no", "category").distinct().checkpoint(eager=True)
     n = labelled.select(*g, "receipt_no").distinct().groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"))
     singles = (labelled.where(F.col("category").isNotNull())
-               .select(*g, "receipt_no", "category").distinct()
                .groupBy(*g, "category").agg(F.count(F.lit(1)).alias("f")))
     pairs = pair_counts(labelled, "receipt_no", "category", min_baskets, block, g)
     fa = singles.select(*g, F.col("category").alias("item_a"), F.col("f").alias("fa"))
