@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,9 +169,11 @@ def write_keyed_table(df: DataFrame, root: str, name: str, key: list[str],
         return KeyedStore(df.sparkSession, root).publish({name: (df, key)})[name]
     if null_key_rows(df, key).limit(1).count():
         raise NullKeyError(f"table {name!r} has rows with a null key {key}")
-    rows = one_row_per_key(df, key)
+    # Counted while written: afterwards the input may be gone, if it was read from this table.
+    seen = Observation()
+    rows = one_row_per_key(df, key).observe(seen, F.count(F.lit(1)).alias("rows"))
     rows.write.format(fmt).options(**(options or {})).mode("overwrite").save()
-    return rows.count()
+    return seen.get["rows"]
 
 
 def read_keyed_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
