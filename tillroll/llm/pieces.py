@@ -149,7 +149,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lowered, self.known, self.cached = lowered, known, cached
-        self.fast = _fast_merges(path, self.tokenizer)
+        self.fast = None if lowered else _fast_merges(path, self.tokenizer)
         self._forget()
 
     @cached_property
