@@ -97,7 +97,8 @@ def test_ids_slice_matches_json(planted):
     assert all(r.ids == "" for r in rc.recommendation_ids(recs, 4, 4).collect())
 
 
-def test_excluding_owned_matches_brute_force(spark, planted):
+@pytest.mark.parametrize("blocks", [{}, {"block_shops": 5, "block_items": 3}])
+def test_excluding_owned_matches_brute_force(planted, blocks):
     lines, rec = planted
     shops, products = _factors(rec)
     # Only part of each shop's history counts as owned here, so candidates remain.
@@ -105,7 +106,7 @@ def test_excluding_owned_matches_brute_force(spark, planted):
              .select("shop_id", "product_id"))
     owned_set = {(r.shop_id, r.product_id) for r in owned.collect()}
     got = {}
-    for r in rc.recommendations_excluding_owned(rec, owned, 4).collect():
+    for r in rc.recommendations_excluding_owned(rec, owned, 4, **blocks).collect():
         got.setdefault(r.shop_id, []).append((r.rank, r.product_id))
     for s, f in shops.items():
         ranked = sorted(((-_dot(f, v), p) for p, v in products.items()
@@ -118,3 +119,21 @@ def test_max_abs_score(planted):
     shops, products = _factors(rec)
     brute = max(abs(_dot(a, b)) for a in shops.values() for b in products.values())
     assert rc.max_abs_score(rec) == pytest.approx(brute, rel=1e-4)
+
+
+def test_shops_that_own_everything_get_nothing(planted):
+    lines, rec = planted
+    owned = rt.shop_id_counts(lines).where("shop_id != 3 or product_id % 4 = 0")
+    untrained = owned.selectExpr("99 as shop_id", "product_id")
+    found = rc.recommendations_excluding_owned(
+        rec, owned.select("shop_id", "product_id").union(untrained), 20).collect()
+    assert {r.shop_id for r in found} == {3}
+    assert [r["rank"] for r in sorted(found, key=lambda r: -r.score)] == list(range(1, len(found) + 1))
+    assert all((r.product_id % 4) != 0 for r in found)
+
+
+def test_list_diversity_counts_ordered_lists(planted):
+    _, rec = planted
+    shops, products = _factors(rec)
+    lists = {tuple(sorted(products, key=lambda p: -_dot(f, products[p]))[:3]) for f in shops.values()}
+    assert rc.list_diversity(rec, 3) == (len(shops), len(lists))

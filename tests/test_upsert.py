@@ -1,19 +1,46 @@
-"""The merge-on-read upsert table: replays, compaction and null keys."""
+"""The merge-on-read upsert table: replays, merged parts, stops and null keys."""
+
+import os
 
 from tillroll.streaming.upsert import UpsertTable
 
 
-def test_upserts_compact_and_ignore_replays(spark, scratch):
-    table = UpsertTable(spark, scratch, ["k"], compact_every=2)
+def _rows(table):
+    return {r.k: r.v for r in table.read().collect()}
+
+
+def test_upserts_merge_and_ignore_replays(spark, scratch):
+    table = UpsertTable(spark, scratch, ["k"], merge_parts=2)
+    assert table.read() is None
     expected = {}
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 5)], [("b", 3), ("c", 1)], [("a", 4)]]
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 5)], [("b", 3), ("c", 1)], [("a", 4)], []]
     for epoch, rows in enumerate(batches):
         table.upsert(spark.createDataFrame(rows, "k string, v bigint"), epoch)
         expected.update(dict(rows))
-        got = {r.k: r.v for r in table.read().collect()}
-        assert got == expected
+        assert _rows(table) == expected
     # A replayed epoch with different content changes nothing.
-    table.upsert(spark.createDataFrame([("a", 99)], "k string, v bigint"), 4)
-    assert {r.k: r.v for r in table.read().collect()} == expected
-    snapshots = [r for r in table._log() if r["kind"] == "snapshot"]
-    assert snapshots
+    table.upsert(spark.createDataFrame([("a", 99)], "k string, v bigint"), 5)
+    assert _rows(table) == expected
+
+
+def test_late_batches_cost_no_more_than_early_ones(spark, scratch):
+    table = UpsertTable(spark, scratch, ["k"], merge_parts=3)
+    for epoch in range(30):
+        table.upsert(spark.createDataFrame([(epoch % 7, epoch)], "k long, v bigint"), epoch)
+    # 30 batches are 1010 in base 3: one part of 27 batches and one of 3.
+    assert [(p.level, p.epoch) for p in table.latest().parts] == [(3, 26), (1, 29)]
+    written = len(os.listdir(f"{scratch}/parts"))
+    assert written == 30 + 10 + 3 + 1
+    expected = {epoch % 7: epoch for epoch in range(30)}
+    assert _rows(table) == _rows(UpsertTable(spark, scratch, ["k"])) == expected
+
+
+def test_a_stop_before_the_record_leaves_the_table(spark, scratch):
+    table = UpsertTable(spark, scratch, ["k"])
+    for epoch in (8, 9):
+        table.upsert(spark.createDataFrame([("a", epoch)], "k string, v bigint"), epoch)
+    os.mkdir(f"{scratch}/_commits/{10:012d}")
+    table = UpsertTable(spark, scratch, ["k"])
+    assert _rows(table) == {"a": 9}
+    table.upsert(spark.createDataFrame([("a", 10)], "k string, v bigint"), 10)
+    assert _rows(table) == {"a": 10}

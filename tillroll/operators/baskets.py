@@ -135,40 +135,46 @@ def association_rules(baskets_df: DataFrame, min_support: float = 0.001,
     return rank_rules(rules.checkpoint(eager=True)) if ranked else rules
 
 
-def shop_frequent_itemsets(lines: DataFrame, products: DataFrame,
-                           min_support: float = 0.01) -> DataFrame:
+def shop_frequent_itemsets(lines: DataFrame, products: DataFrame, min_support: float = 0.01,
+                           fit_labels: int = 1_000_000) -> DataFrame:
     """Frequent label sets mined separately within each exact shop label.
 
     Each shop has its own threshold ceil(min_support N_shop). Items are tagged
     with a shop index so that one FP-growth fit can mine many shops at once
     without mixing them; shops are grouped into tiers whose thresholds lie
     within a factor of two, and each tier is mined at its lowest threshold and
-    then filtered per shop. The number of fits is logarithmic in the largest
-    shop, independent of the number of shops.
+    then filtered per shop. A fit lists its frequent labels on the driver, so a
+    tier is cut into parts that have about ``fit_labels`` of them at most.
     """
     shop_baskets = baskets(lines.where(F.col("shop").isNotNull()), products,
                            ["shop", "receipt_no"])
-    sizes = shop_baskets.groupBy("shop").agg(F.count(F.lit(1)).alias("n"))
+    sizes = shop_baskets.groupBy("shop").agg(F.count(F.lit(1)).alias("n"),
+                                             F.sum(F.size("items")).alias("held"))
     shops = with_ordered_id(sizes, [F.asc("shop")], "shop_idx")
     need = F.ceil(F.col("n") * F.lit(Decimal(repr(float(min_support))))).cast("bigint")
     shops = (shops.withColumn("need", F.greatest(need, F.lit(1)))
              .withColumn("tier", F.floor(F.log2("need")).cast("int")))
-    shops = shops.checkpoint(eager=True)
-    tiers = shops.groupBy("tier").agg(F.sum("n").alias("n"), F.min("need").alias("need"))
-    # One row per tier: at most about 64 rows reach the driver.
-    plan = sorted((r["tier"], r["n"], r["need"]) for r in tiers.collect())
-    tagged = (shop_baskets.join(shops.select("shop", "shop_idx", "tier", "need"), "shop")
-              .select("shop_idx", "tier",
+    # At most held / 2**tier labels of a shop can reach the tier's threshold.
+    parts = shops.groupBy("tier").agg(
+        F.ceil(F.sum(F.col("held") / F.pow(F.lit(2), "tier")) / fit_labels).alias("parts"))
+    part = F.pmod(F.col("shop_idx"), F.greatest("parts", F.lit(1)))
+    shops = shops.join(parts, "tier").withColumn("part", part).checkpoint(eager=True)
+    fits = shops.groupBy("tier", "part").agg(F.sum("n").alias("n"), F.min("need").alias("need"))
+    # One row per fit reaches the driver.
+    plan = sorted(map(tuple, fits.collect()))
+    tagged = (shop_baskets.join(shops.select("shop", "shop_idx", "tier", "part"), "shop")
+              .select("tier", "part",
                       F.transform("items", lambda x: F.concat(
                           F.col("shop_idx").cast("string"), F.lit("\u0001"), x))
                       .alias("items")))
 
-    def fit(step: tuple[int, int, int]) -> DataFrame:
-        tier, n, tier_need = step
-        fp = FPGrowth(itemsCol="items", minSupport=_fp_support(tier_need, n), minConfidence=0.0)
-        return fp.fit(tagged.where(F.col("tier") == tier).select("items")).freqItemsets
+    def fit(step: tuple[int, int, int, int]) -> DataFrame:
+        tier, part, n, need = step
+        fp = FPGrowth(itemsCol="items", minSupport=_fp_support(need, n), minConfidence=0.0)
+        chosen = tagged.where((F.col("tier") == tier) & (F.col("part") == part))
+        return fp.fit(chosen.select("items")).freqItemsets
 
-    # The tiers' fits are independent; their first passes run at the same time.
+    # The fits are independent; their first passes run at the same time.
     parts = in_parallel(fit, plan, workers=4)
     if not parts:
         return lines.sparkSession.createDataFrame(
@@ -345,8 +351,7 @@ def sampled_frequent_itemsets(baskets_df: DataFrame, fraction: float = 0.1,
 
 
 # SQL (DuckDB) stating the expected result, over the tables receipt_lines and product_catalog.
-# Itemsets are enumerated level by level (Apriori) up to a fixed size, which
-# covers the deepest sets the tables hold at the default supports.
+# Frequent itemsets grow by one label at a time, for as long as any are found.
 def _products_cte() -> str:
     from tillroll.operators.catalog import CATALOG_LOAD_SQL
     return f"products AS ({CATALOG_LOAD_SQL})"
@@ -359,31 +364,24 @@ def _baskets_cte(item: str, keys: str = "receipt_no") -> str:
   FROM receipt_lines l JOIN products p USING (product_id) GROUP BY {keys})"""
 
 
-def _levelwise_sql(item: str, support: str, levels: int, by_shop: bool = False) -> str:
-    group = "shop, " if by_shop else ""
+def _itemsets_sql(item: str, support: str, by_shop: bool = False) -> str:
     keys = "l.shop, receipt_no" if by_shop else "receipt_no"
     where = "WHERE l.shop IS NOT NULL" if by_shop else ""
-    parts = [_products_cte(), _baskets_cte(item, keys).replace(
-        "GROUP BY", f"{where} GROUP BY")]
-    parts.append(f"b AS (SELECT row_number() OVER () AS rid, {group}items FROM baskets)")
-    parts.append(f"need AS (SELECT {group}CAST(ceil(count(*) * {support}) AS BIGINT) AS m "
-                 f"FROM b {'GROUP BY shop' if by_shop else ''})")
-    parts.append(f"bi AS (SELECT rid, {group}unnest(items) AS item FROM b)")
-    join_need = "JOIN need USING (shop)" if by_shop else "CROSS JOIN need"
-    parts.append(f"o1 AS (SELECT rid, {group}[item] AS items, item AS last FROM bi)")
-    parts.append(f"f1 AS (SELECT {group}items, count(*) AS freq FROM o1 {join_need} "
-                 f"GROUP BY {group}items, m HAVING count(*) >= m)")
-    for k in range(2, levels + 1):
-        parts.append(f"c{k} AS (SELECT o.rid, {'o.shop, ' if by_shop else ''}"
-                     f"list_append(o.items, bi.item) AS items, bi.item AS last "
-                     f"FROM o{k-1} o SEMI JOIN f{k-1} f ON {'o.shop = f.shop AND ' if by_shop else ''}"
-                     f"o.items = f.items JOIN bi ON o.rid = bi.rid AND bi.item > o.last)")
-        parts.append(f"o{k} AS (SELECT * FROM c{k})")
-        parts.append(f"f{k} AS (SELECT {group}items, count(*) AS freq FROM o{k} {join_need} "
-                     f"GROUP BY {group}items, m HAVING count(*) >= m)")
-    union = " UNION ALL ".join(f"SELECT * FROM f{k}" for k in range(1, levels + 1))
-    parts.append(f"itemsets AS ({union})")
-    return "WITH " + ",\n".join(parts)
+    shop = "shop" if by_shop else "0"
+    held = _baskets_cte(item, keys).replace("GROUP BY", f"{where} GROUP BY")
+    return f"""WITH RECURSIVE {_products_cte()}, {held},
+b AS (SELECT row_number() OVER () AS rid, {shop} AS shop, items FROM baskets),
+need AS (SELECT shop, CAST(ceil(count(*) * {support}) AS BIGINT) AS m FROM b GROUP BY shop),
+bi AS (SELECT rid, shop, m, unnest(items) AS item FROM b JOIN need USING (shop)),
+held_sets AS (
+  SELECT rid, shop, m, [item] AS items, item AS last FROM bi
+  QUALIFY count(*) OVER (PARTITION BY shop, item) >= m
+  UNION ALL
+  SELECT * FROM (
+    SELECT h.rid, h.shop, h.m, list_append(h.items, bi.item) AS items, bi.item AS last
+    FROM held_sets h JOIN bi ON h.rid = bi.rid AND bi.item > h.last)
+  QUALIFY count(*) OVER (PARTITION BY shop, items) >= m),
+itemsets AS (SELECT shop, items, count(*) AS freq FROM held_sets GROUP BY shop, items)"""
 
 
 BASKETS_SQL = f"""
@@ -391,15 +389,15 @@ WITH {_products_cte()}, {_baskets_cte('description')}
 SELECT receipt_no, items FROM baskets
 """
 
-FREQUENT_ITEMSETS_SQL = _levelwise_sql("description", "0.001", 8) + """
+FREQUENT_ITEMSETS_SQL = _itemsets_sql("description", "0.001") + """
 SELECT row_number() OVER (ORDER BY freq DESC, items) - 1 AS id, items, freq FROM itemsets
 """
 
-CATEGORY_ITEMSETS_SQL = _levelwise_sql("category", "0.01", 8) + """
+CATEGORY_ITEMSETS_SQL = _itemsets_sql("category", "0.01") + """
 SELECT row_number() OVER (ORDER BY freq DESC, items) - 1 AS id, items, freq FROM itemsets
 """
 
-SHOP_FREQUENT_ITEMSETS_SQL = _levelwise_sql("description", "0.01", 8, by_shop=True) + """
+SHOP_FREQUENT_ITEMSETS_SQL = _itemsets_sql("description", "0.01", by_shop=True) + """
 SELECT shop, items, freq FROM itemsets
 """
 
@@ -415,12 +413,12 @@ rules AS (
   JOIN itemsets s1 ON s1.items = [c.y])
 """
 
-ASSOCIATION_RULES_SQL = _levelwise_sql("description", "0.001", 8) + _RULES_TAIL + """
+ASSOCIATION_RULES_SQL = _itemsets_sql("description", "0.001") + _RULES_TAIL + """
 SELECT row_number() OVER (ORDER BY confidence DESC, antecedent, consequent) - 1 AS id,
        antecedent, consequent, confidence, lift FROM rules
 """
 
-BASKET_RULE_MATCHES_SQL = _levelwise_sql("description", "0.001", 8) + _RULES_TAIL + """,
+BASKET_RULE_MATCHES_SQL = _itemsets_sql("description", "0.001") + _RULES_TAIL + """,
 held AS (SELECT receipt_no, items FROM baskets)
 SELECT h.receipt_no, r.consequent[1] AS item, max(r.confidence) AS confidence, count(*) AS rules
 FROM held h JOIN rules r
@@ -484,7 +482,7 @@ JOIN single sa ON sa.shop_id = p.shop_id AND sa.category = category_a
 JOIN single sb ON sb.shop_id = p.shop_id AND sb.category = category_b
 """
 
-BASKET_RULE_LIFT_MATCHES_SQL = _levelwise_sql("description", "0.001", 8) + _RULES_TAIL + """,
+BASKET_RULE_LIFT_MATCHES_SQL = _itemsets_sql("description", "0.001") + _RULES_TAIL + """,
 held AS (SELECT receipt_no, items FROM baskets)
 SELECT h.receipt_no, r.consequent[1] AS item, max(r.lift) AS lift, count(*) AS rules
 FROM held h JOIN rules r

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,46 +150,55 @@ def recommendation_ids(recs: DataFrame, start: int = 0, stop: int = 10,
     return recs.select(key, F.concat_ws(",", ids).alias("ids"))
 
 
-def recommendations_excluding_owned(rec: Recommender, owned: DataFrame,
-                                    k: int = 10) -> DataFrame:
+def recommendations_excluding_owned(rec: Recommender, owned: DataFrame, k: int = 10,
+                                    block_shops: int = 1024, block_items: int = 2048) -> DataFrame:
     """Per training shop, its k best-scored training products it has never sold.
 
-    ``owned`` holds (shop_id, product_id) pairs with any line. A shop needs at
-    most k plus its owned training products from the full ranking, so shops are
-    grouped by that need rounded up to a power of two and each group is scored
-    with ``recommendForUserSubset`` at its size: exact, and no shop is scored
-    deeper than twice what it needs.
+    ``owned`` holds (shop_id, product_id) pairs with any line. Shops and products
+    are scored in blocks, each in a task of its own. A block leaves out the pairs
+    owned in it and passes on k products per shop, so no row or task grows with
+    what a shop owns. Equal scores go to the smaller product id.
     """
-    n_items = rec.index.count()
-    shops = rec.train.select("shop_id").distinct()
-    owned_train = (owned.select("shop_id", "product_id").distinct()
-                   .join(rec.index, "product_id"))
-    need = (shops.join(owned_train.groupBy("shop_id").agg(F.count(F.lit(1)).alias("o")),
-                       "shop_id", "left")
-            .select("shop_id", F.least(F.lit(k) + F.coalesce("o", F.lit(0)),
-                                       F.lit(n_items)).alias("need")))
-    need = need.withColumn("depth", F.least(
-        F.pow(F.lit(2), F.ceil(F.log2(F.greatest("need", F.lit(1))))).cast("int"),
-        F.lit(n_items))).checkpoint(eager=True)
-    # One row per depth: at most about 32 values reach the driver.
-    depths = sorted(r["depth"] for r in need.select("depth").distinct().collect())
-    parts = []
-    for depth in depths:
-        users = need.where(F.col("depth") == depth).select("shop_id")
-        top = rec.model.recommendForUserSubset(users, depth)
-        parts.append(top.select("shop_id", F.explode("recommendations").alias("r")).select(
-            "shop_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
-    if not parts:
-        return rec.train.sparkSession.createDataFrame(
-            [], "shop_id int, rank int, product_id bigint, score float")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    fresh = (scored.join(rec.index, "item")
-             .join(owned.select("shop_id", "product_id"), ["shop_id", "product_id"], "left_anti"))
-    order = Window.partitionBy("shop_id").orderBy(F.desc("score"), F.asc("product_id"))
-    return (fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("shop_id", F.col("rank").cast("int"), "product_id", "score"))
+    shops, items = rec.model.userFactors, rec.model.itemFactors
+    rows = shops.count() // block_shops + 1
+    columns = items.count() // block_items + 1
+
+    def row(shop: str) -> Column:
+        return F.pmod(F.xxhash64(shop), F.lit(rows)).cast("int").alias("row")
+
+    def column(item: str) -> Column:
+        return F.floor(F.col(item) / block_items).cast("int").alias("column")
+
+    # Every block of shops meets every block of products once.
+    factors = (shops.select(F.lit(True).alias("is_shop"), "id", "features", row("id"),
+                            F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"))
+               .unionByName(items.select(
+                   F.lit(False).alias("is_shop"), "id", "features", column("id"),
+                   F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("row"))))
+    sold = (owned.select("shop_id", "product_id").join(rec.index, "product_id")
+            .select("shop_id", "item", row("shop_id"), column("item")).distinct())
+
+    def best_of_block(both: pd.DataFrame, sold: pd.DataFrame) -> pd.DataFrame:
+        shops = both[both["is_shop"]]
+        items = both[~both["is_shop"]].sort_values("id")
+        if shops.empty or items.empty:
+            return pd.DataFrame({"shop_id": [], "item": [], "score": []})
+        scores = np.stack(shops["features"]) @ np.stack(items["features"]).T
+        at_shop = pd.Index(shops["id"]).get_indexer(sold["shop_id"])
+        at_item = pd.Index(items["id"]).get_indexer(sold["item"])
+        trained = at_shop >= 0
+        scores[at_shop[trained], at_item[trained]] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame({"shop_id": np.repeat(shops["id"].to_numpy(), best.shape[1]),
+                              "item": items["id"].to_numpy()[best.ravel()],
+                              "score": np.take_along_axis(scores, best, axis=1).ravel()})
+        return found[found["score"] > -np.inf]
+
+    scored = (factors.groupBy("row", "column").cogroup(sold.groupBy("row", "column"))
+              .applyInPandas(best_of_block, "shop_id int, item int, score float"))
+    order = Window.partitionBy("shop_id").orderBy(F.desc("score"), F.asc("item"))
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .join(rec.index, "item").select("shop_id", "rank", "product_id", "score"))
 
 
 def _negated_model(rec: Recommender) -> ALSModel:

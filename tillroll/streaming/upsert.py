@@ -1,116 +1,89 @@
 """A keyed table kept current by streaming micro-batches.
 
-Each micro-batch upserts only the keys it changed: their rows are written as a
-delta tagged with the batch's epoch, and a commit record is appended once the
-delta is complete. The current table is the latest snapshot plus every later
-delta, keeping the row of the highest epoch per key (merge on read). Every
-``compact_every`` epochs a new snapshot is written so that reads stay short.
-
-A replayed epoch (after a restart, Structured Streaming may run the last
-batch again) finds its commit and writes nothing, so each batch counts once.
+Each micro-batch upserts only the keys it changed: their rows are written as a new part, and a
+commit record then lists all parts that make up the table. The current table keeps, per key, the
+row of the newest part (merge on read). Parts are merged like digits carry over: ``merge_parts``
+parts of one level become one part of the next. So a row is rewritten once per level, a read meets
+few parts, and a batch costs the same however many came before it.
+
+A replayed epoch (after a restart, Structured Streaming may run the last batch again) finds its
+commit and writes nothing, so each batch counts once. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_COMMITS = T.StructType([
-    T.StructField("epoch", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-])
+_COMMIT = "epoch long, parts array<struct<level: int, epoch: long, path: string>>"
 
 
 class UpsertTable:
-    """Keyed table under ``root`` with key columns ``key``."""
+    """Keyed table under ``root`` with key columns ``key``, for one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str],
-                 compact_every: int = 20):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], merge_parts: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.compact_every = compact_every
+        self.merge_parts = merge_parts
+        self._written: Row | None = None
 
-    def _log(self, epoch: int | None = None) -> list:
-        """Commit records from the latest snapshot on (and those of ``epoch``).
+    def latest(self) -> Row | None:
+        """The last commit record: its epoch and the table's parts, oldest first.
 
-        Only the records since the last compaction reach the driver: at most
-        ``compact_every`` of them plus one snapshot.
+        A writer knows its own; others list the names of all records and read the last.
         """
-        try:
-            log = self.spark.read.schema(_COMMITS).json(f"{self.root}/_commits")
-            start = (log.where(F.col("kind") == "snapshot").agg(F.max("epoch")).first()[0])
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        start = -1 if start is None else start
-        wanted = F.col("epoch") >= start
-        if epoch is not None:
-            wanted = wanted | (F.col("epoch") == epoch)
-        recent = log.where(wanted).collect()
-        return sorted(recent, key=lambda r: (r["epoch"], r["kind"] == "snapshot"))
-
-    def _commit(self, epoch: int, kind: str, path: str) -> None:
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        (self.spark.createDataFrame([(epoch, kind, path, now)], _COMMITS).coalesce(1)
-         .write.mode("append").json(f"{self.root}/_commits"))
+        if self._written:
+            return self._written
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(f"{self.root}/_commits")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        # A stop may have left the last folder without its record, but not the one before.
+        last = sorted(f.getPath().getName() for f in files.listStatus(folder))[-2:]
+        records = self.spark.read.schema(_COMMIT).json([f"{self.root}/_commits/{n}" for n in last])
+        return max(records.collect(), key=lambda r: r.epoch, default=None)
 
     def upsert(self, changed: DataFrame, epoch: int) -> None:
-        """Replace the rows of the keys in ``changed`` (one row per key) at ``epoch``."""
-        log = self._log(epoch)
-        if any(r["epoch"] == epoch and r["kind"] == "delta" for r in log):
-            return
-        path = f"{self.root}/deltas/{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        changed.write.mode("errorifexists").parquet(path)
-        self._commit(epoch, "delta", path)
-        deltas_since = [r for r in log if r["kind"] == "delta"
-                        and r["epoch"] > self._snapshot_epoch(log)]
-        if len(deltas_since) + 1 >= self.compact_every:
-            self.compact(epoch)
-
-    @staticmethod
-    def _snapshot_epoch(log: list) -> int:
-        snaps = [r["epoch"] for r in log if r["kind"] == "snapshot"]
-        return max(snaps) if snaps else -1
-
-    def compact(self, epoch: int) -> None:
-        """Write the current table as a snapshot at ``epoch``."""
-        current = self.read()
-        if current is None:
+        """Replace the rows of the keys in ``changed`` (one row per key) at ``epoch``.
+
+        Epochs grow from batch to batch; one that isn't new changes nothing.
+        """
+        last = self.latest()
+        if last and epoch <= last.epoch:
             return
-        path = f"{self.root}/snapshots/{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        current.write.mode("errorifexists").parquet(path)
-        self._commit(epoch, "snapshot", path)
+        parts = [tuple(p) for p in last.parts] if last else []
+        parts.append((0, epoch, self._write(changed, epoch)))
+        level = 0
+        while len(full := [p for p in parts if p[0] == level]) >= self.merge_parts:
+            level += 1
+            merged = self._write(self._merged(full), epoch)
+            parts = [p for p in parts if p[0] >= level] + [(level, epoch, merged)]
+        record = self.spark.createDataFrame([(epoch, parts)], _COMMIT).coalesce(1)
+        record.write.mode("append").json(f"{self.root}/_commits/{epoch:012d}")
+        self._written = record.first()
+
+    def _write(self, rows: DataFrame, epoch: int) -> str:
+        path = f"{self.root}/parts/{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        return path
+
+    def _merged(self, parts: list[tuple[int, int, str]]) -> DataFrame:
+        """Per key the row of the newest of some parts."""
+        frames = [self.spark.read.parquet(path).withColumn("__age", F.lit(i))
+                  for i, (_, _, path) in enumerate(parts)]
+        if len(frames) == 1:
+            return frames[0].drop("__age")
+        rows = reduce(DataFrame.unionByName, frames)
+        others = [c for c in rows.columns if c not in (*self.key, "__age")]
+        newest = F.max_by(F.struct(*others), "__age").alias("__row")
+        return rows.groupBy(*self.key).agg(newest).select(*self.key, "__row.*")
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first upsert."""
-        log = self._log()
-        snap_epoch = self._snapshot_epoch(log)
-        parts = []
-        for r in log:
-            if r["kind"] == "snapshot" and r["epoch"] == snap_epoch:
-                parts = [(r["epoch"], r["path"])]
-        seen = set()
-        for r in log:
-            if r["kind"] == "delta" and r["epoch"] > snap_epoch and r["epoch"] not in seen:
-                seen.add(r["epoch"])
-                parts.append((r["epoch"], r["path"]))
-        if not parts:
-            return None
-        frames = [self.spark.read.parquet(p).withColumn("__epoch", F.lit(e)) for e, p in parts]
-        merged = frames[0]
-        for f in frames[1:]:
-            merged = merged.unionByName(f)
-        if len(frames) == 1:
-            return merged.drop("__epoch")
-        others = [c for c in merged.columns if c not in self.key and c != "__epoch"]
-        latest = F.max_by(F.struct(*others), F.col("__epoch")).alias("__row")
-        return (merged.groupBy(*self.key).agg(latest)
-                .select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in others]))
+        last = self.latest()
+        return self._merged(last.parts) if last else None
