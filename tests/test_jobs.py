@@ -33,10 +33,10 @@ def test_sales_report_job_publishes_reports_and_files(spark, data_dir, scratch):
     nulls = {r.table_name: r.rows for r in store.read("null_keys").collect()}
     assert nulls["busiesthourofday"] == rp.busiest_hours(lines).where(
         F.col("hour").isNull()).count()
-    csv_back = read_csv_text(spark, f"{out}/csv/top10products.csv",
+    csv_back = read_csv_text(spark, jobs.current_csv(spark, out, "top10products"),
                              ["product_id", "amount", "description"])
     assert csv_back.count() == summary["top10products"]
-    assert len(glob.glob(f"{out}/csv/top10products.csv/part-*.csv")) == 1
+    assert len(glob.glob(f"{out}/csv/*/top10products.csv/part-*.csv")) == 1
     jobs.sales_report_job(spark, uploads, catalog, out)
     assert _rows(store.read("top10products")) == _rows(rp.top_products(lines, products))
 
@@ -52,7 +52,7 @@ def test_market_basket_job_matches_one_mining_fit(spark, data_dir, scratch):
     store = KeyedStore(spark, f"{out}/tables")
     assert _rows(store.read("mostpopulariteminabasket")) == _rows(itemsets)
     assert summary == {"mostpopulariteminabasket": itemsets.count(), "ifthen": rules.count()}
-    flat = read_csv_text(spark, f"{out}/csv/ifthen.csv",
+    flat = read_csv_text(spark, jobs.current_csv(spark, out, "ifthen"),
                          ["id", "antecedent", "consequent", "confidence", "lift"])
     assert flat.count() == rules.count()
 

@@ -2,14 +2,17 @@
 
 Each job writes under an output folder given by the caller:
 ``<out>/tables`` is a KeyedStore whose tables change together in one commit,
-``<out>/csv/<name>.csv`` holds the single-file CSV reports. A job returns one
+``<out>/csv/<run>/<name>.csv`` holds the single-file CSV reports of each run, and
+``current_csv`` finds those that belong to the current tables. A job returns one
 row per table with the number of rows written, and a rerun, also after a stop
 at any point, leaves the same tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +24,7 @@ from tillroll.operators.catalog import catalog_load
 from tillroll.session import in_parallel
 from tillroll.sources import csv_uploads as cu
 from tillroll.sources import workbooks as wb
-from tillroll.sources.sinks import KeyedStore, csv_form, write_single_csv
+from tillroll.sources.sinks import KeyedStore, csv_form, new_run_id, write_single_csv
 
 # Declared columns, types and keys of the seven published result tables.
 RESULT_TABLES: dict[str, tuple[str, list[str]]] = {
@@ -49,37 +52,39 @@ def publish_results(spark: SparkSession, out: str, results: dict[str, DataFrame]
                     | None = None, run_id: str | None = None) -> dict[str, int]:
     """Check, publish and export results; returns the rows written per result table.
 
-    Every result is conformed to its declared schema. Rows with a null key are
-    counted into the table ``null_keys`` and left out. The results and the
-    ``extras`` (quarantines, errors) go into one commit; the CSV files are
-    written after the commit, from the committed versions.
+    Every result is conformed to its declared schema and written once. Rows with
+    a null key are counted into the table ``null_keys`` and left out. The CSV
+    files are made from what was written, in a folder named after the run. One
+    commit then makes the results, the ``extras`` (quarantines, errors) and the
+    CSV files current.
     """
     store = KeyedStore(spark, f"{out}/tables")
+    run_id = run_id or new_run_id()
 
-    def shape(item: tuple[str, DataFrame]) -> tuple[str, DataFrame, int]:
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int, int]:
         name, df = item
         _, key = RESULT_TABLES[name]
-        shaped = conform(df, name).checkpoint(eager=True)
-        has_key = F.lit(True)
-        for k in key:
-            has_key = has_key & F.col(k).isNotNull()
-        return name, shaped.where(has_key), shaped.where(~has_key).count()
-
-    shaped = in_parallel(shape, results.items())
-    staged = {name: (df, RESULT_TABLES[name][1]) for name, df, _ in shaped}
-    skipped = [(name, n) for name, _, n in shaped]
-    staged["null_keys"] = (spark.createDataFrame(skipped, "table_name string, rows bigint"),
-                           ["table_name"])
-    staged.update(extras or {})
-    # Results are unique per key by construction and their null keys are removed.
-    written = store.publish(staged, run_id, checked=True)
-
-    def export(name: str) -> None:
-        _, key = RESULT_TABLES[name]
-        write_single_csv(csv_form(store.read(name)), f"{out}/csv/{name}.csv", key)
-
-    in_parallel(export, csv_names)
-    return {name: written[name] for name in results}
+        no_key = reduce(Column.__or__, [F.col(k).isNull() for k in key])
+        seen = Observation()
+        shaped = conform(df, name).observe(seen, F.count_if(no_key).alias("skipped"))
+        # Results are unique per key by construction.
+        rows = store.stage({name: (shaped.where(~no_key), key)}, run_id, checked=True)[name]
+        if name in csv_names:
+            write_single_csv(csv_form(store.staged(name, run_id)), f"{out}/csv/{run_id}/{name}.csv",
+                             key, mode="errorifexists")
+        return name, rows, seen.get["skipped"]
+
+    done = in_parallel(write, results.items())
+    skipped = spark.createDataFrame([(name, n) for name, _, n in done], "table_name string, rows bigint")
+    others = store.stage({"null_keys": (skipped, ["table_name"]), **(extras or {})}, run_id, checked=True)
+    written = {name: rows for name, rows, _ in done}
+    store.commit(run_id, written | others)
+    return written
+
+
+def current_csv(spark: SparkSession, out: str, name: str) -> str:
+    """The CSV file of a report, of the run whose tables are current."""
+    return f"{out}/csv/{KeyedStore(spark, f'{out}/tables').current_run(name)}/{name}.csv"
 
 
 def _error_table(scored: DataFrame) -> tuple[DataFrame, list[str]]:

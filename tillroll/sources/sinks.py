@@ -122,7 +122,13 @@ class KeyedStore:
         rows written per table.
         """
         run_id = run_id or new_run_id()
+        written = self.stage(tables, run_id, checked)
+        self.commit(run_id, written)
+        return written
 
+    def stage(self, tables: dict[str, tuple[DataFrame, list[str]]], run_id: str,
+              checked: bool = False) -> dict[str, int]:
+        """Write the tables of a run, as ``publish`` does, for a later ``commit``."""
         def write(item: tuple[str, tuple[DataFrame, list[str]]]) -> tuple[str, int]:
             name, (df, key) = item
             rows = df
@@ -130,15 +136,19 @@ class KeyedStore:
                 if null_key_rows(df, key).limit(1).count():
                     raise NullKeyError(f"table {name!r} has rows with a null key {key}")
                 rows = one_row_per_key(df, key)
-            path = self._version_path(name, run_id)
-            rows.write.mode("errorifexists").parquet(path)
-            return name, self.spark.read.parquet(path).count()
+            seen = Observation()
+            rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+            rows.write.mode("errorifexists").parquet(self._version_path(name, run_id))
+            return name, seen.get["rows"]
 
-        written = dict(in_parallel(write, tables.items()))
-        self._commit(run_id, written)
-        return written
+        return dict(in_parallel(write, tables.items()))
 
-    def _commit(self, run_id: str, written: dict[str, int]) -> None:
+    def staged(self, name: str, run_id: str) -> DataFrame:
+        """What a run wrote for a table, committed or not."""
+        return self.spark.read.parquet(self._version_path(name, run_id))
+
+    def commit(self, run_id: str, written: dict[str, int]) -> None:
+        """Make the staged tables of a run current, all at once."""
         now = _dt.datetime.now(_dt.timezone.utc).isoformat()
         record = [(run_id, now, [(n, r) for n, r in written.items()])]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
@@ -155,7 +165,7 @@ class KeyedStore:
         run_id = self.current_run(name)
         if run_id is None:
             raise FileNotFoundError(f"no published version of table {name!r} in {self.root}")
-        return self.spark.read.parquet(self._version_path(name, run_id))
+        return self.staged(name, run_id)
 
 
 def write_keyed_table(df: DataFrame, root: str, name: str, key: list[str],
