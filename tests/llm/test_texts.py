@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.language import codewords, identify_languages, learn_languages
 from tillroll.llm.near_duplicates import linked_groups, near_duplicates
-from tillroll.llm.page_templates import extract_texts
+from tillroll.llm.page_templates import extract_texts, main_text
 from tillroll.llm.phrase_index import contamination, find_passages, write_index
 
 DOCS = "doc_id long, text string, n_shingles string"
@@ -132,3 +132,15 @@ def test_articles_are_extracted_by_template(spark):
     assert found[3] == "Head 3\nFirst & bold text 3 on\nSecond 3"
     assert found[101] == "Long text of page 1"
     assert (found[200], found[201], found[202]) == ("", "", "Cut of") and len(found) == len(rows)
+
+
+def test_articles_are_kept_whole(spark):
+    # Made-up pages: sections of an article, and lists that outweigh its paragraphs.
+    def page(i):
+        return (f"<article><h1>Head {i}</h1><p>Lead {i}</p><section class='a'>{f'Long text {i}. ' * 9}</section>"
+                f"<section class='b'><p>End {i}</p></section><ul><li>{f'Item {i} ' * 50}</ul></article>")
+    rows = [(i, f"http://one.org/{i}", page(i)) for i in range(3)]
+    rows += [(9, "http://two.org/", "<body><h1>Head</h1><div class='a'><p>Short.</p></div><div class='b'>Much longer than that</div></body>")]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1].split("\n") == ["Head 1", "Lead 1", ("Long text 1. " * 9).strip(), "End 1", ("Item 1 " * 50).strip()]
+    assert found[9] == "Head\nShort.\nMuch longer than that"

@@ -1,9 +1,9 @@
 """Main texts of web pages, by deducing the template that the pages of a host share.
 
-Page tokens are the containers of a page (by their nesting) and its texts. Tokens that occur
-equally often in each page of a host share an occurrence vector and form a class. Classes that
-span all pages of the host are its template, nested by their containers. What the template
-leaves open are slots, and the slots of the container that holds most text are the article.
+Page tokens are the texts of a page in their places (the nesting of their containers). Tokens that
+occur equally often in each page of a host share an occurrence vector and form a class. The class
+that spans all pages of the host is its template. What the template leaves open are slots, and the
+container around the slots with prose is the article.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,58 +34,106 @@ _CONTAINERS = frozenset("article aside body details dialog div footer form heade
 #: Elements inside a block, which don't end it.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements and words in class names that tell parts of a page beside the article.
 _ASIDE = frozenset("aside dialog footer form header menu nav".split())
 _ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                          "consent footer header login masthead menu nav navbar navigation newsletter notice pagination "
                          "popup promo related share sharing sidebar signup social sponsor sponsored subscribe widget".split())
+#: Characters from which a text without a heading or paragraph counts as prose.
+_PROSE = 16
 
 
-def _place(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's name in a path, and whether it lies beside the article."""
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    aside = tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
-    return re.sub(r"\d+", "#", f"{tag}.{names}" if names else tag), aside
+class Block(NamedTuple):
+    """A text of a page, with the number of its container."""
 
+    inside: int
+    text: str
+    prose: bool
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """The text blocks of a page outside of menus and the like: path of containers, text.
 
-    The header of an article belongs to it; any other header doesn't. White space in a block
-    reads as one blank and character references are decoded.
+class Page:
+    """The containers of a page, numbered in page order, and its text blocks.
+
+    White space in a block reads as one blank and character references are decoded.
     """
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    parts: list[str] = []
-
-    def close() -> None:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text and not stack[-1][2]:
-            blocks.append((stack[-1][1], text))
-
-    at = 0
-    for m in _MARKUP.finditer(html):
-        parts.append(html[at:m.start()])
-        at = m.end()
-        tag = (m[3] or "").lower()
-        if tag == "br":
-            parts.append(" ")
-        if not tag or tag in _INLINE:
-            continue
+
+    def __init__(self, html: str):
+        self.parent, self.path, self.aside, self.in_article = [0], [""], [False], [False]
+        self.blocks: list[Block] = []
+        stack = [("", 0)]
+        parts: list[str] = []
+        element, linked, free = "", False, False
+
+        def close() -> None:
+            text = " ".join(unescape("".join(parts)).split())
+            parts.clear()
+            if text:
+                prose = element in _HEADINGS or free and (element == "p" or len(text) >= _PROSE)
+                self.blocks.append(Block(stack[-1][1], text, prose))
+
+        at = 0
+        for m in _MARKUP.finditer(html):
+            piece = html[at:m.start()]
+            parts.append(piece)
+            free = free or not linked and bool(piece.strip())
+            at = m.end()
+            tag = (m[3] or "").lower()
+            if tag == "br":
+                parts.append(" ")
+            elif tag == "a":
+                linked = not m[2]
+            if not tag or tag in _INLINE:
+                continue
+            close()
+            element, free = "" if m[2] else tag, False
+            if tag not in _CONTAINERS:
+                continue
+            if not m[2]:
+                stack.append((tag, self._open(tag, m[4], stack[-1][1])))
+            elif any(t == tag for t, _ in stack):
+                while stack.pop()[0] != tag:
+                    pass
+        piece = html[at:]
+        parts.append(piece)
+        free = free or not linked and bool(piece.strip())
         close()
-        if tag not in _CONTAINERS:
-            continue
-        if not m[2]:
-            name, aside = _place(tag, m[4])
-            inside = tag == "header" and any(t in ("article", "main") for t, _, _ in stack)
-            stack.append((tag, f"{stack[-1][1]}>{name}", stack[-1][2] or aside and not inside))
-        elif any(t == tag for t, _, _ in stack):
-            while stack.pop()[0] != tag:
-                pass
-    parts.append(html[at:])
-    close()
-    return blocks
+
+    def _open(self, tag: str, attributes: str, parent: int) -> int:
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
+        inside = self.in_article[parent]
+        aside = tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+        self.parent.append(parent)
+        self.path.append(self.path[parent] + ">" + re.sub(r"\d+", "#", f"{tag}.{names}" if names else tag))
+        self.aside.append(self.aside[parent] or aside and not (tag == "header" and inside))
+        self.in_article.append(inside or tag in ("article", "main"))
+        return len(self.parent) - 1
+
+    def beside_menus(self) -> list[Block]:
+        """The blocks outside of menus and the like."""
+        return [b for b in self.blocks if not self.aside[b.inside]]
+
+    def article(self, blocks: list[Block]) -> list[Block]:
+        """Those of some blocks that stand in the article.
+
+        It is what ``article`` and ``main`` elements hold, if that is half of the text or more, and
+        else the innermost container around all prose.
+        """
+        marked = [b for b in blocks if self.in_article[b.inside]]
+        if marked and 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in blocks):
+            return marked
+        around = {b.inside for b in blocks if b.prose} or {b.inside for b in blocks}
+        # A container's number is higher than its parent's.
+        while len(around) > 1:
+            last = max(around)
+            around.remove(last)
+            around.add(self.parent[last])
+        root = max(around, default=0)
+        under = [True] * (root + 1)
+        under[:root] = [False] * root
+        for i in range(root + 1, len(self.parent)):
+            under.append(under[self.parent[i]])
+        return [b for b in blocks if under[b.inside]]
 
 
 def _text_token(path: str, text: str) -> str:
@@ -92,66 +141,54 @@ def _text_token(path: str, text: str) -> str:
     return "\t" + blake2b(f"{path}\t{text}".encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
 
 
-def _tokens(html: str) -> tuple[list[str], list[int], list[int]]:
-    """The tokens of a page: name, characters held directly, and occurrences.
-
-    A container's name is its path; a text's name is a digest.
-    """
-    blocks = page_blocks(html)
-    sizes: Counter[str] = Counter()
-    for path, text in blocks:
-        sizes[path] += len(text)
-    texts = Counter(_text_token(*x) for x in blocks)
-    return [*sizes, *texts], [*sizes.values(), *[0] * len(texts)], [*[1] * len(sizes), *texts.values()]
+def _tokens(html: str) -> tuple[int, Counter[str]]:
+    """A digest of a page's texts, and how often each occurs in its place."""
+    page = Page(html)
+    texts = [_text_token(page.path[b.inside], b.text) for b in page.beside_menus()]
+    digest = blake2b("".join(texts).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True), Counter(texts)
 
 
 def host_templates(pages: DataFrame, least_pages: int = 20) -> DataFrame:
-    """The template of each host: ``main``, the path of its article, and ``fixed`` texts.
+    """The template of each host that has one: ``fixed``, the texts found equally often on every page.
 
-    ``pages`` has host, page (a number) and html. ``fixed`` are the texts found equally often on
-    every page of a host with ``least_pages`` or more. Hosts with fewer have none.
+    ``pages`` has host and html. Hosts with
+    fewer than ``least_pages`` rows have no template, and pages without text don't count.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, keys, column = batch.columns
+            hosts, column = batch.columns
             for a, b in chunks(column):
                 found = [_tokens(html or "") for html in column.slice(a, b - a).to_pylist()]
-                at = pa.array(np.repeat(np.arange(a, b), [len(f[0]) for f in found]))
-                name, size, times = ([x for f in found for x in f[k]] for k in range(3))
+                # The first row of a page has its digest and no token.
+                at = pa.array(np.repeat(np.arange(a, b), [len(f[1]) + bool(f[1]) for f in found]))
+                found = [f for f in found if f[1]]
                 yield pa.RecordBatch.from_arrays(
-                    [hosts.take(at), keys.take(at), pa.array(name, pa.string()),
-                     pa.array(size, pa.int64()), pa.array(times, pa.int64())],
-                    ["host", "page", "token", "size", "times"])
-
-    found = pages.select("host", "page", "html").mapInArrow(
-        tokens, "host string, page long, token string, size long, times long")
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    # Sums of hashed (page, times) pairs stand for occurrence vectors; equal ones form a class.
-    classes = (found.groupBy("host", "token")
-               .agg(F.sum(F.xxhash64("page", "times").cast("decimal(20,0)")).alias("vector"),
-                    F.count("*").alias("seen"), F.min("times").alias("least"), F.max("times").alias("most"),
-                    F.sum("size").alias("size"))
-               .withColumn("is_text", F.startswith("token", F.lit("\t")))
-               .where(f"not is_text or seen >= {least_pages}").join(totals, "host")
-               .where("not is_text or (seen = pages and least = most)")
-               .groupBy("host", "vector")
-               .agg(F.max(F.when(~F.col("is_text"), F.struct("size", "token"))).alias("largest"),
-                    F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("fixed")))
-    return classes.groupBy("host").agg(F.max("largest")["token"].alias("main"),
-                                       F.flatten(F.collect_list("fixed")).alias("fixed"))
-
-
-def main_text(html: str, main: str | None, fixed: frozenset[str]) -> str:
-    """The slots under the host's article path, or under the page's own fullest container."""
-    blocks = [x for x in page_blocks(html) if not fixed or _text_token(*x) not in fixed]
-    under = [text for path, text in blocks if main is not None and f"{path}>".startswith(f"{main}>")]
-    if not under and blocks:
-        sizes: Counter[str] = Counter()
-        for path, text in blocks:
-            sizes[path] += len(text)
-        own = max(sizes, key=sizes.__getitem__)
-        under = [text for path, text in blocks if f"{path}>".startswith(f"{own}>")]
-    return "\n".join(under)
+                    [hosts.take(at), pa.array([x for f in found for x in (None, *f[1])], pa.string()),
+                     pa.array([x for f in found for x in (f[0], *[None] * len(f[1]))], pa.int64()),
+                     pa.array([x for f in found for x in (1, *f[1].values())], pa.int64())],
+                    ["host", "token", "page", "times"])
+
+    found = (pages.select("host", "html").mapInArrow(tokens, "host string, token string, page long, times long")
+             .groupBy("host", "token")
+             .agg(F.count("*").alias("seen"), F.min("times").alias("least"), F.max("times").alias("most"),
+                  F.min("page").alias("first"), F.max("page").alias("last"))
+             .where(f"seen >= {least_pages}"))
+    path = work_dir(pages.sparkSession, "page-texts")
+    found.write.parquet(path)
+    found = pages.sparkSession.read.parquet(path)
+    hosts = found.where("token is null").select("host", F.col("seen").alias("pages"))
+    return (found.where("token is not null and least = most").join(hosts, "host").where("seen = pages")
+            .groupBy("host").agg(F.collect_list("token").alias("fixed")))
+
+
+def main_text(html: str, fixed: frozenset[str] = frozenset()) -> str:
+    """The slots of a page's article."""
+    page = Page(html)
+    found = page.article(page.beside_menus())
+    if fixed:
+        found = page.article([b for b in found if _text_token(page.path[b.inside], b.text) not in fixed])
+    return "\n".join(b.text for b in found)
 
 
 def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -168,20 +205,20 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     # Once written, the templates have a known size, and Spark broadcasts them only if they are
     # small. Then the pages need no shuffle.
     path = work_dir(pages.sparkSession, "page-templates")
-    host_templates(rows.withColumn("page", F.xxhash64("id", "url"))).write.parquet(path)
+    host_templates(rows).write.parquet(path)
     templates = pages.sparkSession.read.parquet(path)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, urls, column, mains, fixed = batch.columns
+            ids, urls, column, fixed = batch.columns
             for a, b in chunks(column):
-                texts = [main_text(html or "", main, frozenset(same or ())) for html, main, same in
-                         zip(*(c.slice(a, b - a).to_pylist() for c in (column, mains, fixed)), strict=True)]
+                texts = [main_text(html or "", frozenset(same or ())) for html, same in
+                         zip(*(c.slice(a, b - a).to_pylist() for c in (column, fixed)), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(a, b - a), urls.slice(a, b - a), pa.array(texts, pa.string())],
                     [id_col, url_col, "text"])
 
     schema = T.StructType([T.StructField(id_col, pages.schema[id_col].dataType),
                            T.StructField(url_col, T.StringType()), T.StructField("text", T.StringType())])
-    return (rows.join(templates, "host", "left").select("id", "url", "html", "main", "fixed")
+    return (rows.join(templates, "host", "left").select("id", "url", "html", "fixed")
             .mapInArrow(extract, schema))
