@@ -144,3 +144,18 @@ def test_articles_are_kept_whole(spark):
     found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1].split("\n") == ["Head 1", "Lead 1", ("Long text 1. " * 9).strip(), "End 1", ("Item 1 " * 50).strip()]
     assert found[9] == "Head\nShort.\nMuch longer than that"
+
+
+def test_containers_around_the_article_are_kept():
+    # Made-up pages whose wrappers are named after what stands beside the article.
+    pages = {
+        "<body class='right-sidebar'><nav>Menu</nav><p>Text</p><div class='sidebar'>Beside</div></body>": "Text",
+        "<main class='has-comments'><p>Text</p><div class='comments'><p>Reader</p></div></main>": "Text",
+        "<body><a href='#t'>Skip to the main content</a><form><div class='menu'>Menu</div><h1>Head</h1><p>Text</p></form>": "Head\nText",
+        "<div class='page with-sidebar'><article><p>Text</p></article></div><div class='comments'><p>Reader</p></div>": "Text",
+        "<article><div class='entry-header'><h1>Head</h1></div><p>Text</p><div class='share'>Share</div></article>": "Head\nText",
+        "<article><div class='promo-banner'><h1>Head</h1></div><p>Text</p></article>": "Head\nText",
+        "<body><nav>The menu of the whole site</nav><footer>The footer of the whole site</footer></body>": "",
+    }
+    for html, text in pages.items():
+        assert main_text(f"<html>{html}</html>") == text

@@ -36,10 +36,13 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
                     "small span strike strong sub sup time tt u var wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements and words in class names that tell parts of a page beside the article.
-_ASIDE = frozenset("aside dialog footer form header menu nav".split())
+_ASIDE = frozenset("aside dialog footer header menu nav".split())
 _ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                          "consent footer header login masthead menu nav navbar navigation newsletter notice pagination "
                          "popup promo related share sharing sidebar signup social sponsor sponsored subscribe widget".split())
+#: How surely a container lies beside the article: by its element, by a name such as
+#: "comments-list", or perhaps (forms, and names such as "has-comments").
+_NOT, _PERHAPS, _NAMED, _ELEMENT = range(4)
 #: Characters from which a text without a heading or paragraph counts as prose.
 _PROSE = 16
 
@@ -59,7 +62,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.parent, self.path, self.aside, self.in_article = [0], [""], [False], [False]
+        self.parent, self.path, self.aside, self.in_article = [0], [""], [_NOT], [False]
         self.blocks: list[Block] = []
         stack = [("", 0)]
         parts: list[str] = []
@@ -87,6 +90,8 @@ class Page:
                 continue
             close()
             element, free = "" if m[2] else tag, False
+            if tag == "h1" and not m[2]:
+                self._keep_heading(stack[-1][1])
             if tag not in _CONTAINERS:
                 continue
             if not m[2]:
@@ -102,16 +107,56 @@ class Page:
     def _open(self, tag: str, attributes: str, parent: int) -> int:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
         inside = self.in_article[parent]
-        aside = tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+        words = _ASIDE_WORDS - {"header"} if inside and names else _ASIDE_WORDS
+        if tag in ("article", "body", "main") or tag == "header" and inside:
+            aside = _NOT
+        elif tag in _ASIDE:
+            aside = _ELEMENT
+        elif any(re.split(r"[^a-z]+", n)[0] in words for n in names.split()):
+            aside = _NAMED
+        else:
+            aside = _PERHAPS if tag == "form" or not words.isdisjoint(re.split(r"[^a-z]+", names)) else _NOT
         self.parent.append(parent)
         self.path.append(self.path[parent] + ">" + re.sub(r"\d+", "#", f"{tag}.{names}" if names else tag))
-        self.aside.append(self.aside[parent] or aside and not (tag == "header" and inside))
+        self.aside.append(aside)
         self.in_article.append(inside or tag in ("article", "main"))
+        if tag == "main":
+            while parent:
+                self.aside[parent] = _NOT
+                parent = self.parent[parent]
         return len(self.parent) - 1
 
+    def _keep_heading(self, at: int) -> None:
+        """What holds the main heading inside an article belongs to it, whatever its class."""
+        while self.in_article[at]:
+            if self.aside[at] != _ELEMENT:
+                self.aside[at] = _NOT
+            at = self.parent[at]
+
     def beside_menus(self) -> list[Block]:
-        """The blocks outside of menus and the like."""
-        return [b for b in self.blocks if not self.aside[b.inside]]
+        """The blocks outside of menus and the like.
+
+        A container that holds the article is none of these, whatever its class: one that may lie
+        beside the article but has more prose than all the rest, or one without which no prose is left.
+        """
+        while True:
+            outer, sure = [0], [False]
+            for i in range(1, len(self.parent)):
+                up = self.parent[i]
+                outer.append(outer[up] or (i if self.aside[i] else 0))
+                sure.append(sure[up] or self.aside[i] >= _NAMED and outer[i] != i)
+            seen = [b for b in self.blocks if not outer[b.inside]]
+            if any(self.in_article[b.inside] for b in seen):
+                return seen
+            held: Counter[int] = Counter()
+            for b in self.blocks:
+                if b.prose and outer[b.inside] and not sure[b.inside] and self.aside[outer[b.inside]] != _ELEMENT:
+                    held[outer[b.inside]] += len(b.text)
+            left, nothing = sum(len(b.text) for b in seen), not any(b.prose for b in seen)
+            wrappers = [i for i in held if nothing or self.aside[i] == _PERHAPS and held[i] > left]
+            if not wrappers:
+                return seen
+            self.aside[max(wrappers, key=lambda i: (self.aside[i] == _PERHAPS, held[i]))] = _NOT
 
     def article(self, blocks: list[Block]) -> list[Block]:
         """Those of some blocks that stand in the article.
