@@ -159,3 +159,14 @@ def test_containers_around_the_article_are_kept():
     }
     for html, text in pages.items():
         assert main_text(f"<html>{html}</html>") == text
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up pages: copies of one article, and versions that differ in a counter.
+    text = "<article><h1>Head</h1><p>The only article of this host, many times</p>"
+    rows = [(i, f"http://one.org/?q={i}", text) for i in range(25)] + [(100 + i, None, text) for i in range(25)]
+    rows += [(200 + i, f"http://two.org/?q={i}", f"{text}<p>Read {i}") for i in range(25)]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "Head\nThe only article of this host, many times"
+    assert {found[i] for i in (*range(25), *range(100, 125))} == {whole}
+    assert found[207] == f"{whole}\nRead 7"

@@ -197,7 +197,7 @@ def _tokens(html: str) -> tuple[int, Counter[str]]:
 def host_templates(pages: DataFrame, least_pages: int = 20) -> DataFrame:
     """The template of each host that has one: ``fixed``, the texts found equally often on every page.
 
-    ``pages`` has host and html. Hosts with
+    ``pages`` has host and html. Pages with the same texts count as one, hosts with
     fewer than ``least_pages`` rows have no template, and pages without text don't count.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,17 +222,23 @@ def host_templates(pages: DataFrame, least_pages: int = 20) -> DataFrame:
     path = work_dir(pages.sparkSession, "page-texts")
     found.write.parquet(path)
     found = pages.sparkSession.read.parquet(path)
-    hosts = found.where("token is null").select("host", F.col("seen").alias("pages"))
+    hosts = found.where("token is null and first < last").select("host", F.col("seen").alias("pages"))
     return (found.where("token is not null and least = most").join(hosts, "host").where("seen = pages")
             .groupBy("host").agg(F.collect_list("token").alias("fixed")))
 
 
 def main_text(html: str, fixed: frozenset[str] = frozenset()) -> str:
-    """The slots of a page's article."""
+    """The slots of a page's article.
+
+    Where the template would take more than four fifths of the article, the pages are versions of
+    one article, and all of it stays.
+    """
     page = Page(html)
     found = page.article(page.beside_menus())
     if fixed:
-        found = page.article([b for b in found if _text_token(page.path[b.inside], b.text) not in fixed])
+        slots = [b for b in found if _text_token(page.path[b.inside], b.text) not in fixed]
+        if 5 * sum(len(b.text) for b in slots) >= sum(len(b.text) for b in found):
+            found = page.article(slots)
     return "\n".join(b.text for b in found)
 
 
