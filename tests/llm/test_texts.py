@@ -170,3 +170,11 @@ def test_copies_of_a_page_are_no_template(spark):
     whole = "Head\nThe only article of this host, many times"
     assert {found[i] for i in (*range(25), *range(100, 125))} == {whole}
     assert found[207] == f"{whole}\nRead 7"
+
+
+def test_templates_do_not_depend_on_the_number_of_pages(spark):
+    # Made-up pages with the same notice inside each article, and an empty one.
+    rows = [(100 * n + i, f"http://{n}.org/{i}", f"<article><p>This is text {i}</p><div class='x'>For all readers</div></article>")
+            for n in (2, 19, 20) for i in range(n)] + [(0, "http://19.org/", "")]
+    found = extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"This is text {i % 100}" if i else "" for i, _, _ in rows}

@@ -194,11 +194,11 @@ def _tokens(html: str) -> tuple[int, Counter[str]]:
     return int.from_bytes(digest, "big", signed=True), Counter(texts)
 
 
-def host_templates(pages: DataFrame, least_pages: int = 20) -> DataFrame:
+def host_templates(pages: DataFrame) -> DataFrame:
     """The template of each host that has one: ``fixed``, the texts found equally often on every page.
 
-    ``pages`` has host and html. Pages with the same texts count as one, hosts with
-    fewer than ``least_pages`` rows have no template, and pages without text don't count.
+    ``pages`` has host and html. Pages with the same texts count as one, a single page has no
+    template, and pages without text don't count.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +218,8 @@ def host_templates(pages: DataFrame, least_pages: int = 20) -> DataFrame:
              .groupBy("host", "token")
              .agg(F.count("*").alias("seen"), F.min("times").alias("least"), F.max("times").alias("most"),
                   F.min("page").alias("first"), F.max("page").alias("last"))
-             .where(f"seen >= {least_pages}"))
+             # A text of one row can't be shared.
+             .where("seen > 1"))
     path = work_dir(pages.sparkSession, "page-texts")
     found.write.parquet(path)
     found = pages.sparkSession.read.parquet(path)
