@@ -178,3 +178,8 @@ def test_templates_do_not_depend_on_the_number_of_pages(spark):
             for n in (2, 19, 20) for i in range(n)] + [(0, "http://19.org/", "")]
     found = extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"This is text {i % 100}" if i else "" for i, _, _ in rows}
+
+
+def test_self_closed_icons_end_where_they_stand():
+    icon = "<svg class='icon' viewBox=\"0 0 1 1\"/>"
+    assert main_text(f"<nav>{icon}Menu</nav><article><svg><text>Drawn</text></svg><p>Te{icon}xt</p></article>") == "Text"
