@@ -18,6 +18,12 @@ from tillroll.llm.phrase_index import contamination
 from tillroll.session import work_dir
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a ``row`` number in the order of their ids, which differs where texts do."""
+    return docs.withColumn("row", F.expr(
+        "cast(doc_id as decimal(19)) * 10000000000000000000BD + (xxhash64(text) & 9223372036854775807L)"))
+
+
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that their labels teach.
 
@@ -32,15 +38,17 @@ def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     The one with the smallest id stays, and of rows that repeat id and text, one.
     """
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    rows = _numbered(docs)
+    dropped = near_duplicates(rows, id_col="row").where(~F.col("kept")).select("row").distinct()
+    return rows.join(dropped, "row", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
     passages = spark.read.parquet(f"{folder}/benchmark.parquet")
-    dropped = contamination(docs, passages).where("contaminated").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    dropped = contamination(rows, passages, id_col="row").where("contaminated").select("row").distinct()
+    return rows.join(dropped, "row", "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm.language import codewords, identify_languages, learn_languages
 from tillroll.llm.near_duplicates import linked_groups, near_duplicates
 from tillroll.llm.page_templates import extract_texts, main_text
@@ -183,3 +184,13 @@ def test_templates_do_not_depend_on_the_number_of_pages(spark):
 def test_self_closed_icons_end_where_they_stand():
     icon = "<svg class='icon' viewBox=\"0 0 1 1\"/>"
     assert main_text(f"<nav>{icon}Menu</nav><article><svg><text>Drawn</text></svg><p>Te{icon}xt</p></article>") == "Text"
+
+
+def test_documents_that_share_an_id_are_judged_by_their_texts(spark, scratch):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    docs = spark.createDataFrame([(3, b), (7, a), (7, b), (-2, c), (5, c), (9, a), (7, a), (8, None)], "doc_id long, text string")
+    kept = corpus_pipeline.deduplicated(spark, docs, scratch)
+    assert {tuple(r) for r in kept.collect()} == {(3, b), (7, a), (-2, c), (8, None)} and kept.count() == 4
+    spark.createDataFrame([(1, b)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.decontaminated(spark, docs, scratch)
+    assert sorted(r.doc_id for r in clean.collect()) == [-2, 5, 7, 7, 8, 9]
