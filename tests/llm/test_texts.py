@@ -94,6 +94,14 @@ def test_passages_are_found_with_gaps_and_in_parts(spark, scratch):
     assert (1, "a") in {(r.doc_id, r.item_id) for r in near.collect()}
 
 
+def test_gaps_do_not_reach_into_other_documents(spark, scratch):
+    docs = spark.createDataFrame([(1, "x a"), (2, "a b"), (3, "b")], "doc_id long, text string").coalesce(1)
+    write_index(docs, f"{scratch}/index")
+    items = spark.createDataFrame([("i", "a b"), ("j", "x b")], "item_id string, text string")
+    near = find_passages(spark, f"{scratch}/index", items, 13, slop=1)
+    assert [tuple(r) for r in near.collect()] == [(2, "i", 0, 2)]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     r = random.Random(5)
     # Made-up languages: each joins syllables of its own.

@@ -82,10 +82,14 @@ class Phrases:
         self.words = np.where(inside, codes[at_word], -1) if len(codes) else np.zeros((0, size), int)
 
     def find(self, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, at: np.ndarray,
-             slop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Phrase number and first place of every match in a segment."""
+             slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrase number, first place and document number of every match in a segment.
+
+        ``at`` has the place where each document starts, and the end of the last. With ``slop`` a
+        match may seem to start before its document.
+        """
         if not len(terms) or not len(self.words):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         slot = np.minimum(np.searchsorted(terms, self.terms), len(terms) - 1)
         n = np.where(terms[slot] == self.terms, counts[slot], 0).astype(np.int64)
         # How often each word of each phrase occurs; an absent word rules the phrase out.
@@ -102,21 +106,21 @@ class Phrases:
         row = np.repeat(np.arange(len(phrase)), many)
         place = places[pick].astype(np.int64)
         start = place - anchor[row]
-        doc = np.searchsorted(at, place, side="right")
+        doc = np.searchsorted(at, place, side="right") - 1
         keep = np.ones(len(row), bool)
         for step in range(self.words.shape[1]):
             row, start, doc = row[keep], start[keep], doc[keep]
             offset = order[row, step]
             word = self.words[phrase[row], offset]
             want = start + offset
-            lowest = np.maximum(want - slop, 0).astype(np.uint64)
+            lowest = np.maximum(want - slop, at[doc]).astype(np.uint64)
             key = slot[word].astype(np.uint64) << _PLACE_BITS
             hit = keys[np.minimum(np.searchsorted(keys, key | lowest), len(keys) - 1)]
             found = (hit & np.uint64(0xFFFFFFFF)).astype(np.int64)
             same = (hit >> _PLACE_BITS == slot[word]) & (found >= want - slop) & (found <= want + slop)
-            keep = (word < 0) | same & (np.searchsorted(at, found, side="right") == doc)
-        row, start = row[keep], start[keep]
-        return phrase[row], start
+            keep = (word < 0) | same & (found < at[doc + 1])
+        row, start, doc = row[keep], start[keep], doc[keep]
+        return phrase[row], start, doc
 
 
 def find_passages(spark: SparkSession, index: str, passages: DataFrame, size: int, slop: int = 0,
@@ -153,11 +157,11 @@ def _matcher(rows: pa.Table, size: int, slop: int, names: list[str]):
         for batch in batches:
             for docs, sizes, terms, counts, places in zip(*batch.columns, strict=True):
                 at = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])
-                number, start = phrases.find(
+                number, start, doc = phrases.find(
                     np.frombuffer(terms.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32),
-                    np.frombuffer(places.as_py(), np.uint32), at[1:], slop)
-                runs = _joined(phrases.owner[number], start, start + phrases.length[number], at)
-                doc = np.searchsorted(at, runs["start"], side="right") - 1
+                    np.frombuffer(places.as_py(), np.uint32), at, slop)
+                runs = _joined(phrases.owner[number], start, start + phrases.length[number], doc, at)
+                doc = runs["doc"].to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [docs.values.take(pa.array(doc)), items.take(pa.array(runs["item"])),
                      pa.array(runs["start"] - at[doc]), pa.array(runs["stop"] - at[doc])], names)
@@ -165,16 +169,14 @@ def _matcher(rows: pa.Table, size: int, slop: int, names: list[str]):
     return match
 
 
-def _joined(item: np.ndarray, start: np.ndarray, stop: np.ndarray, at: np.ndarray) -> pd.DataFrame:
+def _joined(item: np.ndarray, start: np.ndarray, stop: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pd.DataFrame:
     """Overlapping matches of an item in one document as one run."""
-    rows = pd.DataFrame({"item": item, "start": np.maximum(start, 0), "stop": np.minimum(stop, at[-1])})
-    rows["doc"] = np.searchsorted(at, rows["start"], side="right")
-    rows["stop"] = np.minimum(rows["stop"], at[np.minimum(rows["doc"], len(at) - 1)])
+    rows = pd.DataFrame({"item": item, "doc": doc, "start": np.maximum(start, at[doc]), "stop": np.minimum(stop, at[doc + 1])})
     rows = rows.sort_values(["item", "doc", "start"])
     reach = rows.groupby(["item", "doc"])["stop"].cummax()
     new = (rows["start"] > reach.shift()) | (rows[["item", "doc"]] != rows[["item", "doc"]].shift()).any(axis=1)
     runs = rows.groupby(new.cumsum())
-    return pd.DataFrame({"item": runs["item"].first(), "start": runs["start"].first(),
+    return pd.DataFrame({"item": runs["item"].first(), "doc": runs["doc"].first(), "start": runs["start"].first(),
                          "stop": runs["stop"].max()}).astype(np.int64)
 
 
