@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.chat import format_chats
+from tillroll.llm.filter_audit import audit_filters
 from tillroll.llm.language import held_out, identify_languages, learn_languages
 from tillroll.llm.lexicon import encode_and_decode
+from tillroll.llm.license_scan import scan_licenses
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.page_templates import extract_texts
 from tillroll.llm.phrase_index import contamination
+from tillroll.llm.resampling import importance_sample
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.token_spans import section_token_counts
 from tillroll.llm.top_k import top_k
@@ -22,6 +25,8 @@ from tillroll.session import work_dir
 URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"),
              Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -96,3 +101,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return extract_texts(_read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_order_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every source, in each order they may run in."""
+    return audit_filters(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents whose words are most like the benchmark's, drawn at random."""
+    return importance_sample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), longest=1)
+
+
+def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents declare."""
+    return scan_licenses(_read(spark, folder, "documents"), LICENSE_PHRASES)
