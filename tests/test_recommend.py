@@ -137,3 +137,12 @@ def test_list_diversity_counts_ordered_lists(planted):
     shops, products = _factors(rec)
     lists = {tuple(sorted(products, key=lambda p: -_dot(f, products[p]))[:3]) for f in shops.values()}
     assert rc.list_diversity(rec, 3) == (len(shops), len(lists))
+
+
+def test_without_training_pairs_nothing_is_recommended(spark):
+    rec = rc.fit_recommender(rt.ratings_split(rt.shop_product_ratings(spark.createDataFrame([], RECEIPT_LINES_SCHEMA))))
+    for rows in (rc.factors(rec), rc.predictions(rec), rc.recommend_products(rec), rc.recommend_shops(rec),
+                 rc.recommendations_excluding_owned(rec, rec.train)):
+        assert rows.count() == 0
+    assert tuple(rc.rmse(rc.predictions(rec)).first()) == (None, 0)
+    assert rc.list_diversity(rec) == (0, 0) and rc.max_abs_score(rec) is None

@@ -8,12 +8,15 @@ import duckdb
 import pytest
 
 from tillroll.operators import approx as ap
+from tillroll.operators import backtest as bt
 from tillroll.operators import baskets as bk
 from tillroll.operators import catalog as cat
+from tillroll.operators import directory
 from tillroll.operators import quality as qa
 from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
 from tillroll.operators import reports as rp
+from tillroll.operators import similarity
 from tillroll.plans import basket, publish, quality, recommend, sales, shops, streams
 from tillroll.streaming import receipts as st
 
@@ -54,6 +57,10 @@ CASES = [
     (basket.category_affinity, bk.CATEGORY_AFFINITY_SQL),
     (basket.shop_category_affinity, bk.SHOP_CATEGORY_AFFINITY_SQL),
     (recommend.mean_predictor_rmse, rc.MEAN_PREDICTOR_RMSE_SQL),
+    (basket.association_rule_backtest, bt.ASSOCIATION_RULE_BACKTEST_SQL),
+    (shops.similar_shops, similarity.SIMILAR_SHOPS_SQL),
+    (publish.shop_directory_load, directory.SHOP_DIRECTORY_SQL),
+    (publish.product_store_publish, publish.PRODUCT_STORE_SQL),
     (quality.receipt_line_validation, qa.RECEIPT_LINE_VALIDATION_SQL),
     (quality.uncatalogued_product_lines, qa.UNCATALOGUED_PRODUCT_LINES_SQL),
     (quality.receipt_number_reuse, qa.RECEIPT_NUMBER_REUSE_SQL),
@@ -99,3 +106,12 @@ def test_query_matches_sql(spark, data_dir, query, sql):
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     assert _rows(query(spark, root).collect()) == _rows(con.sql(sql).fetchall())
+
+
+def test_recommendation_backtest_matches_sql_but_for_the_model(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW receipt_lines AS SELECT * FROM '{root}/receipt_lines.parquet'")
+    found = recommend.recommendation_backtest(spark, root).collect()
+    assert _rows(r[:4] for r in found) == _rows(con.sql(bt.RECOMMENDATION_BACKTEST_SQL).fetchall())
+    assert all(0 <= r.model_hits <= min(10, r.new_products) for r in found)

@@ -226,6 +226,22 @@ def basket_rule_matches(baskets_df: DataFrame, rules: DataFrame,
         F.max(measure).alias(measure), F.count(F.lit(1)).alias("rules"))
 
 
+def count_itemsets(baskets_df: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """How many baskets hold each of some distinct label sets, mined there or not: items, freq.
+
+    A set is looked up by its label that is rarest in the baskets, so a basket meets only sets
+    that hold one of its own labels. Sets found nowhere have freq 0.
+    """
+    held = baskets_df.select("items", F.explode("items").alias("label"))
+    often = held.groupBy("label").agg(F.count("*").alias("f"))
+    wanted = (itemsets.select(F.col("items").alias("wanted"), F.explode("items").alias("label"))
+              .join(often, "label", "left").groupBy("wanted")
+              .agg(F.min(F.struct(F.coalesce("f", F.lit(0)), "label")).getField("label").alias("label")))
+    found = (held.join(wanted, "label").where(F.forall("wanted", lambda x: F.array_contains("items", x)))
+             .groupBy("wanted").agg(F.count("*").alias("freq")))
+    return itemsets.join(found.withColumnRenamed("wanted", "items"), "items", "left").na.fill(0, ["freq"])
+
+
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
     """Receipts and lines per receipt size (lines per exact receipt_no, null one receipt)."""
     sizes = lines.groupBy("receipt_no").agg(F.count(F.lit(1)).alias("size"))

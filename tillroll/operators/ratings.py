@@ -38,7 +38,11 @@ def shop_product_ratings(lines: DataFrame, scale: str = "share") -> DataFrame:
     ``scale='mean'``: count divided by the shop's mean count over its products
     (mean 1 per shop), which keeps the recommender from collapsing on tiny shares.
     """
-    counts = shop_id_counts(lines)
+    return rated_counts(shop_id_counts(lines), scale)
+
+
+def rated_counts(counts: DataFrame, scale: str) -> DataFrame:
+    """Ratings of ``shop_product_ratings`` from counts per (shop_id, product_id)."""
     # Per-shop totals are joined back rather than taken over a window by shop:
     # the counts stay spread by (shop, product), so a shop holding a large
     # share of the lines never lands in one task. Adaptive execution reuses

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,26 @@ def fit_recommender(split: DataFrame | RatingFolds, rank: int = 10, max_iter: in
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="shop_id", itemCol="item",
               ratingCol="rating", implicitPrefs=False, nonnegative=False, seed=seed,
               coldStartStrategy="drop")
-    blocks = blocks or max(10, folds.train.sparkSession.sparkContext.defaultParallelism)
+    spark = folds.train.sparkSession
+    blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
     als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    return Recommender(folds.index, folds.train, folds.test, als.fit(folds.train))
+    if folds.train.isEmpty():
+        # MLlib fits no model without ratings: one without factors recommends nothing.
+        model = als.fit(spark.createDataFrame([(0, 0, 1.0)], "shop_id int, item int, rating double"))
+        model = _with_factors(spark, model, model.userFactors.limit(0), model.itemFactors.limit(0))
+    else:
+        model = als.fit(folds.train)
+    return Recommender(folds.index, folds.train, folds.test, model)
+
+
+def _with_factors(spark: SparkSession, model: ALSModel, shops: DataFrame, items: DataFrame) -> ALSModel:
+    """The same model with other factors (saved and loaded with MLlib)."""
+    base = work_dir(spark, "recommender")
+    model.write().save(f"{base}/model")
+    spark.read.text(f"{base}/model/metadata").write.text(f"{base}/changed/metadata")
+    shops.write.parquet(f"{base}/changed/userFactors")
+    items.write.parquet(f"{base}/changed/itemFactors")
+    return ALSModel.load(f"{base}/changed")
 
 
 def factors(rec: Recommender) -> DataFrame:
@@ -154,12 +171,23 @@ def recommendations_excluding_owned(rec: Recommender, owned: DataFrame, k: int =
                                     block_shops: int = 1024, block_items: int = 2048) -> DataFrame:
     """Per training shop, its k best-scored training products it has never sold.
 
-    ``owned`` holds (shop_id, product_id) pairs with any line. Shops and products
-    are scored in blocks, each in a task of its own. A block leaves out the pairs
-    owned in it and passes on k products per shop, so no row or task grows with
-    what a shop owns. Equal scores go to the smaller product id.
+    ``owned`` holds (shop_id, product_id) pairs with any line. Equal scores go to the smaller
+    product id.
+    """
+    sold = owned.select("shop_id", "product_id").join(rec.index, "product_id").select("shop_id", "item")
+    best = best_unsold(rec.model.userFactors, rec.model.itemFactors, sold, k, block_shops, block_items)
+    return best.join(rec.index, "item").select("shop_id", "rank", "product_id", F.col("score").cast("float").alias("score"))
+
+
+def best_unsold(shops: DataFrame, items: DataFrame, sold: DataFrame, k: int = 10,
+                block_shops: int = 1024, block_items: int = 2048) -> DataFrame:
+    """Per shop, the k items with the highest factor product among those it has not sold.
+
+    ``shops`` and ``items`` have id and features; ``sold`` has (shop_id, item) pairs. Shops and
+    items are scored in blocks, each in a task of its own. A block leaves out the pairs sold in
+    it and passes on k items per shop, so no row or task grows with what a shop sells. Columns:
+    shop_id, rank, item, score; equal scores go to the smaller item.
     """
-    shops, items = rec.model.userFactors, rec.model.itemFactors
     rows = shops.count() // block_shops + 1
     columns = items.count() // block_items + 1
 
@@ -175,8 +203,7 @@ def recommendations_excluding_owned(rec: Recommender, owned: DataFrame, k: int =
                .unionByName(items.select(
                    F.lit(False).alias("is_shop"), "id", "features", column("id"),
                    F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("row"))))
-    sold = (owned.select("shop_id", "product_id").join(rec.index, "product_id")
-            .select("shop_id", "item", row("shop_id"), column("item")).distinct())
+    sold = sold.select("shop_id", "item", row("shop_id"), column("item")).distinct()
 
     def best_of_block(both: pd.DataFrame, sold: pd.DataFrame) -> pd.DataFrame:
         shops = both[both["is_shop"]]
@@ -195,23 +222,16 @@ def recommendations_excluding_owned(rec: Recommender, owned: DataFrame, k: int =
         return found[found["score"] > -np.inf]
 
     scored = (factors.groupBy("row", "column").cogroup(sold.groupBy("row", "column"))
-              .applyInPandas(best_of_block, "shop_id int, item int, score float"))
+              .applyInPandas(best_of_block, "shop_id int, item int, score double"))
     order = Window.partitionBy("shop_id").orderBy(F.desc("score"), F.asc("item"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .join(rec.index, "item").select("shop_id", "rank", "product_id", "score"))
+            .select("shop_id", "rank", "item", "score"))
 
 
 def _negated_model(rec: Recommender) -> ALSModel:
-    """The same model with every product factor negated (saved and loaded with MLlib)."""
-    base = work_dir(rec.train.sparkSession, "negated-model")
-    rec.model.write().save(f"{base}/model")
-    spark = rec.train.sparkSession
-    spark.read.text(f"{base}/model/metadata").write.text(f"{base}/negated/metadata")
-    rec.model.userFactors.write.parquet(f"{base}/negated/userFactors")
-    (rec.model.itemFactors
-     .select("id", F.transform("features", lambda x: -x).alias("features"))
-     .write.parquet(f"{base}/negated/itemFactors"))
-    return ALSModel.load(f"{base}/negated")
+    """The same model with every product factor negated."""
+    items = rec.model.itemFactors.select("id", F.transform("features", lambda x: -x).alias("features"))
+    return _with_factors(rec.train.sparkSession, rec.model, rec.model.userFactors, items)
 
 
 def max_abs_score(rec: Recommender) -> float | None:

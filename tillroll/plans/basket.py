@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import backtest
 from tillroll.operators import baskets as bk
 from tillroll.operators.catalog import catalog_load
 from tillroll.sources.tables import read_catalog, read_receipt_lines
@@ -80,3 +81,8 @@ def shop_category_affinity(spark: SparkSession, root: str) -> DataFrame:
 def sampled_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Frequent itemsets of a 10% basket sample, counts scaled up."""
     return bk.sampled_frequent_itemsets(_baskets(spark, root).checkpoint(eager=True), 0.1, 0.001)
+
+
+def association_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How rules mined from receipts before July 2026 hold on later ones."""
+    return backtest.association_rule_backtest(*_inputs(spark, root))

@@ -21,10 +21,12 @@ from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
 from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_load
+from tillroll.operators.directory import shop_directory, shop_labels
+from tillroll.operators.sales_table import unified_sales
 from tillroll.session import in_parallel
 from tillroll.sources import csv_uploads as cu
 from tillroll.sources import workbooks as wb
-from tillroll.sources.sinks import KeyedStore, csv_form, new_run_id, write_single_csv
+from tillroll.sources.sinks import KeyedStore, csv_form, new_run_id, replace_in_store, write_single_csv
 
 # Declared columns, types and keys of the seven published result tables.
 RESULT_TABLES: dict[str, tuple[str, list[str]]] = {
@@ -184,3 +186,43 @@ def full_report_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     written = publish_results(spark, out, results, descriptive,
                               {"errors": _error_table(rc.predictions(rec))}, run_id)
     return _summary(spark, written)
+
+
+def load_sales(lines: DataFrame, csv_files: DataFrame, workbooks: DataFrame, catalog: DataFrame, out: str) -> KeyedStore:
+    """Publish landed lines and both kinds of uploads as one table, ``sales``.
+
+    Unreadable CSV records become the table ``csv_quarantine``, and workbooks that cannot be opened
+    ``unreadable_workbooks``. All three change in one commit, and a rerun replaces them.
+    """
+    parsed = cu.parse_receipt_csv(csv_files).checkpoint()
+    decoded = wb.decode_workbooks(workbooks)
+    sales = unified_sales(lines, cu.receipt_lines_from_csv(parsed), csv_files,
+                          wb.receipt_lines_from_workbooks(decoded), workbooks, catalog_load(catalog))
+    store = KeyedStore(lines.sparkSession, out)
+    store.publish({"sales": (sales, []), "csv_quarantine": (cu.quarantined_records(parsed), ["path", "record"]),
+                   "unreadable_workbooks": (wb.unreadable_workbooks(decoded), ["path"])}, checked=True)
+    return store
+
+
+def load_shop_directory(lines: DataFrame, out: str) -> KeyedStore:
+    """Publish the shop directory, ``shops``, and the shop of every written label, ``shop_labels``."""
+    store = KeyedStore(lines.sparkSession, out)
+    run_id = new_run_id()
+    written = store.stage({"shop_labels": (shop_labels(lines), ["label"])}, run_id, checked=True)
+    shops = shop_directory(store.staged("shop_labels", run_id))
+    store.commit(run_id, written | store.stage({"shops": (shops, ["shop"])}, run_id, checked=True))
+    return store
+
+
+def publish_product_store(lines: DataFrame, catalog: DataFrame, fmt: str, options: dict[str, str],
+                          confirm_replace: bool = False) -> DataFrame:
+    """Put the line count of every catalogued product into an external store, and load the store.
+
+    ``fmt`` and ``options`` name the store as for ``spark.write`` and ``spark.read``. Products never
+    sold have amount 0. All earlier rows go, which ``confirm_replace`` must allow.
+    """
+    counts = lines.groupBy("product_id").agg(F.count("*").alias("amount"))
+    products = (catalog_load(catalog).join(counts, "product_id", "left")
+                .select("product_id", F.coalesce("amount", F.lit(0)).alias("amount"), "description"))
+    replace_in_store(products, "products", ["product_id"], fmt, options, confirm_replace)
+    return lines.sparkSession.read.format(fmt).options(**options).load()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import joined
 from tillroll.operators import baskets as bk
-from tillroll.operators.catalog import catalog_load
+from tillroll.operators.catalog import CATALOG_LOAD_SQL, catalog_load
 from tillroll.plans import jobs
 from tillroll.session import work_dir
 from tillroll.sources.incremental import IncrementalLoader
@@ -96,6 +96,23 @@ def full_report_run(spark: SparkSession, root: str) -> DataFrame:
                                 read_catalog(spark, root), work_dir(spark, "full-report"))
 
 
+def unified_sales_load(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines, CSV uploads and workbooks in one sales table."""
+    return jobs.load_sales(read_receipt_lines(spark, root), read_csv_uploads(spark, root), read_workbook_uploads(spark, root),
+                           read_catalog(spark, root), work_dir(spark, "sales")).read("sales")
+
+
+def shop_directory_load(spark: SparkSession, root: str) -> DataFrame:
+    """One row per real shop, with its spellings brought together."""
+    return jobs.load_shop_directory(read_receipt_lines(spark, root), work_dir(spark, "shops")).read("shops")
+
+
+def product_store_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Sales counts of all catalogued products, published to a store of ORC files and loaded back."""
+    return jobs.publish_product_store(read_receipt_lines(spark, root), read_catalog(spark, root), "orc",
+                                      {"path": work_dir(spark, "product-store")}, confirm_replace=True)
+
+
 def incremental_receipt_load(spark: SparkSession, root: str) -> DataFrame:
     """Land all uploaded CSV files in three runs: half the files, the rest, nothing new."""
     loader = IncrementalLoader(spark, work_dir(spark, "landed"))
@@ -125,3 +142,8 @@ RULES_CSV_EXPORT_SQL = bk.ASSOCIATION_RULES_SQL.rstrip().replace(
                AS VARCHAR) AS id,
        array_to_string(antecedent, ',') AS antecedent,
        array_to_string(consequent, ',') AS consequent, confidence, lift FROM rules""")
+
+PRODUCT_STORE_SQL = f"""
+SELECT product_id, (SELECT count(*) FROM receipt_lines l WHERE l.product_id = p.product_id) AS amount, description
+FROM ({CATALOG_LOAD_SQL}) p
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import backtest
 from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
 from tillroll.session import in_parallel
@@ -100,3 +101,8 @@ def als_parameter_search(spark: SparkSession, root: str) -> DataFrame:
     rows = in_parallel(evaluate, grid, workers=3)
     return spark.createDataFrame(
         rows, "rank int, reg double, pairs bigint, rmse double, baseline_rmse double")
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Products that shops started to sell from July 2026 on, among those recommended before."""
+    return backtest.recommendation_backtest(read_receipt_lines(spark, root))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ratings as rt
+from tillroll.operators import similarity
 from tillroll.sources.tables import read_receipt_lines
 
 
@@ -46,3 +47,8 @@ def product_shop_reach(spark: SparkSession, root: str) -> DataFrame:
 def shop_basket_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per shop number: receipts, lines, lines per receipt and products."""
     return rt.shop_basket_stats(read_receipt_lines(spark, root))
+
+
+def similar_shops(spark: SparkSession, root: str) -> DataFrame:
+    """The ten shops with the most similar product mix, per shop number."""
+    return similarity.similar_shops(read_receipt_lines(spark, root))

@@ -12,8 +12,8 @@ Keyed tables
 
     Other storage (for instance a Cassandra table through its Spark connector)
     is reached with ``format`` and ``options``; such a write replaces the table
-    with ``mode('overwrite')``, which for the Cassandra connector also needs
-    the option ``confirm.truncate`` set to true, passed explicitly by the caller.
+    with ``mode('overwrite')`` and needs the caller's ``confirm_replace``. The
+    Cassandra connector also needs its own option ``confirm.truncate``.
 
 CSV files
     ``write_single_csv`` writes one part file with a header into a directory,
@@ -64,6 +64,10 @@ class NullKeyError(ValueError):
     """Raised when rows with a null key are offered to a keyed table."""
 
 
+class ReplaceNotConfirmedError(RuntimeError):
+    """Raised when a store's rows would be destroyed without the caller's consent."""
+
+
 def null_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows whose key has a null component."""
     cond = F.lit(False)
@@ -169,20 +173,34 @@ class KeyedStore:
 
 
 def write_keyed_table(df: DataFrame, root: str, name: str, key: list[str],
-                      fmt: str = "parquet", options: dict[str, str] | None = None) -> int:
+                      fmt: str = "parquet", options: dict[str, str] | None = None,
+                      confirm_replace: bool = False) -> int:
     """Replace a keyed table with ``df`` (one row per key, null keys rejected).
 
-    ``fmt='parquet'`` publishes into a ``KeyedStore`` at ``root``; any other
-    format is written with the connector and its ``options``.
+    ``fmt='parquet'`` publishes into a ``KeyedStore`` at ``root``, which keeps earlier versions; any
+    other format is written as ``replace_in_store`` does.
     """
     if fmt == "parquet":
         return KeyedStore(df.sparkSession, root).publish({name: (df, key)})[name]
+    return replace_in_store(df, name, key, fmt, options or {}, confirm_replace)
+
+
+def replace_in_store(df: DataFrame, name: str, key: list[str], fmt: str, options: dict[str, str],
+                     confirm_replace: bool = False) -> int:
+    """Replace all rows of a store that Spark writes by the name of its format; returns the rows written.
+
+    The store's earlier rows are lost, so ``confirm_replace`` must be true. Otherwise, or if a key
+    is null, an error is raised and the store stays as it is.
+    """
+    if not confirm_replace:
+        raise ReplaceNotConfirmedError(f"writing {name!r} destroys the rows that its {fmt} store holds; "
+                                       "pass confirm_replace=True to allow it")
     if null_key_rows(df, key).limit(1).count():
         raise NullKeyError(f"table {name!r} has rows with a null key {key}")
     # Counted while written: afterwards the input may be gone, if it was read from this table.
     seen = Observation()
     rows = one_row_per_key(df, key).observe(seen, F.count(F.lit(1)).alias("rows"))
-    rows.write.format(fmt).options(**(options or {})).mode("overwrite").save()
+    rows.write.format(fmt).options(**options).mode("overwrite").save()
     return seen.get["rows"]
 
 
