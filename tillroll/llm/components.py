@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import work_dir
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to a new folder and read from there."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Point neighbours of each node at its smallest neighbour: larger ones, or smaller ones."""
     if large:
         links = links.union(links.select("b", "a"))
-    # A hot node's rows are pre-aggregated here, and joined back as a skewed join that splits.
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    # Once written, these rows are a table of known size. Spark then sends a small one to all
+    # tasks, and splits the join with a large one where a hot node has many links.
+    least = written(links.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
     joined = links.join(least, "a").select("a", "b", F.least("a", "least").alias("root"))
     moved = (joined.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")) if large
              else joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b")))

@@ -38,7 +38,7 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
     letter = _LETTER[chars]
     keep = letter.copy()
-    keep[1:] |= letter[:-1]
+    keep[1:] |= letter[:-1] & (owner[1:] == owner[:-1])
     value = np.where(letter, chars, 32)[keep].astype(np.uint64)
     owner = owner[keep]
     if len(value) < 2:

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.batches import chunks, mixed, words
-from tillroll.llm.components import component_roots
+from tillroll.llm.components import component_roots, written
 from tillroll.session import checkpoint_dir, ship_package, work_dir
 
 BANDS, ROWS = 64, 8
 _BATCH = 64
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[65:91] += 32
+# Byte 0 is a letter here too; 255 stands for it, which UTF-8 never uses.
+_LETTERS[0] = 255
 _LETTERS[[32, 9, 10, 11, 12, 13]] = 0
 _FACTORS = (mixed(np.arange(BANDS * ROWS)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mixed(np.arange(BANDS * ROWS, 2 * BANDS * ROWS)) >> np.uint64(32)).astype(np.uint32)
@@ -175,7 +177,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
               .join(sketches, ["id", *prints]))
     met = firsts.select("id", F.posexplode("bands").alias("band", "value"))
     least = met.groupBy("band", "value").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    met = met.join(least.where("least < most").select("band", "value", "least"), ["band", "value"])
+    # Written first, so that the join is one of two tables, which Spark splits at hot values.
+    least = written(least.where("least < most").select("band", "value", "least"), "shared-bands")
+    met = met.join(least, ["band", "value"])
     families = component_roots(met.select("id", "least"))
     links = _confirmed_links(docs, families, copies, width, percent, miss, id_col, text_col,
                              block_docs, block_shingles)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,18 +68,13 @@ class Phrases:
     def __init__(self, texts: pa.Array, size: int):
         hashes, at = words(texts, _LETTERS)
         self.terms, codes = np.unique(hashes, return_inverse=True)
-        owner, start, length = [], [], []
-        for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
-            n = max(b - a - size + 1, min(b - a, 1))
-            owner += [i] * n
-            start += range(a, a + n)
-            length += [min(size, b - a)] * n
-        self.owner, self.length = np.array(owner, np.int64), np.array(length, np.int64)
-        offset = np.arange(size)
-        inside = offset < self.length[:, None]
-        at_word = np.minimum(np.array(start, np.int64)[:, None] + offset, max(len(codes) - 1, 0))
-        # Places after the end of a short phrase hold -1.
-        self.words = np.where(inside, codes[at_word], -1) if len(codes) else np.zeros((0, size), int)
+        self.codes, self.size = codes.astype(np.int32), size
+        counts = np.diff(at)
+        phrases = np.maximum(counts - size + 1, np.minimum(counts, 1))
+        self.owner = np.repeat(np.arange(len(counts), dtype=np.int32), phrases)
+        first = np.cumsum(phrases) - phrases
+        self.start = (np.arange(len(self.owner)) - np.repeat(first - at[:-1], phrases)).astype(np.int32)
+        self.length = np.repeat(np.minimum(counts, size), phrases).astype(np.int32)
 
     def find(self, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, at: np.ndarray,
              slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,18 +83,26 @@ class Phrases:
         ``at`` has the place where each document starts, and the end of the last. With ``slop`` a
         match may seem to start before its document.
         """
-        if not len(terms) or not len(self.words):
+        if not len(terms) or not len(self.start):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         slot = np.minimum(np.searchsorted(terms, self.terms), len(terms) - 1)
         n = np.where(terms[slot] == self.terms, counts[slot], 0).astype(np.int64)
-        # How often each word of each phrase occurs; an absent word rules the phrase out.
-        often = np.where(self.words >= 0, n[self.words], len(places) + 1)
-        phrase = np.flatnonzero(often.min(axis=1) > 0)
-        order = np.argsort(often[phrase], axis=1, kind="stable")
+        # A phrase with a word that doesn't occur is ruled out, word by word.
+        phrase = np.arange(len(self.start), dtype=np.int32)
+        for offset in range(self.size):
+            there = self.length[phrase] > offset
+            at_word = np.minimum(self.start[phrase] + offset, len(self.codes) - 1)
+            phrase = phrase[~there | (n[self.codes[at_word]] > 0)]
+        offsets = np.arange(self.size)
+        # Places after the end of a short phrase hold -1.
+        at_word = np.minimum(self.start[phrase][:, None] + offsets, len(self.codes) - 1)
+        held = np.where(offsets < self.length[phrase][:, None], self.codes[at_word], -1)
+        often = np.where(held >= 0, n[held], len(places) + 1)
+        order = np.argsort(often, axis=1, kind="stable")
         ends = np.cumsum(counts.astype(np.int64))
         keys = np.repeat(np.arange(len(terms), dtype=np.uint64), counts) << _PLACE_BITS | places
         anchor = order[:, 0]
-        rare = slot[self.words[phrase, anchor]]
+        rare = slot[held[np.arange(len(phrase)), anchor]]
         many = counts[rare].astype(np.int64)
         stop = np.cumsum(many)
         pick = np.arange(stop[-1] if len(stop) else 0) + np.repeat(ends[rare] - stop, many)
@@ -108,10 +111,10 @@ class Phrases:
         start = place - anchor[row]
         doc = np.searchsorted(at, place, side="right") - 1
         keep = np.ones(len(row), bool)
-        for step in range(self.words.shape[1]):
+        for step in range(self.size):
             row, start, doc = row[keep], start[keep], doc[keep]
             offset = order[row, step]
-            word = self.words[phrase[row], offset]
+            word = held[row, offset]
             want = start + offset
             lowest = np.maximum(want - slop, at[doc]).astype(np.uint64)
             key = slot[word].astype(np.uint64) << _PLACE_BITS
@@ -125,12 +128,13 @@ class Phrases:
 
 def find_passages(spark: SparkSession, index: str, passages: DataFrame, size: int, slop: int = 0,
                   item_col: str = "item_id", text_col: str = "text", id_col: str = "doc_id",
-                  pass_bytes: int = 1 << 26) -> DataFrame:
+                  pass_bytes: int = 1 << 24) -> DataFrame:
     """Runs of words of indexed documents in which phrases of the passages occur.
 
     Returns the document, the passage, and the first word of the run and the one after its last.
     With ``slop`` each word may stand that many places off. The passages are sent to all tasks;
-    if their texts exceed ``pass_bytes``, the index is read once for each part of that size.
+    if their texts exceed ``pass_bytes``, the index is read once for each part of that size, and only
+    one part at a time is in memory.
     """
     ship_package(spark)
     held = passages.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text is not null")
@@ -140,12 +144,11 @@ def find_passages(spark: SparkSession, index: str, passages: DataFrame, size: in
     kinds = [segments.schema["docs"].dataType.elementType, passages.schema[item_col].dataType]
     schema = T.StructType([T.StructField(id_col, kinds[0]), T.StructField(item_col, kinds[1]),
                            T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
-    found = None
+    path = work_dir(spark, "passages")
     for part in range(parts):
         rows = held.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
-        matches = segments.mapInArrow(_matcher(rows, size, slop, schema.names), schema)
-        found = matches if found is None else found.union(matches)
-    return found
+        segments.mapInArrow(_matcher(rows, size, slop, schema.names), schema).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _matcher(rows: pa.Table, size: int, slop: int, names: list[str]):
@@ -193,11 +196,13 @@ def contamination(docs: DataFrame, passages: DataFrame, size: int = 13, percent:
     path = work_dir(spark, "phrase-index")
     write_index(docs, path, id_col, text_col)
     hits = find_passages(spark, path, passages, size, item_col=item_col, id_col=id_col)
-    per_doc = (hits.groupBy(id_col, "start", "stop").agg(F.collect_set(F.col(item_col).cast("string")).alias("items"))
-               .groupBy(id_col)
-               .agg(F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("stop") - 1)))))
-                    .cast("long").alias("n_hit"),
-                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+    # Runs of several passages may overlap; each adds the words after the furthest stop before it.
+    runs = hits.groupBy(id_col, "start").agg(F.max("stop").alias("stop"))
+    before = Window.partitionBy(id_col).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.col("start"), F.coalesce(F.max("stop").over(before), F.lit(0)))
+    added = runs.select(id_col, F.greatest(F.col("stop") - reached, F.lit(0)).alias("added"))
+    items = hits.groupBy(id_col).agg(F.array_sort(F.collect_set(F.col(item_col).cast("string"))).alias("items"))
+    per_doc = added.groupBy(id_col).agg(F.sum("added").alias("n_hit")).join(items, id_col)
     sizes = (spark.read.parquet(path).select(F.explode(F.arrays_zip("docs", "sizes")).alias("d"))
              .select(F.col("d.docs").alias(id_col), F.col("d.sizes").alias("n_words")))
     n_hit = F.coalesce("n_hit", F.lit(0))

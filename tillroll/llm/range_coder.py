@@ -23,6 +23,8 @@ _TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
 _WEIGHT = 64
 #: Both are powers of two.
 _LEVELS, _PAIRS = 4, 1 << 18
+#: The most ids of a block, so that the smallest share of a span is a whole number.
+BLOCK_IDS = 1 << 26
 
 
 class _Predictions:
@@ -59,15 +61,15 @@ class _Predictions:
 
 
 def _shape(n: int) -> tuple[int, int]:
-    lanes = max(1, min(2048, n // 128))
+    lanes = max(1, min(8192, n // 128))
     return lanes, -(-n // lanes)
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """One self-contained block of up to 2**26 ids."""
+    """One self-contained block of up to ``BLOCK_IDS`` ids."""
     n = len(ids)
-    if n > 1 << 26:
-        raise ValueError(f"a block holds at most {1 << 26} ids, got {n}")
+    if n > BLOCK_IDS:
+        raise ValueError(f"a block holds at most {BLOCK_IDS} ids, got {n}")
     check = zlib.crc32(ids.astype("<u4").tobytes())
     if not n:
         return _HEAD.pack(_MAGIC, 0, 0, 0, 0, check)

@@ -1,8 +1,9 @@
 """Corpora as files of token ids: documents in id order, in checksummed, range-coded blocks.
 
-A token file set is a Parquet folder with one row per block, so that Spark's committer
-decides which attempt of a task counts and any store that Spark writes to will do. Blocks
-follow the order of ``part`` and ``first``. Each names its documents and their lengths.
+A token file set is a Parquet folder with one row per run of documents, so that Spark's committer
+decides which attempt of a task counts and any store that Spark writes to will do. Rows follow the
+order of ``part`` and ``first``. Each names its documents and their lengths, and has one block,
+or more if a single document is longer than a block.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillroll.llm.batches import chunks
 from tillroll.llm.pieces import encoder_for, shipped
-from tillroll.llm.range_coder import decode_block, encode_block
+from tillroll.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from tillroll.session import ship_package
 
 _BLOCK_BYTES = 3 << 20
@@ -30,8 +31,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Write the ids of every whole text to a new folder ``path``, in ascending id order.
 
     ``end_id`` follows each document. A null or empty text has that id alone. Rows that share
-    an id follow each other in the order of their texts; a null id comes first. A document is
-    never split over blocks.
+    an id follow each other in the order of their texts; a null id comes first.
     """
     ship_package(docs.sparkSession)
     name = shipped(docs.sparkSession, tokenizer_path)
@@ -48,14 +48,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     [pa.array([part]), pa.array([first]),
                      pa.ListArray.from_arrays(rows, keys.slice(a, b - a)),
                      pa.ListArray.from_arrays(rows, pa.array(np.diff(at) + 1)),
-                     pa.array([encode_block(ids)], pa.binary())],
-                    ["part", "first", "docs", "sizes", "block"])
+                     pa.array([[encode_block(ids[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)]], pa.list_(pa.binary()))],
+                    ["part", "first", "docs", "sizes", "blocks"])
                 first += len(ids)
 
     schema = T.StructType([
         T.StructField("part", T.LongType()), T.StructField("first", T.LongType()),
         T.StructField("docs", T.ArrayType(docs.schema[id_col].dataType)),
-        T.StructField("sizes", T.ArrayType(T.LongType())), T.StructField("block", T.BinaryType())])
+        T.StructField("sizes", T.ArrayType(T.LongType())), T.StructField("blocks", T.ArrayType(T.BinaryType()))])
     (docs.select(id_col, text_col).repartitionByRange(id_col)
      .sortWithinPartitions(id_col, text_col).mapInArrow(write, schema).write.parquet(path))
 
@@ -76,8 +76,8 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                part, first, keys, sizes, block = (c[i] for c in batch.columns)
-                ids = decode_block(block.as_py())
+                part, first, keys, sizes, held = (c[i] for c in batch.columns)
+                ids = np.concatenate([decode_block(b) for b in held.as_py()])
                 sizes = sizes.values.to_numpy()
                 ends = np.cumsum(sizes)
                 data = pa.py_buffer(ids.astype("<u4").tobytes())
@@ -90,4 +90,4 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
 
     schema = T.StructType([T.StructField(id_col, blocks.schema["docs"].dataType.elementType),
                            T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType())])
-    return blocks.select("part", "first", "docs", "sizes", "block").mapInArrow(read, schema)
+    return blocks.select("part", "first", "docs", "sizes", "blocks").mapInArrow(read, schema)
