@@ -18,10 +18,13 @@ from tillroll.llm.phrase_index import contamination
 from tillroll.session import work_dir
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a ``row`` number in the order of their ids, which differs where texts do."""
-    return docs.withColumn("row", F.expr(
-        "cast(doc_id as decimal(19)) * 10000000000000000000BD + (xxhash64(text) & 9223372036854775807L)"))
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a number in the order of their ids, which differs where texts do, and its column."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.expr(
+        "cast(doc_id as decimal(19)) * 10000000000000000000BD + (xxhash64(text) & 9223372036854775807L)")), name
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +32,10 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Those without letters, or between two languages, go.
     """
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
+    # Numbered columns can't clash with those that are added here.
+    plain = docs.toDF(*(f"column{i}" for i in range(len(docs.columns))))
+    found = identify_languages(plain, learn_languages(docs), text_col=f"column{docs.columns.index('text')}")
+    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(plain.columns).toDF(*docs.columns)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,17 +43,17 @@ def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     The one with the smallest id stays, and of rows that repeat id and text, one.
     """
-    rows = _numbered(docs)
-    dropped = near_duplicates(rows, id_col="row").where(~F.col("kept")).select("row").distinct()
-    return rows.join(dropped, "row", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    rows, row = _numbered(docs)
+    dropped = near_duplicates(rows, id_col=row).where(~F.col("kept")).select(row).distinct()
+    return rows.join(dropped, row, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
     passages = spark.read.parquet(f"{folder}/benchmark.parquet")
-    rows = _numbered(docs)
-    dropped = contamination(rows, passages, id_col="row").where("contaminated").select("row").distinct()
-    return rows.join(dropped, "row", "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    dropped = contamination(rows, passages, id_col=row).where("contaminated").select(row).distinct()
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
