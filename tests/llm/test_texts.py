@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -202,3 +203,29 @@ def test_documents_that_share_an_id_are_judged_by_their_texts(spark, scratch):
     spark.createDataFrame([(1, b)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     clean = corpus_pipeline.decontaminated(spark, docs, scratch)
     assert sorted(r.doc_id for r in clean.collect()) == [-2, 5, 7, 7, 8, 9]
+
+
+def test_a_template_tells_menus_and_comments_without_telling_names(spark):
+    # Made-up pages: the menu is the same everywhere, and readers' answers repeat one pattern.
+    def page(i):
+        answers = "".join(f"<div class='r'><h4>Reader {i} {k}</h4><p>I liked {i} and {k}</p></div>" for k in range(i % 4))
+        return (f"<body><div class='t'><p>Start of the site</p><p>All our shops</p></div><div class='b'><h1>Head {i}</h1><p>{f'Text of {i}. ' * 20}</p>"
+                f"<h2>Background</h2><p>More on {i}</p></div><div class='q'>{answers}</div></body>")
+    rows = [(i, f"http://one.org/{i}", page(i)) for i in range(8)]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "\n".join([f"Head {i}", (f"Text of {i}. " * 20).strip(), "Background", f"More on {i}"]) for i in range(8)}
+    assert "Start of the site" in main_text(page(3)) and "I liked" in main_text(page(3))
+
+
+def test_shared_headings_stay_in_their_articles(spark):
+    rows = [(i, f"http://one.org/{i}", f"<article><h2>Background</h2><p>About {i}</p><h2>Outlook</h2><p>Later {i}</p></article>") for i in range(2)]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Background\nAbout {i}\nOutlook\nLater {i}" for i in range(2)}
+
+
+def test_stray_quotes_and_deep_nesting():
+    assert main_text("<article><p class=\"a\"\">Te<b title='>'>x</b>t</p><p id=it's>More</p></article>") == "Text\nMore"
+    tracemalloc.start()
+    assert main_text("<div>" * 100_000 + "<p>Deep text</p>" + "</section></div>" * 100_000) == "Deep text"
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()

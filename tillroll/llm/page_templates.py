@@ -1,9 +1,11 @@
 """Main texts of web pages, by deducing the template that the pages of a host share.
 
-Page tokens are the texts of a page in their places (the nesting of their containers). Tokens that
-occur equally often in each page of a host share an occurrence vector and form a class. The class
-that spans all pages of the host is its template. What the template leaves open are slots, and the
-container around the slots with prose is the article.
+Page tokens are the tags and the texts of a page in their places (the nesting of their containers).
+How often a token occurs on each page of its host is its occurrence vector, and tokens with one
+vector form an equivalence class. Classes that occur equally often on every page are the host's
+template. Classes with other vectors are valid if one of their tags holds another: these are records
+that pages repeat, such as the comments below an article, nested in the template. What neither
+explains are slots, and the container around the slots with prose is the article.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.batches import chunks
+from tillroll.llm.components import written
 from tillroll.llm.url_filter import url_host
-from tillroll.session import ship_package, work_dir
+from tillroll.session import ship_package
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>|<(script|style|noscript|template|svg|title|textarea|select)\b.*?"
-                     r"(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
-                     re.S | re.I)
+#: The attributes of a tag. Quotes count only after an equals sign, as in browsers.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b" + _ATTRIBUTES.replace("[^>=]++", "[^>=/]++|/(?!>)")
+                     + r"/>|<(script|style|noscript|template|svg|title|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+                     rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that hold other blocks; their nesting makes up a place in the page.
 _CONTAINERS = frozenset("article aside body details dialog div footer form header main menu nav ol section table ul".split())
@@ -48,11 +53,18 @@ _PROSE = 16
 
 
 class Block(NamedTuple):
-    """A text of a page, with the number of its container."""
+    """A text of a page, with the number of its container and the element around it."""
 
     inside: int
     text: str
     prose: bool
+    element: str
+
+
+def _name(inside: int, token: str) -> int:
+    """A 64-bit name for a tag or text in a place, which is itself such a name."""
+    digest = blake2b(f"{inside}\t{token}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 
 class Page:
@@ -62,9 +74,9 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.parent, self.path, self.aside, self.in_article = [0], [""], [_NOT], [False]
+        self.parent, self.place, self.aside, self.in_article = [0], [0], [_NOT], [False]
         self.blocks: list[Block] = []
-        stack = [("", 0)]
+        stack, opened = [("", 0)], Counter()
         parts: list[str] = []
         element, linked, free = "", False, False
 
@@ -73,7 +85,7 @@ class Page:
             parts.clear()
             if text:
                 prose = element in _HEADINGS or free and (element == "p" or len(text) >= _PROSE)
-                self.blocks.append(Block(stack[-1][1], text, prose))
+                self.blocks.append(Block(stack[-1][1], text, prose, element))
 
         at = 0
         for m in _MARKUP.finditer(html):
@@ -96,9 +108,13 @@ class Page:
                 continue
             if not m[2]:
                 stack.append((tag, self._open(tag, m[4], stack[-1][1])))
-            elif any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+                opened[tag] += 1
+            elif opened[tag]:
+                while True:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == tag:
+                        break
         piece = html[at:]
         parts.append(piece)
         free = free or not linked and bool(piece.strip())
@@ -117,7 +133,7 @@ class Page:
         else:
             aside = _PERHAPS if tag == "form" or not words.isdisjoint(re.split(r"[^a-z]+", names)) else _NOT
         self.parent.append(parent)
-        self.path.append(self.path[parent] + ">" + re.sub(r"\d+", "#", f"{tag}.{names}" if names else tag))
+        self.place.append(_name(self.place[parent], re.sub(r"\d+", "#", f"{tag}.{names}")))
         self.aside.append(aside)
         self.in_article.append(inside or tag in ("article", "main"))
         if tag == "main":
@@ -181,63 +197,115 @@ class Page:
         return [b for b in blocks if under[b.inside]]
 
 
-def _text_token(path: str, text: str) -> str:
-    """A short name for a text in its place; containers have no tab in their names."""
-    return "\t" + blake2b(f"{path}\t{text}".encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+def _text_name(page: Page, block: Block) -> int:
+    return _name(page.place[block.inside], "\t" + block.text)
+
 
+_TEXT, _TAG, _PAGE = range(3)
 
-def _tokens(html: str) -> tuple[int, Counter[str]]:
-    """A digest of a page's texts, and how often each occurs in its place."""
+
+def _tokens(html: str) -> tuple[int, Counter[tuple[int, int, int]]]:
+    """A digest of a page's texts, and how often each token occurs: its kind, its name, and its place."""
     page = Page(html)
-    texts = [_text_token(page.path[b.inside], b.text) for b in page.beside_menus()]
-    digest = blake2b("".join(texts).encode(), digest_size=8).digest()
-    return int.from_bytes(digest, "big", signed=True), Counter(texts)
+    blocks = page.beside_menus()
+    found: Counter[tuple[int, int, int]] = Counter()
+    held = {0}
+    for b in blocks:
+        place = page.place[b.inside]
+        found[_TEXT, _text_name(page, b), place] += 1
+        found[_TAG, _name(place, b.element), place] += 1
+        at = b.inside
+        while at not in held:
+            held.add(at)
+            found[_TAG, page.place[at], page.place[page.parent[at]]] += 1
+            at = page.parent[at]
+    if blocks:
+        found[_PAGE, 0, 0] = 1
+    return _name(0, "\n".join(b.text for b in blocks)), found
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host that has one: ``fixed``, the texts found equally often on every page.
+    """The template of each host with two pages or more: ``fixed`` texts and places of ``records``.
 
-    ``pages`` has host and html. Pages with the same texts count as one, a single page has no
-    template, and pages without text don't count.
+    ``pages`` has host and html. Pages with the same texts count as one, and pages without text
+    don't count. Fixed texts stand equally often on every page. Records are containers that some
+    page repeats and whose vector one of the tags in them shares, on a tenth of the pages or more.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, column = batch.columns
             for a, b in chunks(column):
                 found = [_tokens(html or "") for html in column.slice(a, b - a).to_pylist()]
-                # The first row of a page has its digest and no token.
-                at = pa.array(np.repeat(np.arange(a, b), [len(f[1]) + bool(f[1]) for f in found]))
-                found = [f for f in found if f[1]]
+                sizes = [len(f) for _, f in found]
+                rows = np.array([(*token, n) for _, f in found for token, n in f.items()], np.int64).reshape(-1, 4)
                 yield pa.RecordBatch.from_arrays(
-                    [hosts.take(at), pa.array([x for f in found for x in (None, *f[1])], pa.string()),
-                     pa.array([x for f in found for x in (f[0], *[None] * len(f[1]))], pa.int64()),
-                     pa.array([x for f in found for x in (1, *f[1].values())], pa.int64())],
-                    ["host", "token", "page", "times"])
-
-    found = (pages.select("host", "html").mapInArrow(tokens, "host string, token string, page long, times long")
-             .groupBy("host", "token")
-             .agg(F.count("*").alias("seen"), F.min("times").alias("least"), F.max("times").alias("most"),
-                  F.min("page").alias("first"), F.max("page").alias("last"))
-             # A text of one row can't be shared.
-             .where("seen > 1"))
-    path = work_dir(pages.sparkSession, "page-texts")
-    found.write.parquet(path)
-    found = pages.sparkSession.read.parquet(path)
-    hosts = found.where("token is null and first < last").select("host", F.col("seen").alias("pages"))
-    return (found.where("token is not null and least = most").join(hosts, "host").where("seen = pages")
-            .groupBy("host").agg(F.collect_list("token").alias("fixed")))
-
-
-def main_text(html: str, fixed: frozenset[str] = frozenset()) -> str:
+                    [hosts.take(pa.array(np.repeat(np.arange(a, b), sizes))),
+                     pa.array(np.repeat(np.array([digest for digest, _ in found], np.int64), sizes)),
+                     *(pa.array(c) for c in rows.T)], ["host", "page", "kind", "name", "place", "times"])
+
+    schema = "host string, page long, kind long, name long, place long, times long"
+    token = ["host", "kind", "name", "place"]
+    # The sum over all pages names the vector, in whatever order they come.
+    vector = F.sum(F.xxhash64("page", "times").cast("decimal(20,0)")).alias("vector")
+    found = written(pages.select("host", "html").mapInArrow(tokens, schema).groupBy(*token, "page").agg(F.max("times").alias("times"))
+                    .groupBy(*token).agg(F.count("*").alias("seen"), F.min("times").alias("least"), F.max("times").alias("most"), vector)
+                    .where("seen > 1"), "page-tokens")
+    hosts = found.where(F.col("kind") == _PAGE).select("host", F.col("seen").alias("pages"))
+    fixed = found.where((F.col("kind") == _TEXT) & (F.col("least") == F.col("most"))).join(hosts, "host").where("seen = pages")
+    tags = found.where(F.col("kind") == _TAG)
+    inner = tags.select("host", "vector", F.col("place").alias("name")).distinct()
+    records = (tags.where("most > 1").join(inner, ["host", "vector", "name"], "left_semi").join(hosts, "host")
+               .where("10 * seen >= pages"))
+    return (fixed.select("host", F.col("name").alias("fixed"), F.lit(None).cast("long").alias("record"))
+            .union(records.select("host", F.lit(None).cast("long"), "name"))
+            .groupBy("host").agg(F.collect_list("fixed").alias("fixed"), F.collect_set("record").alias("records")))
+
+
+def _slots(page: Page, blocks: list[Block], fixed: frozenset[int]) -> list[Block]:
+    """The blocks that the template leaves open, with fixed texts among them.
+
+    A fixed text between two slots of its container belongs to them, and so does a heading before
+    the first, such as "Background" in two articles.
+    """
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    free = [_text_name(page, b) not in fixed for b in blocks]
+    for i, b in enumerate(blocks):
+        if free[i]:
+            first.setdefault(b.inside, i)
+            last[b.inside] = i
+    return [b for i, b in enumerate(blocks) if free[i] or i < last.get(b.inside, 0)
+            and (i > first[b.inside] or b.element in _HEADINGS)]
+
+
+def _without_records(page: Page, blocks: list[Block], records: frozenset[int]) -> list[Block]:
+    """Blocks outside of repeated records, if these are half of the text or less.
+
+    Records inside an article element, or beside texts in one container, are parts of the article.
+    """
+    direct = {b.inside for b in blocks}
+    inside = [False]
+    for i in range(1, len(page.parent)):
+        up = page.parent[i]
+        inside.append(inside[up] or page.place[i] in records and up not in direct and not page.in_article[i])
+    rest = [b for b in blocks if not inside[b.inside]]
+    enough = 2 * sum(len(b.text) for b in rest) >= sum(len(b.text) for b in blocks)
+    return rest if enough and any(b.prose for b in rest) else blocks
+
+
+def main_text(html: str, fixed: frozenset[int] = frozenset(), records: frozenset[int] = frozenset()) -> str:
     """The slots of a page's article.
 
     Where the template would take more than four fifths of the article, the pages are versions of
     one article, and all of it stays.
     """
     page = Page(html)
-    found = page.article(page.beside_menus())
+    seen = page.beside_menus()
+    if records:
+        seen = _without_records(page, seen, records)
+    found = page.article(seen)
     if fixed:
-        slots = [b for b in found if _text_token(page.path[b.inside], b.text) not in fixed]
+        slots = _slots(page, found, fixed)
         if 5 * sum(len(b.text) for b in slots) >= sum(len(b.text) for b in found):
             found = page.article(slots)
     return "\n".join(b.text for b in found)
@@ -256,21 +324,19 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                         url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     # Once written, the templates have a known size, and Spark broadcasts them only if they are
     # small. Then the pages need no shuffle.
-    path = work_dir(pages.sparkSession, "page-templates")
-    host_templates(rows).write.parquet(path)
-    templates = pages.sparkSession.read.parquet(path)
+    templates = written(host_templates(rows), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, urls, column, fixed = batch.columns
-            for a, b in chunks(column):
-                texts = [main_text(html or "", frozenset(same or ())) for html, same in
-                         zip(*(c.slice(a, b - a).to_pylist() for c in (column, fixed)), strict=True)]
+            ids, urls, *parts = batch.columns
+            for a, b in chunks(parts[0]):
+                texts = [main_text(html or "", frozenset(fixed or ()), frozenset(records or ()))
+                         for html, fixed, records in zip(*(c.slice(a, b - a).to_pylist() for c in parts), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(a, b - a), urls.slice(a, b - a), pa.array(texts, pa.string())],
                     [id_col, url_col, "text"])
 
     schema = T.StructType([T.StructField(id_col, pages.schema[id_col].dataType),
                            T.StructField(url_col, T.StringType()), T.StructField("text", T.StringType())])
-    return (rows.join(templates, "host", "left").select("id", "url", "html", "fixed")
+    return (rows.join(templates, "host", "left").select("id", "url", "html", "fixed", "records")
             .mapInArrow(extract, schema))

@@ -104,7 +104,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         words.append((low >> _U(48)).astype(np.uint16))
         owners.append(every)
         low <<= _U(16)
-    owner = np.concatenate(owners)
+    owner = np.concatenate(owners).astype(np.uint16)
     stream = np.concatenate(words)[np.argsort(owner, kind="stable")]
     table = zlib.compress(np.concatenate([np.diff(seen, prepend=0), counts,
                                           np.bincount(owner, minlength=lanes)]).astype("<u4").tobytes(), 1)
