@@ -11,10 +11,11 @@ from tillroll.operators import approx as ap
 from tillroll.operators import backtest as bt
 from tillroll.operators import baskets as bk
 from tillroll.operators import catalog as cat
-from tillroll.operators import directory
+from tillroll.operators import directory, product_range
 from tillroll.operators import quality as qa
 from tillroll.operators import ratings as rt
 from tillroll.operators import recommend as rc
+from tillroll.operators import repair
 from tillroll.operators import reports as rp
 from tillroll.operators import similarity
 from tillroll.plans import basket, publish, quality, recommend, sales, shops, streams
@@ -59,6 +60,9 @@ CASES = [
     (recommend.mean_predictor_rmse, rc.MEAN_PREDICTOR_RMSE_SQL),
     (basket.association_rule_backtest, bt.ASSOCIATION_RULE_BACKTEST_SQL),
     (shops.similar_shops, similarity.SIMILAR_SHOPS_SQL),
+    (shops.shop_delivery_gaps, directory.DELIVERY_GAPS_SQL),
+    (sales.product_range_review, product_range.PRODUCT_RANGE_SQL),
+    (quality.receipt_line_repair, repair.RECEIPT_LINE_REPAIR_SQL),
     (publish.shop_directory_load, directory.SHOP_DIRECTORY_SQL),
     (publish.product_store_publish, publish.PRODUCT_STORE_SQL),
     (quality.receipt_line_validation, qa.RECEIPT_LINE_VALIDATION_SQL),

@@ -52,3 +52,22 @@ def dense_index(df: DataFrame, key: str, index_col: str) -> DataFrame:
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     indexed = with_ordered_id(keys, [F.col(key)], index_col)
     return indexed.withColumn(index_col, F.col(index_col).cast("int"))
+
+
+def with_running_total(df: DataFrame, order: list[Column], value: str, total_col: str) -> DataFrame:
+    """Append the sum of ``value`` over all rows before each row in the total order ``order``.
+
+    As with ``with_ordered_id``, rows are sorted across all partitions, and only one sum per
+    partition is shared. The result is checkpointed.
+    """
+    checkpoint_dir(df.sparkSession)
+    part, pos = "__tillroll_part", "__tillroll_pos"
+    rows = df.orderBy(*order).select("*", F.spark_partition_id().alias(part),
+                                     F.monotonically_increasing_id().alias(pos)).checkpoint(eager=True)
+    # A table with one row per partition.
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(part).agg(F.sum(value).alias("__sum")).select(
+        part, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy(part).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.col("__offset")
+    return rows.join(F.broadcast(offsets), part).withColumn(total_col, total).drop(part, pos, "__offset")

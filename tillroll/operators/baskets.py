@@ -146,8 +146,9 @@ def shop_frequent_itemsets(lines: DataFrame, products: DataFrame, min_support: f
     then filtered per shop. A fit lists its frequent labels on the driver, so a
     tier is cut into parts that have about ``fit_labels`` of them at most.
     """
+    # Written once: the sizes and every fit read them.
     shop_baskets = baskets(lines.where(F.col("shop").isNotNull()), products,
-                           ["shop", "receipt_no"])
+                           ["shop", "receipt_no"]).checkpoint()
     sizes = shop_baskets.groupBy("shop").agg(F.count(F.lit(1)).alias("n"),
                                              F.sum(F.size("items")).alias("held"))
     shops = with_ordered_id(sizes, [F.asc("shop")], "shop_idx")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import shop_number
@@ -36,13 +36,35 @@ def shop_directory(labels: DataFrame) -> DataFrame:
         "shop", "shop_id", "spellings", "lines", F.coalesce("shares_id", F.lit(False)).alias("shares_id"))
 
 
+def delivery_gaps(lines: DataFrame, labels: DataFrame, min_days: int = 7) -> DataFrame:
+    """Runs of ``min_days`` or more dates on which a shop delivered no line: one row per gap.
+
+    ``labels`` is the ``shop_labels`` table of the lines. The period ends on the last date with any
+    line. ``ended`` tells whether the shop delivered again. Columns: shop, first_day, last_day,
+    days, ended.
+    """
+    # A row per label and date is left before the labels are joined.
+    days = lines.select(F.col("shop").alias("label"), F.to_date("received_at").alias("day")).distinct().checkpoint()
+    end = F.lit(days.agg(F.max("day")).first()[0]).cast("date")  # a single date
+    delivered = days.join(labels.select("label", "shop"), "label").select("shop", "day").distinct()
+    again = F.lead("day").over(Window.partitionBy("shop").orderBy("day"))
+    gaps = delivered.select("shop", F.date_add("day", 1).alias("first_day"), again.alias("again")).select(
+        "shop", "first_day", F.coalesce(F.date_sub("again", 1), end).alias("last_day"), F.col("again").isNotNull().alias("ended"))
+    length = (F.date_diff("last_day", "first_day") + 1).alias("days")
+    return gaps.select("shop", "first_day", "last_day", length, "ended").where(F.col("days") >= min_days)
+
+
 # SQL (DuckDB) stating the expected result, over the table receipt_lines. RE2 has no lookbehind, so
 # the first replacement keeps the character before the zeros.
-SHOP_DIRECTORY_SQL = f"""
-WITH labels AS (
+_LABELS_SQL = """
+labels AS (
   SELECT shop AS label, count(*) AS lines,
          regexp_replace(trim(regexp_replace(lower(shop), '\\s+', ' ', 'g')), '(^|[^0-9])0+([0-9])', '\\1\\2', 'g') AS form
-  FROM receipt_lines WHERE shop IS NOT NULL GROUP BY 1),
+  FROM receipt_lines WHERE shop IS NOT NULL GROUP BY 1)
+"""
+
+SHOP_DIRECTORY_SQL = f"""
+WITH {_LABELS_SQL},
 shops AS (SELECT first(label ORDER BY lines DESC, label) AS shop, count(*) AS spellings, sum(lines) AS lines
           FROM labels GROUP BY form),
 ids AS (SELECT shop, {SQL_SHOP_ID.format(c='shop')} AS shop_id, spellings, lines FROM shops)
@@ -50,3 +72,13 @@ SELECT shop, shop_id, spellings, lines,
        shop_id IS NOT NULL AND count(*) OVER (PARTITION BY shop_id) > 1 AS shares_id
 FROM ids
 """
+
+DELIVERY_GAPS_SQL = f"""
+WITH {_LABELS_SQL},
+shops AS (SELECT label, first(label) OVER (PARTITION BY form ORDER BY lines DESC, label) AS shop FROM labels),
+days AS (SELECT DISTINCT s.shop, CAST(received_at AS DATE) AS day FROM receipt_lines l JOIN shops s ON l.shop = s.label),
+gaps AS (SELECT shop, day + 1 AS first_day, lead(day) OVER (PARTITION BY shop ORDER BY day) AS again FROM days),
+whole AS (SELECT shop, first_day, coalesce(again - 1, (SELECT max(CAST(received_at AS DATE)) FROM receipt_lines)) AS last_day,
+                 again IS NOT NULL AS ended FROM gaps)
+SELECT shop, first_day, last_day, last_day - first_day + 1 AS days, ended FROM whole WHERE days >= 7
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx as ap
 from tillroll.operators import quality as qa
+from tillroll.operators.repair import repair_lines
 from tillroll.session import work_dir
 from tillroll.sources.tables import read_catalog, read_receipt_lines
 
@@ -75,3 +76,8 @@ def approx_basket_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_net_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile line value per shop."""
     return ap.approx_net_value_quantiles(read_receipt_lines(spark, root))
+
+
+def receipt_line_repair(spark: SparkSession, root: str) -> DataFrame:
+    """All lines, with missing shops, times and months taken from their receipts."""
+    return repair_lines(read_receipt_lines(spark, root))

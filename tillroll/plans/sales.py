@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import catalog as cat
+from tillroll.operators import product_range
 from tillroll.operators import reports as rep
 from tillroll.sources.tables import read_catalog, read_receipt_lines
 
@@ -86,3 +87,8 @@ def shop_month_seasonality(spark: SparkSession, root: str) -> DataFrame:
 def hourly_basket_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per clock hour, the share of receipts holding each top-level category."""
     return rep.hourly_basket_mix(*_inputs(spark, root))
+
+
+def product_range_review(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalogued product in class A, B or C by its share of sales value."""
+    return product_range.product_range_review(*_inputs(spark, root))

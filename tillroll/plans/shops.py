@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ratings as rt
 from tillroll.operators import similarity
+from tillroll.operators.directory import delivery_gaps, shop_labels
 from tillroll.sources.tables import read_receipt_lines
 
 
@@ -52,3 +53,9 @@ def shop_basket_stats(spark: SparkSession, root: str) -> DataFrame:
 def similar_shops(spark: SparkSession, root: str) -> DataFrame:
     """The ten shops with the most similar product mix, per shop number."""
     return similarity.similar_shops(read_receipt_lines(spark, root))
+
+
+def shop_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks and longer times in which a shop delivered no lines."""
+    lines = read_receipt_lines(spark, root)
+    return delivery_gaps(lines, shop_labels(lines))
