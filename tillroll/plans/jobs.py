@@ -22,7 +22,9 @@ from tillroll.operators import recommend as rc
 from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_load
 from tillroll.operators.directory import shop_directory, shop_labels
+from tillroll.operators.forecast import forecast_errors, forecast_month, month_name, monthly_sales
 from tillroll.operators.sales_table import unified_sales
+from tillroll.operators.segments import segment_distances, segment_mixes, segment_shops
 from tillroll.session import in_parallel
 from tillroll.sources import csv_uploads as cu
 from tillroll.sources import workbooks as wb
@@ -214,6 +216,36 @@ def load_shop_directory(lines: DataFrame, out: str) -> KeyedStore:
     return store
 
 
+def load_shop_segments(lines: DataFrame, out: str, k: int = 4) -> KeyedStore:
+    """Publish the segment of every shop, ``shop_segments``, and each segment's product mix, ``segment_mixes``."""
+    store = KeyedStore(lines.sparkSession, out)
+    run_id = new_run_id()
+    ratings = rt.shop_product_ratings(lines, "share").checkpoint()
+    segments = segment_shops(ratings, k).checkpoint()
+    written = store.stage({"segment_mixes": (segment_mixes(ratings, segments), ["segment", "product_id"])}, run_id, checked=True)
+    shops = segment_distances(ratings, segments, store.staged("segment_mixes", run_id))
+    store.commit(run_id, written | store.stage({"shop_segments": (shops, ["shop_id"])}, run_id, checked=True))
+    return store
+
+
+def load_demand_forecast(lines: DataFrame, out: str) -> KeyedStore:
+    """Publish next month's demand per shop and product, and how well the latest month was forecast.
+
+    ``next_month`` is learned from all months. ``tested`` forecasts the latest known month from those
+    before it, and ``errors`` compares that with the plain mean of earlier months.
+    """
+    store = KeyedStore(lines.sparkSession, out)
+    run_id = new_run_id()
+    sales = monthly_sales(lines)
+    coming = forecast_month(sales, sales.last + 1).select(
+        "shop_id", "product_id", F.lit(month_name(sales.last + 1)).alias("month"), "forecast")
+    written = store.stage({"tested": (forecast_month(sales, sales.last), ["shop_id", "product_id"]),
+                           "next_month": (coming, ["shop_id", "product_id"])}, run_id, checked=True)
+    errors = forecast_errors(store.staged("tested", run_id)).withColumn("month", F.lit(month_name(sales.last)))
+    store.commit(run_id, written | store.stage({"errors": (errors, ["month"])}, run_id, checked=True))
+    return store
+
+
 def publish_product_store(lines: DataFrame, catalog: DataFrame, fmt: str, options: dict[str, str],
                           confirm_replace: bool = False) -> DataFrame:
     """Put the line count of every catalogued product into an external store, and load the store.

@@ -107,6 +107,16 @@ def shop_directory_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_shop_directory(read_receipt_lines(spark, root), work_dir(spark, "shops")).read("shops")
 
 
+def shop_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Shops in four segments that sell alike, with their distance from the segment's product mix."""
+    return jobs.load_shop_segments(read_receipt_lines(spark, root), work_dir(spark, "segments")).read("shop_segments")
+
+
+def stock_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The latest month's lines per shop and product, next to what earlier months forecast."""
+    return jobs.load_demand_forecast(read_receipt_lines(spark, root), work_dir(spark, "forecast")).read("tested")
+
+
 def product_store_publish(spark: SparkSession, root: str) -> DataFrame:
     """Sales counts of all catalogued products, published to a store of ORC files and loaded back."""
     return jobs.publish_product_store(read_receipt_lines(spark, root), read_catalog(spark, root), "orc",
