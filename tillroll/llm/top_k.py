@@ -9,6 +9,8 @@ independently, and their lists are merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -59,18 +61,36 @@ class Shard:
         return ids, scores
 
 
-def _matrix(vectors: pd.Series, width: int, dtype: type) -> np.ndarray:
-    out = np.zeros((len(vectors), width), dtype)
+def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    out = np.zeros((len(vectors), width), np.int64)
     for row, v in zip(out, vectors, strict=True):
-        row[:len(v)] = v
+        row[:len(v)] = v[:width]
     return out
 
 
-def _exact_type(a: pd.Series, b: pd.Series, width: int) -> type:
-    """The fastest number type that holds every partial sum of products exactly."""
-    most = width * max((np.abs(v).max(initial=0) for v in a), default=0) * max(
-        (np.abs(v).max(initial=0) for v in b), default=0)
-    return np.float32 if most < 2 ** 24 else np.float64
+def _search(batches: Iterable[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best rows for each query of one group; the group's rows come before its queries."""
+    held, shards = [], {}
+    for batch in batches:
+        rows, asked = batch[~batch["asks"]], batch[batch["asks"]]
+        if len(rows):
+            held.append(rows)
+        if not held or not len(asked):
+            continue
+        if not shards:
+            ids = np.concatenate([part["id"] for part in held])
+            weights = _matrix(pd.concat([part["v"] for part in held]), max(1, *(part["v"].map(len).max() for part in held)))
+            held = held[:1]
+            most = np.abs(weights).max(initial=0) * weights.shape[1]
+        queries = _matrix(asked["v"], weights.shape[1])
+        # The fastest number type that holds every partial sum of products exactly.
+        dtype = np.float32 if most * np.abs(queries).max(initial=0) < 2 ** 24 else np.float64
+        if dtype not in shards:
+            shards[dtype] = Shard(ids, weights.astype(dtype))
+        best = [shards[dtype].search(i, query, k) for i, query in zip(asked["id"], queries.astype(dtype), strict=True)]
+        yield pd.DataFrame({"query_id": np.repeat(asked["id"].to_numpy(), [len(found) for found, _ in best]),
+                            "id": np.concatenate([found for found, _ in best]),
+                            "score": np.concatenate([scores for _, scores in best]).astype(np.int64)})
 
 
 def _one_of(n: int) -> Column:
@@ -82,7 +102,7 @@ def _each_of(n: int) -> Column:
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
-          vector_col: str = "vector", shard_rows: int = 8192, query_rows: int = 2048) -> DataFrame:
+          vector_col: str = "vector", shard_rows: int = 16384, query_rows: int = 131072) -> DataFrame:
     """The k rows with the highest inner product for each row that ``queries`` selects.
 
     ``vectors`` has a long id and an array of whole numbers below 2**20 in size. Returns
@@ -95,25 +115,15 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
     rows = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
             .where("id is not null and v is not null").groupBy("id").agg(F.min("v").alias("v")))
     asked = rows.where(queries)
-    # Blocks of bounded size on both sides; each pair of blocks is one group.
+    # Each shard of the rows meets each block of queries in a task of its own. Tasks hold one shard and
+    # read the queries in batches, so blocks can be large, and rows are copied once per block only.
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-asked.count() // query_rows))
-    left = asked.select("id", "v", _one_of(blocks).alias("block"), _each_of(shards).alias("shard"))
-    right = rows.select("id", "v", _one_of(shards).alias("shard"), _each_of(blocks).alias("block"))
-
-    def search(ask: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(ask) and len(held):
-            width = max(ask["v"].map(len).max(), held["v"].map(len).max(), 1)
-            dtype = _exact_type(ask["v"], held["v"], width)
-            shard = Shard(held["id"].to_numpy(), _matrix(held["v"], width, dtype))
-            for i, q in zip(ask["id"], _matrix(ask["v"], width, dtype), strict=True):
-                ids, scores = shard.search(i, q, k)
-                found.append(pd.DataFrame({"query_id": i, "id": ids, "score": scores.astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
-
-    lists = (left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))
-             .applyInPandas(search, "query_id long, id long, score long"))
+    held = rows.select("id", "v", _one_of(shards).alias("shard"), _each_of(blocks).alias("block"), F.lit(False).alias("asks"))
+    asked = asked.select("id", "v", _each_of(shards).alias("shard"), _one_of(blocks).alias("block"), F.lit(True).alias("asks"))
+    groups = (held.unionByName(asked).repartitionById(shards * blocks, (F.col("block") * shards + F.col("shard")).cast("int"))
+              .sortWithinPartitions("asks").select("id", "v", "asks"))
+    lists = groups.mapInPandas(lambda batches: _search(batches, k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
