@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from receipt_samples import line
 
-from tillroll.operators.forecast import forecast_month, monthly_sales
+from tillroll.operators.forecast import demand_signals, forecast_month
 from tillroll.plans import jobs, shops
 from tillroll.sources.tables import RECEIPT_LINES_SCHEMA, read_receipt_lines
 
@@ -60,12 +60,12 @@ def test_equal_mixes_share_a_segment_and_size_plays_no_part(spark, scratch):
 
 def test_forecast_learns_from_earlier_months_only(spark, data_dir):
     lines = read_receipt_lines(spark, f"{data_dir}/sf0.01")
-    sales = monthly_sales(lines)
-    found = forecast_month(sales, sales.last).toPandas()
+    signals = demand_signals(lines)
+    found = forecast_month(signals, signals.last).toPandas()
     error = {g: ((found[g] - found["actual"]) ** 2).sum() for g in ("forecast", "baseline")}
     assert error["forecast"] <= 1.05 * error["baseline"]
     assert (found["forecast"] >= 0).all() and np.isfinite(found["forecast"]).all()
-    fewer = monthly_sales(lines.where("year_month not in ('2026-12', '202612') or product_id % 2 = 0"))
+    fewer = demand_signals(lines.where("year_month not in ('2026-12', '202612') or product_id % 2 = 0"))
     again = forecast_month(fewer, fewer.last).toPandas()
     both = found.merge(again, on=["shop_id", "product_id"], suffixes=("", "_again"))
     assert len(both) == len(found) == len(again)

@@ -14,55 +14,59 @@ SIGNALS = ["mean", "recent", "year_ago", "expected"]
 
 
 @dataclass
-class MonthlySales:
-    """Lines per shop number, product and month; months are numbered from year 0 on."""
+class DemandSignals:
+    """What was known of each shop and product before each of the latest months.
 
-    counts: DataFrame   # shop_id, product_id, month, lines
+    Months are numbered from year 0 on. ``known`` covers the months to learn from, the ``last``
+    known month and the one after it.
+    """
+
+    known: DataFrame    # shop_id, product_id, month, SIGNALS, actual
     first: int
     last: int
-
-
-def monthly_sales(lines: DataFrame) -> MonthlySales:
-    """Count the lines that have a shop number, a product and a valid month."""
-    written = receipt_month("year_month")
-    month = F.substring(written, 1, 4).cast("int") * 12 + F.substring(written, 6, 2).cast("int") - 1
-    counts = (lines.select(shop_number("shop").alias("shop_id"), "product_id", month.alias("month")).dropna()
-              .groupBy("shop_id", "product_id", "month").agg(F.count("*").alias("lines")).checkpoint())
-    first, last = counts.agg(F.min("month"), F.max("month")).first()
-    return MonthlySales(counts, first or 0, last or 0)
+    learn_from: int
 
 
 def month_name(month: int) -> str:
     return f"{month // 12:04d}-{month % 12 + 1:02d}"
 
 
-def _signals(sales: MonthlySales, months: list[int]) -> DataFrame:
-    """What was known of each pair before each of ``months``, and its lines in that month.
+def demand_signals(lines: DataFrame, learn_from: int = 6) -> DemandSignals:
+    """Gather the signals for forecasts that learn from ``learn_from`` months.
 
-    Per shop_id, product_id and month, for pairs sold before it: ``mean`` lines a month, those of the
-    ``recent`` three months, those ``year_ago`` (the mean if that is before the first month), the
-    lines ``expected`` if the shop sold the chain's mix, and ``actual``.
+    Lines without a shop number, a product or a valid month are left out. Per pair sold before a
+    month: ``mean`` lines a month, those of the ``recent`` three months, those ``year_ago`` (the
+    mean if that is before the first month), the lines ``expected`` if the shop sold the chain's
+    mix, and ``actual``, the lines in the month itself.
     """
+    written = receipt_month("year_month")
+    month = F.substring(written, 1, 4).cast("int") * 12 + F.substring(written, 6, 2).cast("int") - 1
+    counts = (lines.select(shop_number("shop").alias("shop_id"), "product_id", month.alias("month")).dropna()
+              .groupBy("shop_id", "product_id", "month").agg(F.count("*").alias("lines")).checkpoint())
+    first, last = (m or 0 for m in counts.agg(F.min("month"), F.max("month")).first())
+
     def lines_in(start: int, end: int) -> Column:
         return F.sum(F.when(F.col("month").between(start, end - 1), F.col("lines")).otherwise(0))
 
     def known(m: int) -> Column:
-        age = max(m - sales.first, 1)
-        mean = lines_in(sales.first, m) / age
-        year_ago = lines_in(m - 12, m - 11).cast("double") if m - 12 >= sales.first else mean
-        return F.struct(F.lit(m).alias("month"), F.lit(age).alias("age"), lines_in(sales.first, m).alias("before"), mean.alias("mean"),
+        age = max(m - first, 1)
+        mean = lines_in(first, m) / age
+        year_ago = lines_in(m - 12, m - 11).cast("double") if m - 12 >= first else mean
+        return F.struct(F.lit(m).alias("month"), F.lit(age).alias("age"), lines_in(first, m).alias("before"), mean.alias("mean"),
                         (lines_in(m - 3, m) / min(age, 3)).alias("recent"), year_ago.alias("year_ago"),
                         lines_in(m, m + 1).alias("actual"))
 
-    pairs = (sales.counts.groupBy("shop_id", "product_id").agg(F.array(*[known(m) for m in months]).alias("known"))
-             .select("shop_id", "product_id", F.inline("known")).where("before > 0"))
+    months = range(max(first + 1, last - learn_from), last + 2)
+    pairs = (counts.groupBy("shop_id", "product_id").agg(F.array(*[known(m) for m in months]).alias("known"))
+             .select("shop_id", "product_id", F.inline("known")).where("before > 0").checkpoint())
     # Totals are joined back, not taken over windows: a large shop stays spread over many tasks.
     shops = pairs.groupBy("shop_id", "month").agg(F.sum("before").alias("of_shop"))
     products = pairs.groupBy("product_id", "month").agg(F.sum("before").alias("of_product"))
     chain = shops.groupBy("month").agg(F.sum("of_shop").alias("of_all"))
     expected = F.col("of_shop") * (F.col("of_product") / F.col("of_all")) / F.col("age")
-    return (pairs.join(shops, ["shop_id", "month"]).join(products, ["product_id", "month"]).join(F.broadcast(chain), "month")
-            .withColumn("expected", expected))
+    signals = (pairs.join(shops, ["shop_id", "month"]).join(products, ["product_id", "month"]).join(F.broadcast(chain), "month")
+               .select("shop_id", "product_id", "month", *SIGNALS[:-1], expected.alias("expected"), "actual"))
+    return DemandSignals(signals.checkpoint(), first, last, learn_from)
 
 
 def _weights(known: DataFrame) -> np.ndarray:
@@ -73,19 +77,19 @@ def _weights(known: DataFrame) -> np.ndarray:
     return np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-9)[0]
 
 
-def forecast_month(sales: MonthlySales, month: int, learn_from: int = 6) -> DataFrame:
-    """The lines expected in ``month`` of every shop and product sold before it.
+def forecast_month(signals: DemandSignals, month: int) -> DataFrame:
+    """The lines expected in ``month``, the last known one or the next, of all pairs sold before it.
 
-    The signals known before a month are weighted as would have forecast the ``learn_from`` months
-    before ``month`` best; nothing sold in ``month`` or later plays a part. With a single earlier
-    month the forecast is that month's lines. Columns: shop_id, product_id, actual (lines in the
-    month), baseline (mean lines in all earlier months), forecast.
+    The signals are weighted as would have forecast the months before ``month`` best; nothing sold
+    in ``month`` or later plays a part. With a single earlier month the forecast is that month's
+    lines. Columns: shop_id, product_id, actual (lines in the month), baseline (mean lines in all
+    earlier months), forecast.
     """
-    learned = list(range(max(sales.first + 1, month - learn_from), month))
-    weights = _weights(_signals(sales, learned)) if learned else [1.0, 0.0, 0.0, 0.0]
+    learned = range(max(signals.first + 1, month - signals.learn_from), month)
+    weights = _weights(signals.known.where(F.col("month").isin(*learned))) if learned else [1.0, 0.0, 0.0, 0.0]
     forecast = sum(F.lit(float(w)) * F.col(s) for w, s in zip(weights, SIGNALS, strict=True))
-    return _signals(sales, [month]).select("shop_id", "product_id", "actual", F.col("mean").alias("baseline"),
-                                           F.greatest(forecast, F.lit(0.0)).alias("forecast"))
+    return signals.known.where(F.col("month") == month).select(
+        "shop_id", "product_id", "actual", F.col("mean").alias("baseline"), F.greatest(forecast, F.lit(0.0)).alias("forecast"))
 
 
 def forecast_errors(tested: DataFrame) -> DataFrame:

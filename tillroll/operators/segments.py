@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import dense_index
+from tillroll.session import in_parallel
 
 
 def _clusters(ratings: DataFrame, k: int, fits: int) -> DataFrame:
@@ -24,8 +25,8 @@ def _clusters(ratings: DataFrame, k: int, fits: int) -> DataFrame:
     features = vector("mix.item", "mix.rating").alias("features")
     points = points.select("weight", features).checkpoint()
     # A single fit can end far from the best grouping, so the best of several is taken.
-    models = [KMeans(k=k, seed=seed, initSteps=10, maxIter=200, tol=1e-9, weightCol="weight").fit(points)
-              for seed in range(fits)]
+    models = in_parallel(lambda seed: KMeans(k=k, seed=seed, initSteps=10, maxIter=200, tol=1e-9, weightCol="weight").fit(points),
+                         range(fits))
     best = min(models, key=lambda m: (k - sum(n > 0 for n in m.summary.clusterSizes), m.summary.trainingCost))
     return best.transform(mixes.select("shop_id", features)).select("shop_id", F.col("prediction").alias("cluster"))
 

@@ -22,7 +22,7 @@ from tillroll.operators import recommend as rc
 from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_load
 from tillroll.operators.directory import shop_directory, shop_labels
-from tillroll.operators.forecast import forecast_errors, forecast_month, month_name, monthly_sales
+from tillroll.operators.forecast import demand_signals, forecast_errors, forecast_month, month_name
 from tillroll.operators.sales_table import unified_sales
 from tillroll.operators.segments import segment_distances, segment_mixes, segment_shops
 from tillroll.session import in_parallel
@@ -236,12 +236,12 @@ def load_demand_forecast(lines: DataFrame, out: str) -> KeyedStore:
     """
     store = KeyedStore(lines.sparkSession, out)
     run_id = new_run_id()
-    sales = monthly_sales(lines)
-    coming = forecast_month(sales, sales.last + 1).select(
-        "shop_id", "product_id", F.lit(month_name(sales.last + 1)).alias("month"), "forecast")
-    written = store.stage({"tested": (forecast_month(sales, sales.last), ["shop_id", "product_id"]),
+    signals = demand_signals(lines)
+    coming = forecast_month(signals, signals.last + 1).select(
+        "shop_id", "product_id", F.lit(month_name(signals.last + 1)).alias("month"), "forecast")
+    written = store.stage({"tested": (forecast_month(signals, signals.last), ["shop_id", "product_id"]),
                            "next_month": (coming, ["shop_id", "product_id"])}, run_id, checked=True)
-    errors = forecast_errors(store.staged("tested", run_id)).withColumn("month", F.lit(month_name(sales.last)))
+    errors = forecast_errors(store.staged("tested", run_id)).withColumn("month", F.lit(month_name(signals.last)))
     store.commit(run_id, written | store.stage({"errors": (errors, ["month"])}, run_id, checked=True))
     return store
 
