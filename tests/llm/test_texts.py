@@ -3,15 +3,18 @@
 import random
 import re
 import tracemalloc
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tillroll.llm.batches import words
 from tillroll.llm.language import codewords, identify_languages, learn_languages
 from tillroll.llm.near_duplicates import linked_groups, near_duplicates
 from tillroll.llm.page_templates import extract_texts, main_text
-from tillroll.llm.phrase_index import contamination, find_passages, write_index
+from tillroll.llm.phrase_index import _LETTERS, Phrases, _runs, contamination, find_passages, write_index
 
 DOCS = "doc_id long, text string, n_shingles string"
 
@@ -229,3 +232,21 @@ def test_stray_quotes_and_deep_nesting():
     assert main_text("<div>" * 100_000 + "<p>Deep text</p>" + "</section></div>" * 100_000) == "Deep text"
     assert tracemalloc.get_traced_memory()[1] < 200e6
     tracemalloc.stop()
+
+
+def test_passages_of_frequent_words_take_bounded_memory():
+    r = random.Random(7)
+    # Made-up texts of ten words only, so that every phrase has many places to look at.
+    texts = pa.array([" ".join(r.choices("abcdefghij", k=500)) for _ in range(20)] + ["", None, "a", "b c"])
+    hashes, at = words(texts, _LETTERS)
+    places = np.argsort(hashes, kind="stable").astype(np.uint32)
+    tracemalloc.start()
+    phrases = Phrases(texts, 13)
+    number, start, doc = phrases.find(*_runs(hashes[places]), places, at, 0)
+    assert tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
+    joined = " ".join(t or "" for t in texts.to_pylist()).split()
+    found = Counter(phrases.owner[number].tolist())
+    assert found == {**dict.fromkeys(range(20), 488), 22: joined.count("a"), 23: sum(
+        t.count("b c") for t in texts.to_pylist() if t)}
+    assert all(at[d] <= s < at[d + 1] for s, d in zip(start.tolist(), doc.tolist(), strict=True))

@@ -23,7 +23,9 @@ from tillroll.session import ship_package, work_dir
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[65:91] += 32
 _LETTERS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0
-_PLACE_BITS = np.uint64(32)
+_PLACE_BITS, _PLACE = np.uint64(32), np.uint64(0xFFFFFFFF)
+#: How many places of rare words are searched at once, which bounds the memory of a task.
+_PLACES_AT_ONCE = 1 << 20
 
 
 def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -66,10 +68,12 @@ class Phrases:
     """Passages cut into phrases of ``size`` words; a shorter passage is one phrase."""
 
     def __init__(self, texts: pa.Array, size: int):
-        hashes, at = words(texts, _LETTERS)
+        cut = [words(texts.slice(a, b - a), _LETTERS) for a, b in chunks(texts)]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in cut)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(at) for _, at in cut)])
+        at = np.concatenate([[0], np.cumsum(counts)])
         self.terms, codes = np.unique(hashes, return_inverse=True)
         self.codes, self.size = codes.astype(np.int32), size
-        counts = np.diff(at)
         phrases = np.maximum(counts - size + 1, np.minimum(counts, 1))
         self.owner = np.repeat(np.arange(len(counts), dtype=np.int32), phrases)
         first = np.cumsum(phrases) - phrases
@@ -87,42 +91,52 @@ class Phrases:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         slot = np.minimum(np.searchsorted(terms, self.terms), len(terms) - 1)
         n = np.where(terms[slot] == self.terms, counts[slot], 0).astype(np.int64)
-        # A phrase with a word that doesn't occur is ruled out, word by word.
+        # How often the rarest word of each phrase occurs. Phrases with a word that doesn't are ruled out.
         phrase = np.arange(len(self.start), dtype=np.int32)
+        fewest = np.full(len(phrase), len(places), np.int64)
         for offset in range(self.size):
-            there = self.length[phrase] > offset
             at_word = np.minimum(self.start[phrase] + offset, len(self.codes) - 1)
-            phrase = phrase[~there | (n[self.codes[at_word]] > 0)]
+            times = np.where(self.length[phrase] > offset, n[self.codes[at_word]], len(places))
+            phrase, fewest = phrase[times > 0], np.minimum(fewest, times)[times > 0]
+        keys = np.repeat(np.arange(len(terms), dtype=np.uint64), counts) << _PLACE_BITS | places
+        ends = np.cumsum(counts.astype(np.int64))
+        # Phrases of frequent words have many places to look at, so few of them are searched at once.
+        work = np.cumsum(fewest + self.size)
+        cuts = np.flatnonzero(np.diff(work // _PLACES_AT_ONCE)) + 1
+        found = [self._intersect(part, slot, n, keys, ends, at, slop) for part in np.split(phrase, cuts)]
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+    def _intersect(self, phrase: np.ndarray, slot: np.ndarray, n: np.ndarray, keys: np.ndarray, ends: np.ndarray,
+                   at: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The matches of some phrases: places of their rarest words, kept while the other words stand in place.
+
+        ``keys`` joins each place to the number of its word, and ``ends`` tells where a word's keys end.
+        """
         offsets = np.arange(self.size)
         # Places after the end of a short phrase hold -1.
         at_word = np.minimum(self.start[phrase][:, None] + offsets, len(self.codes) - 1)
         held = np.where(offsets < self.length[phrase][:, None], self.codes[at_word], -1)
-        often = np.where(held >= 0, n[held], len(places) + 1)
-        order = np.argsort(often, axis=1, kind="stable")
-        ends = np.cumsum(counts.astype(np.int64))
-        keys = np.repeat(np.arange(len(terms), dtype=np.uint64), counts) << _PLACE_BITS | places
+        order = np.argsort(np.where(held >= 0, n[held], len(keys) + 1), axis=1, kind="stable")
         anchor = order[:, 0]
-        rare = slot[held[np.arange(len(phrase)), anchor]]
-        many = counts[rare].astype(np.int64)
+        rare = held[np.arange(len(phrase)), anchor]
+        many = n[rare]
         stop = np.cumsum(many)
-        pick = np.arange(stop[-1] if len(stop) else 0) + np.repeat(ends[rare] - stop, many)
+        pick = np.arange(many.sum()) + np.repeat(ends[slot[rare]] - stop, many)
         row = np.repeat(np.arange(len(phrase)), many)
-        place = places[pick].astype(np.int64)
+        place = (keys[pick] & _PLACE).astype(np.int64)
         start = place - anchor[row]
         doc = np.searchsorted(at, place, side="right") - 1
-        keep = np.ones(len(row), bool)
-        for step in range(self.size):
-            row, start, doc = row[keep], start[keep], doc[keep]
+        for step in range(1, self.size):
             offset = order[row, step]
             word = held[row, offset]
             want = start + offset
             lowest = np.maximum(want - slop, at[doc]).astype(np.uint64)
             key = slot[word].astype(np.uint64) << _PLACE_BITS
             hit = keys[np.minimum(np.searchsorted(keys, key | lowest), len(keys) - 1)]
-            found = (hit & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            found = (hit & _PLACE).astype(np.int64)
             same = (hit >> _PLACE_BITS == slot[word]) & (found >= want - slop) & (found <= want + slop)
             keep = (word < 0) | same & (found < at[doc + 1])
-        row, start, doc = row[keep], start[keep], doc[keep]
+            row, start, doc = row[keep], start[keep], doc[keep]
         return phrase[row], start, doc
 
 
