@@ -52,3 +52,13 @@ def test_folders_give_the_rows_of_the_upload_tables(spark, data_dir, scratch, ki
     assert _rows(fd.landed_quarantine(landed).select("path")) == _rows(bad.select("path"))
     at_once = records(fd.read_upload_folder(spark, folder))
     assert _rows(at_once) == _rows(landed.select(at_once.columns))
+
+
+def test_paths_are_relative_however_the_folder_is_written(spark, scratch):
+    os.makedirs(f"{scratch}/in/a")
+    with open(f"{scratch}/in/a/b.csv", "w") as f:
+        f.write("x")
+    for folder in (f"{scratch}/in", f"{scratch}//in/", f"file://{scratch}/./in", f"{scratch}/in/../in"):
+        assert [r.path for r in fd.read_upload_folder(spark, folder).collect()] == ["a/b.csv"]
+    elsewhere = fd.read_upload_folder(spark, os.path.relpath(f"{scratch}/in")).first().path
+    assert elsewhere.endswith("/in/a/b.csv")

@@ -8,6 +8,7 @@ and completely, however often the job stops.
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,11 @@ LANDED_FIELDS = ["shop", "receipt_no", "receipt_time", "product_id", "promo_a",
 
 def _uploads(files: DataFrame, folder: str) -> DataFrame:
     """Files with the columns of the upload tables; paths are relative to ``folder``."""
-    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", folder).strip("/") + "/"
-    start = F.locate(root, F.col("path")) + len(root)
-    return files.select(F.substring("path", start, F.length("path")).alias("path"),
+    root = posixpath.normpath(re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", folder)).strip("/") + "/"
+    found = F.locate(root, F.col("path"))
+    # Spark resolves a folder such as "../uploads" itself; its files keep their whole paths.
+    below = F.when(found > 0, F.substring("path", found + len(root), F.length("path"))).otherwise(F.col("path"))
+    return files.select(below.alias("path"),
                         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "length", "content")
 
 

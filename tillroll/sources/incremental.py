@@ -1,27 +1,28 @@
 """Incremental landing of uploaded receipt CSV files, each file exactly once.
 
-A landed table is a folder of batches plus a commit log. A run picks the
-uploads whose path no committed batch holds, in order of modified_at then
-path, parses them, writes their rows and their paths into a new batch folder,
-and only then appends the batch's commit record. A run that stops before the
-commit leaves a batch nobody reads, and the next run loads those files again,
-so every file is either fully loaded or not at all.
+A landed table is a folder with two tables, the paths of loaded files and their parsed records, both
+partitioned by batch, and a log of committed batches. A run picks the uploads whose path no
+committed batch holds, in order of modified_at then path, and writes their paths and records as a
+new batch, and only then appends the batch's commit record. A run that stops before the commit
+leaves a batch that no reader sees, and the next run loads those files again, so every file is
+either fully loaded or not at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources import csv_uploads as cu
 from tillroll.sources.sinks import new_run_id
 
-BATCH_COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("files", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
+_COMMITS = "batch_id string, committed_at string, files long, rows long"
+_PATHS = "path string"
+_RECORDS = ("path string, record bigint, raw string, reason string, shop string, receipt_no string, receipt_time string, "
+            "product_id bigint, promo_a string, promo_b string, net_value decimal(18,2), year_month string")
 
 
 class IncrementalLoader:
@@ -31,75 +32,51 @@ class IncrementalLoader:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _batch(self, batch_id: str, part: str) -> str:
-        return f"{self.root}/batches/{batch_id}/{part}"
-
-    def committed_batches(self) -> list[str]:
-        """Ids of committed batches (one small record per run)."""
+    def _landed(self, table: str, schema: str) -> DataFrame:
+        """The rows of a table's committed batches. The log is joined, so no list of batches is gathered."""
         try:
-            log = self.spark.read.schema(BATCH_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-            return [r["batch_id"] for r in log.select("batch_id").distinct().collect()]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+            commits = self.spark.read.schema(_COMMITS).json(f"{self.root}/_commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, batch_id string").parquet(f"{self.root}/{table}")
+        return rows.join(commits.select("batch_id"), "batch_id", "left_semi").drop("batch_id")
 
     def loaded_paths(self) -> DataFrame:
-        batches = self.committed_batches()
-        if not batches:
-            return self.spark.createDataFrame([], "path string")
-        return self.spark.read.parquet(*[self._batch(b, "paths") for b in batches])
+        return self._landed("paths", _PATHS)
 
     def load(self, uploads: DataFrame, max_files: int | None = None) -> dict[str, int]:
         """Load the not yet loaded uploads (at most ``max_files`` of them) as one batch.
 
         Returns the number of files and rows committed by this run.
         """
-        pending = uploads.join(self.loaded_paths(), "path", "left_anti")
+        pending = uploads.select("path", "modified_at").join(self.loaded_paths(), "path", "left_anti")
         if max_files is not None:
-            chosen = (pending.select("path", "modified_at")
-                      .orderBy("modified_at", "path").limit(max_files).select("path"))
-            pending = pending.join(chosen, "path", "left_semi")
-        batch_id = new_run_id()
-        paths_dir = self._batch(batch_id, "paths")
-        pending.select("path").write.mode("errorifexists").parquet(paths_dir)
-        files = self.spark.read.parquet(paths_dir).count()
-        if files == 0:
+            pending = pending.orderBy("modified_at", "path").limit(max_files)
+        if pending.isEmpty():
             return {"files": 0, "rows": 0}
-        chosen_uploads = uploads.join(self.spark.read.parquet(paths_dir), "path", "left_semi")
-        parsed = cu.parse_receipt_csv(chosen_uploads)
-        rows_dir = self._batch(batch_id, "rows")
-        quarantine_dir = self._batch(batch_id, "quarantine")
-        parsed.write.mode("errorifexists").parquet(f"{self.root}/batches/{batch_id}/parsed")
-        stored = self.spark.read.parquet(f"{self.root}/batches/{batch_id}/parsed")
-        cu.receipt_lines_from_csv(stored).write.mode("errorifexists").parquet(rows_dir)
-        cu.quarantined_records(stored).write.mode("errorifexists").parquet(quarantine_dir)
-        rows = self.spark.read.parquet(rows_dir).count()
-        self._commit(batch_id, files, rows)
-        return {"files": files, "rows": rows}
+        batch_id = new_run_id()
+        paths = f"{self.root}/paths/batch_id={batch_id}"
+        pending.select("path").write.parquet(paths)
+        chosen = self.spark.read.schema(_PATHS).parquet(paths)
+        seen = Observation()
+        (cu.parse_receipt_csv(uploads.join(chosen, "path", "left_semi"))
+         .observe(seen, F.count_if(F.col("reason").isNull()).alias("rows"))
+         .write.parquet(f"{self.root}/records/batch_id={batch_id}"))
+        loaded = {"files": chosen.count(), "rows": seen.get["rows"]}
+        self._commit(batch_id, **loaded)
+        return loaded
 
     def _commit(self, batch_id: str, files: int, rows: int) -> None:
-        import datetime as dt
-
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        (self.spark.createDataFrame([(batch_id, now, files, rows)], BATCH_COMMIT_SCHEMA)
+        (self.spark.createDataFrame([(batch_id, now, files, rows)], _COMMITS)
          .coalesce(1).write.mode("append").json(f"{self.root}/_commits"))
 
     def read(self) -> DataFrame:
         """The landed lines of all committed batches."""
-        batches = self.committed_batches()
-        if not batches:
-            return self.spark.createDataFrame([], _LANDED_SCHEMA)
-        return self.spark.read.parquet(*[self._batch(b, "rows") for b in batches])
+        return cu.receipt_lines_from_csv(self._landed("records", _RECORDS))
 
     def quarantine(self) -> DataFrame:
-        batches = self.committed_batches()
-        if not batches:
-            return self.spark.createDataFrame([], "path string, record bigint, reason string, "
-                                                  "raw string")
-        return self.spark.read.parquet(*[self._batch(b, "quarantine") for b in batches])
-
-
-_LANDED_SCHEMA = ("path string, record bigint, shop string, receipt_no string, "
-                  "receipt_time string, product_id bigint, promo_a string, promo_b string, "
-                  "net_value decimal(18,2), year_month string")
+        """The records of committed batches that did not parse."""
+        return cu.quarantined_records(self._landed("records", _RECORDS))
