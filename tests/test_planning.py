@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from receipt_samples import line
 
+from tillroll.operators import segments
 from tillroll.operators.forecast import demand_signals, forecast_month
 from tillroll.plans import jobs, shops
 from tillroll.sources.tables import RECEIPT_LINES_SCHEMA, read_receipt_lines
@@ -58,6 +60,24 @@ def test_equal_mixes_share_a_segment_and_size_plays_no_part(spark, scratch):
     assert jobs.load_shop_segments(lines.limit(0), f"{scratch}/c").read("shop_segments").count() == 0
 
 
+def test_centres_stay_short_with_many_products(spark, monkeypatch):
+    widths = []
+
+    class Measured(KMeans):
+        def fit(self, points):
+            widths.append(points.first().features.size)
+            return super().fit(points)
+
+    monkeypatch.setattr(segments, "KMeans", Measured)
+    # Six made-up shops of two kinds: each sells 1,000 products of its own and 2,000 that its kind shares.
+    rows = [(shop, p, 1 / 3000) for shop in range(6) for p in [*range(shop * 1000, shop * 1000 + 1000),
+                                                               *range(10_000 + shop % 2 * 2000, 12_000 + shop % 2 * 2000)]]
+    ratings = spark.createDataFrame(rows, "shop_id int, product_id long, rating double")
+    found = {r.shop_id: r.segment for r in segments.segment_shops(ratings, 2, fits=2).collect()}
+    assert found == {0: 1, 2: 1, 4: 1, 1: 2, 3: 2, 5: 2}
+    assert max(widths) <= 2048
+
+
 def test_forecast_learns_from_earlier_months_only(spark, data_dir):
     lines = read_receipt_lines(spark, f"{data_dir}/sf0.01")
     signals = demand_signals(lines)
