@@ -124,6 +124,27 @@ def test_shop_itemsets_use_each_shops_threshold(spark, fixture_tables):
                    ("Tiny", ("Crisps", "Roll")): 1}
 
 
+def test_equal_baskets_are_mined_once(spark, monkeypatch):
+    # 3,001 made-up baskets, of which only five differ. The rows that grow are counted.
+    kinds = spark.createDataFrame([(0, ["a", "b", "c"]), (1, ["a", "b"]), (2, ["b", "c"]), (3, [])], "kind int, items array<string>")
+    held = (spark.range(3000).selectExpr("id % 4 AS kind").join(kinds, "kind").select("items")
+            .union(spark.createDataFrame([(["b", "c", "rare"],)], "items array<string>")).checkpoint())
+    frames = type(held)
+    grown, write = [], frames.checkpoint
+
+    def counted(df, *args, **options):
+        written = write(df, *args, **options)
+        if "rest" in written.columns:
+            grown.append(written.count())
+        return written
+
+    monkeypatch.setattr(frames, "checkpoint", counted)
+    itemsets, n = bk.mine_itemsets(held, 0.01)
+    baskets = [r.items for r in held.collect()]
+    assert {tuple(r.items): r.freq for r in itemsets.collect()} == _brute_itemsets(baskets, math.ceil(0.01 * n))
+    assert grown and max(grown) <= 8
+
+
 def test_basket_size_distribution_laws(fixture_tables):
     lines, _ = fixture_tables
     dist = bk.basket_size_distribution(lines)

@@ -1,24 +1,23 @@
 """Market-basket analysis: baskets, frequent itemsets, association rules.
 
 A basket is the set of distinct leaf labels on one receipt number. Frequent
-itemsets come from one MLlib FP-growth fit; the fitted itemsets are written
-once (checkpoint) and the rules are derived from that written table with
-joins, so itemsets and rules always describe the same fit and the mining never
-runs twice.
+itemsets grow by one label at a time, each size counted over all baskets; they
+are written once (checkpoint) and the rules are derived from that written table
+with joins, so itemsets and rules always describe the same baskets and the
+mining never runs twice.
 """
 
 from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import shop_number
 from tillroll.functions.ids import with_ordered_id
-from tillroll.session import in_parallel
 
 
 def baskets(lines: DataFrame, products: DataFrame, key: str | list[str] = "receipt_no",
@@ -39,37 +38,60 @@ def min_count(min_support: float, n: int) -> int:
     return int(math.ceil(Decimal(repr(float(min_support))) * n))
 
 
-def _fp_support(count: int, n: int) -> float:
-    # FP-growth keeps sets with freq >= ceil(minSupport * n) in floating point;
-    # half a basket below the wanted count makes that ceil land exactly on it.
-    return min(1.0, max(0.0, (count - 0.5) / n))
+def _grow_itemsets(held: DataFrame, group: list[str], needs: Column | DataFrame) -> DataFrame:
+    """Every label set in enough baskets of its group: the group columns, items, freq.
+
+    ``held`` has the group columns and ``items``, sorted and distinct. ``needs`` is the least
+    count of baskets, or a table of it (``need``) by group. Only frequent labels stay in the
+    baskets, as numbers, and equal baskets then become one row with a weight. A set grows by
+    the labels that follow it in its baskets, for as long as it is frequent itself.
+    """
+    labels = held.withColumn("basket", F.monotonically_increasing_id()).select(*group, "basket", F.explode("items").alias("label"))
+    counts = labels.groupBy(*group, "label").agg(F.count("*").alias("freq"))
+    counts = counts.join(needs, group) if isinstance(needs, DataFrame) else counts.withColumn("need", needs)
+    # A label's number belongs to one group only and follows the order of labels.
+    singles = with_ordered_id(counts.where("freq >= need"), [F.col(c) for c in [*group, "label"]], "code").checkpoint()
+    numbers = singles.select(*group, "label", "code", "need")
+    # Without groups, the least support bounds the number of frequent labels.
+    numbers = numbers.repartition(*group, "label") if group else F.broadcast(numbers)
+    open_sets = (labels.join(numbers, [*group, "label"])
+                 .groupBy("basket", "need").agg(F.sort_array(F.collect_list("code")).alias("rest"))
+                 .where(F.size("rest") > 1).groupBy("need", "rest").agg(F.count("*").alias("weight"))
+                 .withColumn("codes", F.expr("array()").cast("array<bigint>")))
+    longer = F.expr("""inline(transform(rest, (code, i) -> struct(
+        array_append(codes, code) AS codes, slice(rest, i + 2, size(rest)) AS rest)))""")
+    # Sets of one label are known, so the first step counts nothing.
+    open_sets = open_sets.select("need", "weight", longer).where(F.size("rest") > 0).checkpoint()
+    sizes = []
+    while True:
+        grown = open_sets.select("need", "weight", longer)
+        frequent = (grown.groupBy("need", "codes").agg(F.sum("weight").alias("freq"))
+                    .where("freq >= need").select("codes", "freq").checkpoint())
+        if frequent.isEmpty():
+            break
+        sizes.append(frequent)
+        open_sets = grown.where(F.size("rest") > 0).join(frequent.select("codes"), "codes", "left_semi").checkpoint()
+    found = singles.select(*group, F.array("label").alias("items"), F.col("freq").cast("bigint"))
+    if not sizes:
+        return found
+    named = (reduce(DataFrame.unionByName, sizes).select("codes", "freq", F.explode("codes").alias("code"))
+             .join(singles.select(*group, "label", "code"), "code")
+             .groupBy(*group, "codes", "freq").agg(F.sort_array(F.collect_list("label")).alias("items")))
+    return found.unionByName(named.select(*group, "items", "freq"))
 
 
 def mine_itemsets(baskets_df: DataFrame, min_support: float = 0.001,
-                  items_col: str = "items", n: int | None = None,
-                  num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """Fit FP-growth and return (itemsets with items and freq, N).
+                  items_col: str = "items", n: int | None = None) -> tuple[DataFrame, int]:
+    """Mine frequent itemsets and return (itemsets with items and freq, N).
 
     ``n`` is the basket count (counted when not given). Items inside each set
     are sorted by code point. The result is checkpointed.
     """
     if n is None:
         n = baskets_df.count()
-    spark = baskets_df.sparkSession
-    if n == 0:
-        return spark.createDataFrame([], "items array<string>, freq bigint"), 0
-    need = max(1, min_count(min_support, n))
-    fp = FPGrowth(itemsCol=items_col, minSupport=_fp_support(need, n), minConfidence=0.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(baskets_df.select(F.col(items_col)))
-    # FP-growth's itemsets are lazy: write them once so that ranking and rule
-    # derivation read the mined sets instead of mining again.
-    itemsets = (model.freqItemsets
-                .where(F.col("freq") >= need)
-                .select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint"))
-                .checkpoint(eager=True))
-    return itemsets, n
+    need = F.lit(max(1, min_count(min_support, n)))
+    itemsets = _grow_itemsets(baskets_df.select(F.col(items_col).alias("items")), [], need)
+    return itemsets.checkpoint(eager=True), n
 
 
 def rank_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -78,10 +100,9 @@ def rank_itemsets(itemsets: DataFrame) -> DataFrame:
     return ranked.select("id", "items", "freq")
 
 
-def frequent_itemsets(baskets_df: DataFrame, min_support: float = 0.001,
-                      num_partitions: int | None = None) -> DataFrame:
+def frequent_itemsets(baskets_df: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every label set in at least ceil(min_support N) baskets, with freq and id."""
-    itemsets, _ = mine_itemsets(baskets_df, min_support, num_partitions=num_partitions)
+    itemsets, _ = mine_itemsets(baskets_df, min_support)
     return rank_itemsets(itemsets)
 
 
@@ -118,10 +139,10 @@ def rank_rules(rules: DataFrame) -> DataFrame:
     return ranked.select("id", "antecedent", "consequent", "confidence", "lift")
 
 
-def mine(baskets_df: DataFrame, min_support: float = 0.001, min_confidence: float = 0.0,
-         num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """One FP-growth fit giving both ranked itemsets and ranked rules."""
-    itemsets, n = mine_itemsets(baskets_df, min_support, num_partitions=num_partitions)
+def mine(baskets_df: DataFrame, min_support: float = 0.001,
+         min_confidence: float = 0.0) -> tuple[DataFrame, DataFrame]:
+    """Ranked itemsets and ranked rules, mined once."""
+    itemsets, n = mine_itemsets(baskets_df, min_support)
     ranked = rank_itemsets(itemsets)
     rules = rules_from_itemsets(itemsets, n, min_confidence).checkpoint(eager=True)
     return ranked, rank_rules(rules)
@@ -135,62 +156,17 @@ def association_rules(baskets_df: DataFrame, min_support: float = 0.001,
     return rank_rules(rules.checkpoint(eager=True)) if ranked else rules
 
 
-def shop_frequent_itemsets(lines: DataFrame, products: DataFrame, min_support: float = 0.01,
-                           fit_labels: int = 1_000_000) -> DataFrame:
+def shop_frequent_itemsets(lines: DataFrame, products: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Frequent label sets mined separately within each exact shop label.
 
-    Each shop has its own threshold ceil(min_support N_shop). Items are tagged
-    with a shop index so that one FP-growth fit can mine many shops at once
-    without mixing them; shops are grouped into tiers whose thresholds lie
-    within a factor of two, and each tier is mined at its lowest threshold and
-    then filtered per shop. A fit lists its frequent labels on the driver, so a
-    tier is cut into parts that have about ``fit_labels`` of them at most.
+    Each shop has its own threshold ceil(min_support N_shop), and all shops are mined at once.
     """
-    # Written once: the sizes and every fit read them.
+    # Written once: the sizes and the mining read them.
     shop_baskets = baskets(lines.where(F.col("shop").isNotNull()), products,
                            ["shop", "receipt_no"]).checkpoint()
-    sizes = shop_baskets.groupBy("shop").agg(F.count(F.lit(1)).alias("n"),
-                                             F.sum(F.size("items")).alias("held"))
-    shops = with_ordered_id(sizes, [F.asc("shop")], "shop_idx")
-    need = F.ceil(F.col("n") * F.lit(Decimal(repr(float(min_support))))).cast("bigint")
-    shops = (shops.withColumn("need", F.greatest(need, F.lit(1)))
-             .withColumn("tier", F.floor(F.log2("need")).cast("int")))
-    # At most held / 2**tier labels of a shop can reach the tier's threshold.
-    parts = shops.groupBy("tier").agg(
-        F.ceil(F.sum(F.col("held") / F.pow(F.lit(2), "tier")) / fit_labels).alias("parts"))
-    part = F.pmod(F.col("shop_idx"), F.greatest("parts", F.lit(1)))
-    shops = shops.join(parts, "tier").withColumn("part", part).checkpoint(eager=True)
-    fits = shops.groupBy("tier", "part").agg(F.sum("n").alias("n"), F.min("need").alias("need"))
-    # One row per fit reaches the driver.
-    plan = sorted(map(tuple, fits.collect()))
-    tagged = (shop_baskets.join(shops.select("shop", "shop_idx", "tier", "part"), "shop")
-              .select("tier", "part",
-                      F.transform("items", lambda x: F.concat(
-                          F.col("shop_idx").cast("string"), F.lit("\u0001"), x))
-                      .alias("items")))
-
-    def fit(step: tuple[int, int, int, int]) -> DataFrame:
-        tier, part, n, need = step
-        fp = FPGrowth(itemsCol="items", minSupport=_fp_support(need, n), minConfidence=0.0)
-        chosen = tagged.where((F.col("tier") == tier) & (F.col("part") == part))
-        return fp.fit(chosen.select("items")).freqItemsets
-
-    # The fits are independent; their first passes run at the same time.
-    parts = in_parallel(fit, plan, workers=4)
-    if not parts:
-        return lines.sparkSession.createDataFrame(
-            [], "shop string, items array<string>, freq bigint")
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    decoded = found.select(
-        F.substring_index(F.col("items")[0], "\u0001", 1).cast("bigint").alias("shop_idx"),
-        F.sort_array(F.transform("items", lambda x: F.substring(
-            x, F.locate("\u0001", x) + 1, 1 << 30))).alias("items"),
-        F.col("freq").cast("bigint").alias("freq"))
-    return (decoded.join(shops.select("shop_idx", "shop", "need"), "shop_idx")
-            .where(F.col("freq") >= F.col("need"))
-            .select("shop", "items", "freq"))
+    need = F.ceil(F.count("*") * F.lit(Decimal(repr(float(min_support))))).cast("bigint")
+    needs = shop_baskets.groupBy("shop").agg(F.greatest(need, F.lit(1)).alias("need"))
+    return _grow_itemsets(shop_baskets.select("shop", "items"), ["shop"], needs)
 
 
 def basket_rule_matches(baskets_df: DataFrame, rules: DataFrame,
