@@ -70,3 +70,31 @@ def test_baskets_ratings_and_totals_under_skew(skewed):
     assert totals.agg(F.sum("lines")).first()[0] == len(rows)
     hot = totals.where(F.col("receipt_no") == "R0").agg(F.sum("lines")).first()[0]
     assert hot == sum(1 for r in rows if r[1] == "R0")
+
+
+@pytest.fixture()
+def joins_by_shuffle(spark):
+    """No join broadcasts a table, and small partitions stay apart."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def most_in_a_task(df):
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_checked_lines_of_a_popular_product_fill_no_task(skewed, joins_by_shuffle):
+    _, lines, catalog = skewed
+    # Half of these made-up lines have product 1, and the others none.
+    two = lines.withColumn("receipt_no", F.monotonically_increasing_id().cast("string")).withColumn(
+        "product_id", F.when(F.col("product_id") % 2 == 1, 1).cast("bigint")).checkpoint()
+    checked = qa.validate_lines(two, catalog).checkpoint()
+    assert most_in_a_task(checked) < 1000
+    broken = {(r.product_id, "null_product" in r.broken, "uncatalogued" in r.broken) for r in checked.collect()}
+    assert broken == {(1, False, False), (None, True, False)}
+    assert checked.count() == 3000
