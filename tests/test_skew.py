@@ -13,6 +13,7 @@ from tillroll.operators import quality as qa
 from tillroll.operators import ratings as rt
 from tillroll.operators import reports as rp
 from tillroll.operators.catalog import catalog_load
+from tillroll.operators.sales_table import unified_sales
 from tillroll.sources.tables import CATALOG_SCHEMA, RECEIPT_LINES_SCHEMA
 
 
@@ -98,3 +99,14 @@ def test_checked_lines_of_a_popular_product_fill_no_task(skewed, joins_by_shuffl
     broken = {(r.product_id, "null_product" in r.broken, "uncatalogued" in r.broken) for r in checked.collect()}
     assert broken == {(1, False, False), (None, True, False)}
     assert checked.count() == 3000
+
+
+def test_sales_of_a_popular_product_fill_no_task(spark, skewed, joins_by_shuffle):
+    _, lines, catalog = skewed
+    hot = lines.withColumn("receipt_no", F.monotonically_increasing_id().cast("string")).withColumn(
+        "product_id", F.lit(1).cast("bigint")).checkpoint()
+    uploaded = hot.limit(0).withColumn("path", F.lit(""))
+    files = spark.createDataFrame([], "path string, modified_at timestamp_ntz")
+    sales = unified_sales(hot, uploaded, files, uploaded, files, catalog_load(catalog)).checkpoint()
+    assert most_in_a_task(sales) < 1500
+    assert sales.where("category = 'C1' and description = 'L1'").count() == sales.count() == 3000
