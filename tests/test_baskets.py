@@ -145,6 +145,37 @@ def test_equal_baskets_are_mined_once(spark, monkeypatch):
     assert grown and max(grown) <= 8
 
 
+def test_sets_grow_only_in_baskets_that_can_hold_a_longer_one(spark, monkeypatch):
+    # 200 made-up baskets: "a" is frequent with each other label, and no two of those are together.
+    rng = random.Random(3)
+    baskets = [["a", *sorted(rng.sample([f"x{i:02}" for i in range(30)], 6))] for _ in range(200)]
+    held = spark.createDataFrame([(b,) for b in baskets], "items array<string>").checkpoint()
+    frames = type(held)
+    grown, write = [], frames.checkpoint
+
+    def counted(df, *args, **options):
+        written = write(df, *args, **options)
+        if "rest" in written.columns:
+            grown.append(written.count())
+        return written
+
+    monkeypatch.setattr(frames, "checkpoint", counted)
+    itemsets, _ = bk.mine_itemsets(held, 0.1)
+    expected = _brute_itemsets(baskets, 20)
+    assert {tuple(r.items): r.freq for r in itemsets.collect()} == expected
+    assert len(expected) == 61
+    assert grown and max(grown) <= len(baskets)
+
+
+def test_itemsets_are_the_same_where_sets_are_too_many_to_share(spark, monkeypatch):
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample("abcdefgh", rng.randint(0, 6))) for _ in range(150)]
+    held = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    monkeypatch.setattr(bk, "BROADCAST_SETS", 0)
+    itemsets, _ = bk.mine_itemsets(held, 0.05)
+    assert {tuple(r.items): r.freq for r in itemsets.collect()} == _brute_itemsets(baskets, 8)
+
+
 def test_basket_size_distribution_laws(fixture_tables):
     lines, _ = fixture_tables
     dist = bk.basket_size_distribution(lines)

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import shop_number
 from tillroll.functions.ids import with_ordered_id
 
+# Up to so many frequent sets of one size are sent to every task; more are joined by a shuffle.
+BROADCAST_SETS = 1_000_000
+
 
 def baskets(lines: DataFrame, products: DataFrame, key: str | list[str] = "receipt_no",
             item: str = "description") -> DataFrame:
@@ -44,7 +47,7 @@ def _grow_itemsets(held: DataFrame, group: list[str], needs: Column | DataFrame)
     ``held`` has the group columns and ``items``, sorted and distinct. ``needs`` is the least
     count of baskets, or a table of it (``need``) by group. Only frequent labels stay in the
     baskets, as numbers, and equal baskets then become one row with a weight. A set grows by
-    the labels that follow it in its baskets, for as long as it is frequent itself.
+    two labels that follow it in its baskets, where it is frequent with each of them.
     """
     labels = held.withColumn("basket", F.monotonically_increasing_id()).select(*group, "basket", F.explode("items").alias("label"))
     counts = labels.groupBy(*group, "label").agg(F.count("*").alias("freq"))
@@ -54,23 +57,34 @@ def _grow_itemsets(held: DataFrame, group: list[str], needs: Column | DataFrame)
     numbers = singles.select(*group, "label", "code", "need")
     # Without groups, the least support bounds the number of frequent labels.
     numbers = numbers.repartition(*group, "label") if group else F.broadcast(numbers)
+    # ``rest`` holds the labels of a basket that follow a set and are frequent with it. The first set is empty.
     open_sets = (labels.join(numbers, [*group, "label"])
                  .groupBy("basket", "need").agg(F.sort_array(F.collect_list("code")).alias("rest"))
                  .where(F.size("rest") > 1).groupBy("need", "rest").agg(F.count("*").alias("weight"))
-                 .withColumn("codes", F.expr("array()").cast("array<bigint>")))
-    longer = F.expr("""inline(transform(rest, (code, i) -> struct(
-        array_append(codes, code) AS codes, slice(rest, i + 2, size(rest)) AS rest)))""")
-    # Sets of one label are known, so the first step counts nothing.
-    open_sets = open_sets.select("need", "weight", longer).where(F.size("rest") > 0).checkpoint()
+                 .withColumn("set", F.lit(0).cast("bigint")).checkpoint())
+    sets = held.sparkSession.range(1).select(F.col("id").alias("set"), F.expr("array()").cast("array<bigint>").alias("codes"))
     sizes = []
     while True:
-        grown = open_sets.select("need", "weight", longer)
-        frequent = (grown.groupBy("need", "codes").agg(F.sum("weight").alias("freq"))
-                    .where("freq >= need").select("codes", "freq").checkpoint())
-        if frequent.isEmpty():
+        grown = (open_sets.select("set", "need", "weight", "rest", F.posexplode("rest").alias("i", "code"))
+                 .where(F.col("i") < F.size("rest") - 1)
+                 .select("set", "need", "weight", "code", F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest")))
+        frequent = (grown.select("set", "code", "need", "weight", F.explode("rest").alias("next"))
+                    .groupBy("set", "code", "next", "need").agg(F.sum("weight").alias("freq")).where("freq >= need"))
+        # One row per set grown by one label, with the labels that may follow.
+        longer = (frequent.groupBy("set", "code").agg(F.sort_array(F.collect_list(F.struct("next", "freq"))).alias("found"))
+                  .join(sets, "set").select("set", "code", F.array_append("codes", F.col("code")).alias("codes"), "found",
+                                            F.monotonically_increasing_id().alias("longer")).checkpoint())
+        found = longer.agg(F.sum(F.size("found"))).first()[0]
+        if not found:
             break
-        sizes.append(frequent)
-        open_sets = grown.where(F.size("rest") > 0).join(frequent.select("codes"), "codes", "left_semi").checkpoint()
+        sizes.append(longer.select("codes", F.inline("found")).select(
+            F.array_append("codes", F.col("next")).alias("codes"), "freq"))
+        follow = longer.where(F.size("found") > 1).select("set", "code", "longer", F.col("found.next").alias("next"))
+        open_sets = (grown.where(F.size("rest") > 1)
+                     .join(F.broadcast(follow) if found <= BROADCAST_SETS else follow, ["set", "code"])
+                     .select(F.col("longer").alias("set"), "need", "weight", F.array_intersect("next", "rest").alias("rest"))
+                     .where(F.size("rest") > 1).checkpoint())
+        sets = longer.select(F.col("longer").alias("set"), "codes")
     found = singles.select(*group, F.array("label").alias("items"), F.col("freq").cast("bigint"))
     if not sizes:
         return found
